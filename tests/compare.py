@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame
 
 from wickline.schemas import TABLE_SCHEMAS
@@ -22,6 +23,11 @@ _ABSOLUTE_TOLERANCE = {
 }
 
 
+def close_to(expected: Iterable, slack: float = 1e-11) -> list:
+    """A list that equals any list with nearly these numbers and exactly these nulls."""
+    return [None if value is None else pytest.approx(value, rel=slack, abs=slack) for value in expected]
+
+
 def run_sql(sql: str, folder: str | Path) -> pa.Table:
     """Run DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as connection:
