@@ -55,7 +55,9 @@ def _in_order(table: pa.Table) -> pa.Table:
     keys = {}
     for field in sorted(table.schema, key=lambda f: (pa.types.is_list(f.type), pa.types.is_floating(f.type))):
         values = table[field.name]
-        keys[field.name] = pa.array(map(str, values.to_pylist()), pa.string()) if pa.types.is_list(field.type) else values
+        if pa.types.is_list(field.type):
+            values = pa.array(map(str, values.to_pylist()), pa.string())
+        keys[field.name] = values
     return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
 
 

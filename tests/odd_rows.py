@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.operators.features import CORE_FEATURES, SMALL_FEATURES
-from wickline.schemas import BAR_SCHEMA, TABLE_SCHEMAS
+from wickline.schemas import BAR_SCHEMA, SPLITS, TABLE_SCHEMAS
 from wickline.sources.tables import small_table
 
 NAN, INF = math.nan, math.inf
@@ -40,8 +40,7 @@ def bars_from(spark: SparkSession, close: Sequence, **others: Sequence) -> DataF
     """One symbol's bars, ten minutes apart. Prices that are not given equal the close; volume is 1."""
     columns = [others.get(name, close) for name in ("open", "high", "low")]
     values = zip(*columns, close, others.get("volume", [1] * len(close)))
-    rows = [("A", START + 10 * t * MINUTE, *(x if x is None else float(x) for x in bar)) for t, bar in enumerate(values)]
-    return small_table(spark, rows, BAR_SCHEMA)
+    return small_table(spark, [("A", START + 10 * t * MINUTE, *bar) for t, bar in enumerate(values)], BAR_SCHEMA)
 
 
 def in_time(rows: DataFrame, name: str) -> list:
@@ -101,7 +100,7 @@ def kline_pages() -> list[tuple]:
     payloads = [
         good,
         json.dumps([kline(START + 119 * MINUTE, 7), kline(START + 119 * MINUTE, "-8.")], indent=2),
-        json.dumps([[str(millis), 0, -1.5, ".5", "+2", 1e-7], [0, 1, 1, 1, 1, 1], kline(datetime(9999, 12, 31, 23, 59))]),
+        json.dumps([[str(millis), 0, -1.5, ".5", "+2", 1e-7], [0, 1, 1, 1, 1, 1], kline(datetime(9999, 12, 31))]),
         json.dumps([kline(START + 5 * MINUTE), *(kline(START + 5 * MINUTE, close) for close in bad_numbers)]),
         json.dumps([[time, 1, 1, 1, 1, 1] for time in bad_times] + [[], [millis, 1, 1, 1, 1]]),
         *(None, "", " [ ] ", "null", "[null]", "[1]", '{"code":-1}', "<html>busy</html>"),
@@ -117,7 +116,9 @@ def bar_files() -> dict[str, list[str]]:
     def line(minute: int, close: str = "2", volume: str = "1") -> str:
         return f"{START + minute * MINUTE},1,3,0.5,{close},{volume}"
 
-    bad_times = ["2024-02-30 00:00:00", "2024-03-09T22:00:00", "2024-03-09 24:00:00", "0000-01-01 00:00:00", "2024-3-9 1:2:3"]
+    bad_times = ["2024-02-30 00:00:00", "2024-03-09 24:00:00", "0000-01-01 00:00:00"]
+    bad_times += ["2024-03-09T22:00:00", "2024-3-9 1:2:3"]
+    bad_names = ["AAA_2024-03-10.csv.tmp", "aaa_2024-03-09.csv", "G_2024-02-30.csv", "AAA_2024-03-10 (+cöpy%).csv"]
     return {
         "AAA_2024-03-09.csv": [
             *(HEADER, line(0), line(1), line(1, "2.5"), line(2), line(2, volume="0"), line(3, "-1e-3"), line(270)),
@@ -130,10 +131,7 @@ def bar_files() -> dict[str, list[str]]:
         "D_2024-03-09.csv": ["date_time,open,high,low,close", line(0)],
         "E_2024-03-09.csv": [HEADER + ",close", line(0) + ",1"],
         "F_2024-03-09.csv": [HEADER.upper(), line(0)],
-        **{
-            name: [HEADER, line(0, "99")]
-            for name in ["AAA_2024-03-10.csv.tmp", "aaa_2024-03-09.csv", "G_2024-02-30.csv", "AAA_2024-03-10 (+cöpy%).csv"]
-        },
+        **dict.fromkeys(bad_names, [HEADER, line(0, "99")]),
     }
 
 
@@ -147,7 +145,8 @@ def trade_ticks() -> list[tuple]:
     for trade_id in rng.sample(range(1000), 300):
         time = START + rng.choice([119, 120, 270]) * MINUTE + timedelta(seconds=rng.choice([0, 0, 30, 59.999999, 61]))
         price, quantity = (rng.choice([rng.randint(1, 9) / 2] * 12 + [None, NAN, INF, 0.0, -1.0]) for _ in range(2))
-        rows.append((trade_id, rng.choice(["AAA", "AAA", ""]), time, price, quantity, time + rng.randint(0, 900) * MINUTE))
+        symbol = rng.choice(["AAA", "AAA", ""])
+        rows.append((trade_id, symbol, time, price, quantity, time + rng.randint(0, 900) * MINUTE))
     return rows + rng.sample(rows, 40)
 
 
@@ -161,9 +160,10 @@ def labeled_rows() -> list[tuple]:
             rows.append((len(rows) * 7 % 1009, symbol, time, "train" if place < n_train else "test", label, inputs))
     ones = [1.0] * 12
     spoiled = [(None, [*ones, 1.0]), (NAN, [*ones, 1.0]), (INF, [*ones, 1.0])]
-    spoiled += [(1.0, inputs) for inputs in (None, [], ones, [*ones, 1.0, 1.0], [*ones, None], [*ones, NAN], [*ones, INF])]
+    spoiled += [(1.0, inputs) for inputs in (None, [], ones, [*ones, 1.0, 1.0])]
+    spoiled += [(1.0, [*ones, last]) for last in (None, NAN, INF)]
     twins = [(0.1 + 0.2, [1e-300, *ones])] * 2
-    return rows + [(2000 + n, "AAA", START, ["train", "test"][n % 3 % 2], *row) for n, row in enumerate(spoiled + twins)]
+    return rows + [(2000 + n, "AAA", START, SPLITS[n % 3 % 2], *row) for n, row in enumerate(spoiled + twins)]
 
 
 def stored_predictions() -> list[tuple]:
@@ -224,7 +224,8 @@ def write_rows(path: Path, table: str, rows: Sequence[tuple]) -> None:
     """Write rows of one of the input tables as a Parquet file with several row groups."""
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, TABLE_SCHEMAS[table].split(", "))])
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path, row_group_size=400)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path, row_group_size=400)
 
 
 def write_tables(folder: Path, empty: bool = False) -> str:

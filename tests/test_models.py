@@ -87,15 +87,15 @@ def test_gradients_agree_with_finite_differences():
     parameters = descent.initial_state(sizes, seed=1)[:1]
     batch, shares = rng.normal(size=(1, 5, 4)), np.full((1, 5, 1), 0.2)
     masks = [rng.integers(0, 2, (1, 5, width)) / 0.5 for width in sizes[1:-1]]
+    gradient = np.empty_like(parameters)
 
-    def loss_and_gradient(at: np.ndarray) -> tuple[float, np.ndarray]:
-        gradient = np.empty_like(at)
-        errors = descent.backpropagate(descent.layer_views(at, sizes), descent.layer_views(gradient, sizes), masks, batch, shares)
-        return np.mean(errors**2), gradient[0]
+    def loss(at: np.ndarray) -> float:
+        layers, gradients = descent.layer_views(at, sizes), descent.layer_views(gradient, sizes)
+        return np.mean(descent.backpropagate(layers, gradients, masks, batch, shares) ** 2)
 
-    nudges = np.eye(parameters.size) * 1e-6
-    slopes = [(loss_and_gradient(parameters + nudge)[0] - loss_and_gradient(parameters - nudge)[0]) / 2e-6 for nudge in nudges]
-    assert loss_and_gradient(parameters)[1] == pytest.approx(slopes, abs=1e-7)
+    slopes = [(loss(parameters + nudge) - loss(parameters - nudge)) / 2e-6 for nudge in np.eye(parameters.size) * 1e-6]
+    loss(parameters)
+    assert gradient[0] == pytest.approx(slopes, abs=1e-7)
 
 
 def test_many_shards_and_lanes_recover_a_planted_model(spark):

@@ -71,7 +71,8 @@ def test_each_payload_is_parsed_once(spark, odd_tables, final_plan):
 
 
 def test_head_and_tail_are_trimmed_before_the_shuffle(spark, odd_tables, final_plan):
-    assert len(re.findall(r"WindowGroupLimit .*Partial", final_plan(exploration.head_and_tail_bars(spark, odd_tables)))) == 2
+    plan = final_plan(exploration.head_and_tail_bars(spark, odd_tables))
+    assert len(re.findall(r"WindowGroupLimit .*Partial", plan)) == 2
 
 
 def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, awkward_spark, final_plan):

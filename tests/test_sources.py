@@ -95,7 +95,7 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
 def test_training_sets_hold_label_and_features_in_time_order(awkward_spark, odd_tables, tmp_path):
     features = ["close_to_open", "volume_chg"]
     training.export_training_sets(load_table(awkward_spark, odd_tables, "minute_bars"), str(tmp_path), features, 2)
-    expected = run_sql(f"SELECT * FROM ({labeled_bars(features, 2)}) WHERE symbol = 'AAA' ORDER BY date_time", odd_tables)
+    expected = run_sql(f"FROM ({labeled_bars(features, 2)}) WHERE symbol = 'AAA' ORDER BY date_time", odd_tables)
     written = csv_lines(tmp_path / "sets")
     assert len(list(tmp_path.glob("sets/*/symbol=AAA/*.csv"))) > 2
     for split in ("train", "test"):

@@ -29,9 +29,10 @@ def test_return_quantiles_are_within_their_rank_error(tables):
     assert len(estimates) == 9 * len(ordered)
     for row in estimates:
         values, share = ordered[row.symbol], row.per_mille / 1000
-        places = np.clip([math.floor((share - 5e-4) * len(values)), math.ceil((share + 5e-4) * len(values)) + 1], 1, len(values))
+        lowest = max(math.floor((share - 5e-4) * len(values)), 1)
+        highest = min(math.ceil((share + 5e-4) * len(values)) + 1, len(values))
         assert row.n_returns == len(values)
-        assert values[places[0] - 1] <= row.return_bps <= values[places[1] - 1]
+        assert values[lowest - 1] <= row.return_bps <= values[highest - 1]
 
 
 def test_quantile_bins_have_fair_edges_and_exact_contents(tables):
@@ -72,7 +73,8 @@ def test_volume_regimes_are_those_of_twenty_plain_iterations(tables):
 
 
 def test_the_most_correlated_features_are_dropped_first(tables):
-    matrix = by_hand.frame(CORRELATION_MATRIX, tables[1]).pivot(index="feature_a", columns="feature_b", values="abs_corr")
+    pairs = by_hand.frame(CORRELATION_MATRIX, tables[1])
+    matrix = pairs.pivot(index="feature_a", columns="feature_b", values="abs_corr")
     matrix = matrix.mask(np.eye(len(matrix), dtype=bool))
     result = features.pick_least_correlated_features(*tables).collect()
     for row in sorted((row for row in result if not row.kept), key=lambda row: row.dropped_in_round):
@@ -93,7 +95,7 @@ def test_screening_settles_ties_by_name_and_copes_with_a_constant(spark):
 
 def test_rows_are_numbered_across_the_pieces_of_a_huge_group(awkward_spark):
     rng = random.Random(1)
-    rows = [(rng.choice(["huge"] * 8 + ["small", None]), rng.choice([0, 0, 0, rng.randint(1, 99)]), n) for n in range(900)]
+    rows = [(rng.choice(["huge"] * 8 + ["small", None]), max(0, rng.randint(-300, 99)), n) for n in range(900)]
     numbered = number_rows(small_table(awkward_spark, rows, "key STRING, value INT, n INT"), ["key"], ["value", "n"])
     groups = {key: sorted(row[1:] for row in rows if row[0] == key) for key in ("huge", "small", None)}
     assert {tuple(row) for row in numbered.collect()} == {

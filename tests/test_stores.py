@@ -48,7 +48,8 @@ def stop_after_deleting(monkeypatch, partition: Path) -> None:
 @pytest.fixture
 def two_days(spark):
     """Twelve bars on one day and three on the next, and a download of the last two and one more."""
-    return bars_from(spark, [1] * 15), bars_from(spark, [1] * 14 + [2, 3]).where("minute(date_time) > 0 AND day(date_time) = 10")
+    download = bars_from(spark, [1] * 14 + [2, 3]).where("date_time > TIMESTAMP_NTZ '2024-03-10 00:00:00'")
+    return bars_from(spark, [1] * 15), download
 
 
 def test_a_merge_leaves_other_days_alone_and_can_be_repeated(spark, tmp_path, two_days):

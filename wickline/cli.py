@@ -49,7 +49,7 @@ _OPTIONS = {
     "epochs": (int, "passes over the rows; for trees, the most trees"),
     "every": (str, "keep running at this interval, such as '1 minute'; without it, stop when up to date"),
     "experiment": (str, "name of the experiment"),
-    "features": (_feature_list, f"one of {', '.join(PRESETS)}, or comma-separated names from {', '.join(ALL_FEATURES)}"),
+    "features": (_feature_list, f"one of {', '.join(PRESETS)}, or names with commas from {', '.join(ALL_FEATURES)}"),
     "folder": (str, "folder of input files"),
     "force": (bool, "replace finished output"),
     "hidden": (_whole_numbers, "widths of the hidden layers, such as 8,6"),
@@ -185,7 +185,8 @@ def score(spark, matrix, model, output):
 @job
 def predict(spark, bars, experiment, specs, units, output):
     """Predict the next price change for every complete bar with a saved network."""
-    return predictions.predict_bars(spark.read.parquet(bars), experiment, *_specs_and_units(spark, specs, units), output)
+    specs, units = _specs_and_units(spark, specs, units)
+    return predictions.predict_bars(spark.read.parquet(bars), experiment, specs, units, output)
 
 
 @job
@@ -198,8 +199,8 @@ def evaluate(spark, scores, matrix, output):
 @job
 def compare(spark, folder, specs, bars, output):
     """Set the summary files under folder/symbol=... against the crossover rule."""
-    table = reports.compare_summary_files(folder, read_table(spark, specs, "experiment_specs"), spark.read.parquet(bars))
-    return write_table(table, f"{output}/comparison")
+    specs = read_table(spark, specs, "experiment_specs")
+    return write_table(reports.compare_summary_files(folder, specs, spark.read.parquet(bars)), f"{output}/comparison")
 
 
 @job

@@ -135,8 +135,12 @@ def directional_movement(bars: int = 15) -> DirectionalMovement:
         return shared(formula(template, move=smoothed(movement), span=smoothed(true_range), close="close"))
 
     plus_di, minus_di = indicator(plus_dm), indicator(minus_dm)
-    spread = f"IF(abs({{0}} + {{1}}) >= {_LEAST_DIRECTION}, try_divide(100 * abs({{0}} - {{1}}), abs({{0}} + {{1}})), NULL)"
-    return DirectionalMovement(plus_dm, minus_dm, true_range, plus_di, minus_di, formula(spread, plus_di, minus_di))
+    dx = formula(
+        f"IF({{total}} >= {_LEAST_DIRECTION}, try_divide(100 * {{spread}}, {{total}}), NULL)",
+        spread=formula("abs({} - {})", plus_di, minus_di),
+        total=formula("abs({} + {})", plus_di, minus_di),
+    )
+    return DirectionalMovement(plus_dm, minus_dm, true_range, plus_di, minus_di, dx)
 
 
 def average_directional_index(bars: int = 15) -> Series:

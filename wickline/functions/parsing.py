@@ -22,14 +22,20 @@ def parse_bar_time(text: str) -> str:
 def parse_json(text: str, schema: str, allow_nan: bool = False) -> str:
     """Exactly one well-formed JSON value of the given type.
 
-    ``from_json`` stops after the first value and ignores whatever trails it. So the text is
-    parsed as a field of a wrapper, and counts only if the wrapper's closing seal is reached.
+    ``from_json`` stops after the first value and ignores whatever trails it. So the text is parsed
+    inside a wrapper object, and counts only if the wrapper's last key, its hash, comes right after it.
     """
-    seal = f"xxhash64({text})"
-    wrapped = f"""concat('{{"value":[', {text}, '],"seal":', {seal}, '}}')"""
+    seal = f"string(xxhash64({text}))"
+    wrapped = f"""concat('{{"value":[', {text}, '],"', {seal}, '":[]}}')"""
     options = f"map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', '{str(allow_nan).lower()}')"
-    parsed = f"from_json({wrapped}, 'value ARRAY<{schema}>, seal BIGINT', {options})"
-    return f"transform(array({parsed}), doc -> IF(doc.seal = {seal} AND size(doc.value) = 1, doc.value[0], NULL))[0]"
+    parsed = f"from_json({wrapped}, 'MAP<STRING, ARRAY<{schema}>>', {options})"
+    is_whole = f"map_keys(doc) = array('value', {seal}) AND size(doc['value']) = 1"
+    return f"transform(array({parsed}), doc -> IF({is_whole}, doc['value'][0], NULL))[0]"
+
+
+def unescaped(url_part: str) -> str:
+    """Part of a file's URL with its percent escapes resolved; a plus sign stays one."""
+    return f"url_decode(replace({url_part}, '+', '%2B'))"
 
 
 def parsed_once(fields: dict[str, str]) -> str:

@@ -47,7 +47,7 @@ def answer_requests(requests: DataFrame, networks: Mapping[str, AffineModel]) ->
     ``status`` is ``unknown_model``, ``bad_inputs`` or ``ok``; only the last has a ``prediction``.
     """
     answers = [
-        F.when(F.col("experiment") == name, F.expr(f"IF({is_finite_vector('inputs', net.width)}, {net.prediction()}, NULL)"))
+        F.when((F.col("experiment") == name) & F.expr(is_finite_vector("inputs", net.width)), F.expr(net.prediction()))
         for name, net in networks.items()
     ]
     scored = requests.withColumns(

@@ -94,7 +94,9 @@ def select_date_range(
 
 def classify_bars(archive: DataFrame) -> DataFrame:
     """Each bar's latest version with its ``bar_class``, and how many rows and loads the bar has."""
-    require_columns(archive, [*BAR_COLUMNS, "loaded_at"])
+    require_columns(archive, BAR_COLUMNS)
+    if "loaded_at" not in archive.columns:
+        archive = archive.withColumn("loaded_at", F.col("date_time"))
     loads = archive.groupBy(*BAR_KEY, "loaded_at").agg(
         F.expr("count(*) AS n_rows"), *(F.expr(f"first({name}) AS {name}") for name in BAR_VALUES)
     )

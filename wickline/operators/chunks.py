@@ -1,9 +1,9 @@
 """Cut long series into overlapping chunks, so that no symbol has to fit into one task.
 
-Bars are shuffled once, by symbol and week. Each chunk is then reduced to one row that holds
-its size and the few bars at its edges. Only these rows meet per symbol (52 a year), where they
-yield each chunk's offset in the series and the bars it must borrow. Borrowing counts bars, so it
-reaches across gaps of any length and across any number of nearly empty chunks.
+Bars are shuffled once, by symbol and a stretch of two days. Each chunk is then reduced to one row
+that holds its size and the few bars at its edges. Only these rows meet per symbol (at most 183 a
+year), where they yield each chunk's offset in the series and the bars it must borrow. Borrowing
+counts bars, so it reaches across gaps of any length and any number of nearly empty chunks.
 """
 
 from __future__ import annotations

@@ -15,7 +15,7 @@ from wickline.functions.times import MINUTES_PER_DAY, whole_minutes_between
 from wickline.operators.bars import IS_TRADED, with_finite_values
 from wickline.operators.features import ALL_FEATURES, BUILT_IN, FeatureCatalog, compute_features
 from wickline.operators.lookup import attach
-from wickline.operators.series import outermost_bars, select_series, with_series
+from wickline.operators.series import outermost_bars, with_series
 from wickline.schemas import BAR_KEY, BAR_VALUES, PRICES
 from wickline.workspace import materialize
 
@@ -154,4 +154,5 @@ def feature_preview(
         raise ValueError(f"a preview shows one or two features, got {len(shown)}")
     table = compute_features(bars, [*shown, *computed], complete_only=True, catalog=catalog)
     chart = table.selectExpr(*BAR_KEY, "close", "volume", _COLOR, *map(quoted, shown))
-    return outermost_bars(chart, count).selectExpr(*BAR_KEY, "place - 1 AS row_idx", "* EXCEPT (symbol, date_time, place)")
+    first = outermost_bars(chart, count)
+    return first.selectExpr(*BAR_KEY, "place - 1 AS row_idx", "close", "volume", "color", *map(quoted, shown))

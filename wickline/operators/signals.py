@@ -48,9 +48,11 @@ def crossover_metrics(
             f"count_if({signal} != 0 AND {outcome} IS NOT NULL) AS n_signals, "
             f"count_if({signal} = {outcome}) AS n_hits, count_if({signal} * {outcome} = 1) AS n_strict_hits)"
         )
-    counted = select_series(bars, signals | outcomes).groupBy("symbol").agg(F.expr(f"array({', '.join(tallies)}) AS tallies"))
     return (
-        counted.selectExpr("symbol", "inline(tallies)")
+        select_series(bars, signals | outcomes)
+        .groupBy("symbol")
+        .agg(F.expr(f"array({', '.join(tallies)}) AS tallies"))
+        .selectExpr("symbol", "inline(tallies)")
         .where("n_rows > 0")
         .selectExpr(
             "* EXCEPT (n_hits, n_strict_hits)",

@@ -50,8 +50,8 @@ class MergedBars:
                 "date(date_time) AS bar_date",
             )
         )
-        was_merged = F.col("bar_date").cast("string").isin(days)
-        return self._table.read().select(*BAR_COLUMNS, F.when(was_merged, F.col("outcome")).otherwise("kept").alias("outcome"))
+        outcome = F.when(F.col("bar_date").cast("string").isin(days), F.col("outcome")).otherwise("kept")
+        return self._table.read().select(*BAR_COLUMNS, outcome.alias("outcome"))
 
 
 class DailyBars:

@@ -107,7 +107,8 @@ class FeatureStore:
             columns = self._continuation.columns() | self._features
             return select_series(bars, columns, history=self._continuation.tail(context))
         # Rewritten stretches may lie far apart, but each has a full window of context before it.
-        both = bars.selectExpr("*", "true AS wanted").unionByName(context.selectExpr(*_VERSION_COLUMNS, "false AS wanted"))
+        borrowed = context.selectExpr(*_VERSION_COLUMNS, "false AS wanted")
+        both = bars.selectExpr("*", "true AS wanted").unionByName(borrowed)
         return select_series(both, {**self._columns, "wanted": "wanted"}).where("wanted").drop("wanted")
 
     def _publish(self) -> None:
@@ -115,7 +116,7 @@ class FeatureStore:
         staged = self._table.staged()
         if staged is None:
             return
-        fresh = staged.groupBy(*_PARTITION).agg(F.expr(f"count_if({IS_TRADED}) AS n_traded"), F.expr("true AS is_fresh"))
-        both = self._counts.read().selectExpr("*", "false AS is_fresh").unionByName(fresh)
-        self._counts.replace(latest(both, _PARTITION, ["is_fresh"]).drop("is_fresh"))
+        fresh = staged.groupBy(*_PARTITION).agg(F.expr(f"count_if({IS_TRADED}) AS n_traded"))
+        both = self._counts.read().selectExpr("*", "0 AS version").unionByName(fresh.selectExpr("*", "1 AS version"))
+        self._counts.replace(latest(both, _PARTITION, ["version"]).drop("version"))
         self._table.recover()

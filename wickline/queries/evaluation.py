@@ -45,7 +45,8 @@ def regression_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rank_by_actual(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each experiment's pairs numbered by the actual value, within each split."""
-    ranked = evaluation.rank_by_actual(_pairs(spark, sf_dir).select("row_id", *_PER_SPLIT, "label", "prediction"), _PER_SPLIT, ["row_id"])
+    pairs = _pairs(spark, sf_dir).select("row_id", *_PER_SPLIT, "label", "prediction")
+    ranked = evaluation.rank_by_actual(pairs, _PER_SPLIT, ["row_id"])
     return ranked.selectExpr("experiment", "row_id", "split", "label AS actual", "prediction", "row_idx")
 
 

@@ -88,7 +88,8 @@ _SPLIT_LINES = r"SELECT *, string_split(regexp_replace(line, '\r$', ''), ',') AS
 _FILES = rf"""
 WITH grouped AS (
     SELECT file_name, count(*) FILTER (line_no > 1) AS n_lines, any_value(fields) FILTER (line_no = 1) AS header,
-           regexp_extract(file_name, '^([A-Z0-9]+)_([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})\.csv$', ['symbol', 'day']) AS named
+           regexp_extract(file_name, '^([A-Z0-9]+)_([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})\.csv$', ['symbol', 'day'])
+               AS named
     FROM ({_SPLIT_LINES}) GROUP BY file_name
 ), dated AS (
     SELECT *, CASE WHEN named.day >= '0001' THEN try_cast(named.day AS DATE) END AS file_date FROM grouped

@@ -15,6 +15,9 @@ BAR_VALUES = [*PRICES, "volume"]
 BAR_COLUMNS = [*BAR_KEY, *BAR_VALUES]
 BAR_SCHEMA = "symbol STRING, date_time TIMESTAMP_NTZ, " + ", ".join(f"{name} DOUBLE" for name in BAR_VALUES)
 
+# Experiments are written by people, so jobs hold their list in memory and refuse one longer than this.
+MOST_EXPERIMENTS = 100_000
+
 SPLITS = ["train", "test"]
 SUMMARY_METRICS = [f"{split}_{name}" for split in SPLITS for name in ("count", "sign_accuracy", "correlation", "mse")]
 SUMMARY_SCHEMA = "experiment STRING, " + ", ".join(

@@ -17,8 +17,12 @@ class Setting(NamedTuple):
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-CHUNK_MINUTES = Setting("spark.wickline.chunkMinutes", 7 * 24 * 60)
-"""The stretch of one symbol's time that is sorted and windowed as a unit."""
+CHUNK_MINUTES = Setting("spark.wickline.chunkMinutes", 2 * 24 * 60)
+"""The stretch of one symbol's time that is sorted and windowed as a unit.
+
+Two days of one-minute bars stay below the 4,096 rows that Spark's windows buffer without a
+sorter, which halves their cost. Scale it with the length of the bars.
+"""
 
 BROADCAST_BYTES = Setting("spark.wickline.broadcastBytes", 32 * 1024 * 1024)
 """The measured size up to which a lookup table is broadcast rather than joined on salted keys."""

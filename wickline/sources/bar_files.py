@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.functions.parsing import DATE_PATTERN, parse_bar_time, parse_decimal, parsed_once
+from wickline.functions.parsing import DATE_PATTERN, parse_bar_time, parse_decimal, parsed_once, unescaped
 from wickline.operators.lookup import attach
 from wickline.operators.ranking import latest, number_rows
 from wickline.schemas import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA, BAR_VALUES
@@ -46,9 +46,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     A file of :func:`write_daily_files` is named after its symbol and day. Large files are read
     in several splits, and their lines are numbered across these.
     """
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    text = spark.read.schema("value STRING").text(path, lineSep="\n", recursiveFileLookup=True)
     symbol, day = (f"regexp_extract(_metadata.file_path, r'{_PARTITIONED_PATH}', {group})" for group in (1, 2))
-    plain_name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    plain_name = unescaped("_metadata.file_name")
     placed = text.selectExpr(
         "_metadata.file_path AS path",
         f"IF({day} = '', {plain_name}, concat({symbol}, '_', {day}, '.csv')) AS file_name",

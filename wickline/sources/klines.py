@@ -27,7 +27,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     ``bad_number``), and ``raw`` holds the text at fault.
     """
     require_columns(pages, ["page_id", "symbol", "payload"])
-    parsed = pages.selectExpr("page_id", "symbol", "payload", parsed_once({"klines": parse_json("payload", "ARRAY<ARRAY<STRING>>")}))
+    parsed = pages.selectExpr("*", parsed_once({"klines": parse_json("payload", "ARRAY<ARRAY<STRING>>")}))
     judged = parsed.selectExpr(
         "*",
         "CASE WHEN payload IS NULL THEN 'missing' "
@@ -46,8 +46,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     values = {name: parse_decimal(f"get(fields, {place})") for place, name in enumerate(BAR_VALUES, start=1)}
     typed = klines.selectExpr("*", parsed_once({"date_time": open_time, **values})).selectExpr(
         "*",
-        f"CASE WHEN page_problem IS NOT NULL THEN page_problem WHEN size(fields) <= {len(BAR_VALUES)} THEN 'too_few_fields' "
-        f"WHEN date_time IS NULL THEN 'bad_time' WHEN {' + '.join(BAR_VALUES)} IS NULL THEN 'bad_number' END AS problem",
+        "CASE WHEN page_problem IS NOT NULL THEN page_problem "
+        f"WHEN size(fields) <= {len(BAR_VALUES)} THEN 'too_few_fields' WHEN date_time IS NULL THEN 'bad_time' "
+        f"WHEN {' + '.join(BAR_VALUES)} IS NULL THEN 'bad_number' END AS problem",
     )
     raw = "IF(problem IS NULL, NULL, coalesce(bad_payload, string(fields))) AS raw"
     return typed.selectExpr(*BAR_COLUMNS, "page_id", "position", "problem", raw)
@@ -73,13 +74,15 @@ def rejected_klines(klines: DataFrame) -> DataFrame:
 def audit_pages(klines: DataFrame) -> DataFrame:
     """Per page: how often it landed, its ``status``, its numbers of klines and the times that it covers."""
     copies = "count_if(coalesce(position, 0) = 0)"
-    return klines.groupBy("page_id", "symbol", F.expr(f"IF(problem IN ({_PAGE_PROBLEMS}), problem, NULL) AS fault")).agg(
+    page_fault = F.expr(f"IF(problem IN ({_PAGE_PROBLEMS}), problem, NULL) AS fault")
+    pages = klines.groupBy("page_id", "symbol", page_fault).agg(
         F.expr(f"{copies} AS n_copies"),
         F.expr(f"count(position) DIV {copies} AS n_klines"),
         F.expr(f"count_if(problem IS NULL) DIV {copies} AS n_good"),
         F.expr("min(IF(problem IS NULL, date_time, NULL)) AS first_time"),
         F.expr("max(IF(problem IS NULL, date_time, NULL)) AS last_time"),
-    ).selectExpr(
+    )
+    return pages.selectExpr(
         "page_id",
         "symbol",
         "n_copies",

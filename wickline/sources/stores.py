@@ -50,7 +50,8 @@ class DatedTable:
 
     def dates_of(self, rows: DataFrame) -> list[str]:
         """The partition dates that occur in these rows; the calendar bounds their number."""
-        return [row[0] for row in rows.select(self.partition_by[0]).distinct().selectExpr(f"string({self.partition_by[0]})").collect()]
+        dates = rows.selectExpr(f"{self.partition_by[0]} AS day").distinct()
+        return [row[0] for row in dates.selectExpr("string(day)").collect()]
 
     def read(self, dates: Iterable[str] | None = None) -> DataFrame:
         """The stored rows. Given dates, only their folders are listed and read."""
@@ -92,7 +93,9 @@ class DatedTable:
 
     def staged(self) -> DataFrame | None:
         """The rows of an update that has not fully reached the table, if there is one."""
-        return self.spark.read.schema(self.schema).parquet(self._journal) if self._status.read_text() == _STAGED else None
+        if self._status.read_text() != _STAGED:
+            return None
+        return self.spark.read.schema(self.schema).parquet(self._journal)
 
     def recover(self) -> None:
         """Bring a staged update into the table; without one, do nothing."""

@@ -58,7 +58,8 @@ class StreamJob(ABC):
         shares = ", ".join(f"{wave}D / {waves}" for wave in range(1, waves + 1))
         ends = rows.selectExpr(f"CAST(percentile_approx({self.arrival_time}, array({shares}), 1000) AS ARRAY<STRING>)")
         later = [f"int({self.arrival_time} > TIMESTAMP_NTZ '{end}')" for end in ends.first()[0] or []]
-        rows.selectExpr("*", f"{' + '.join(['0', *later])} AS wave").write.partitionBy("wave").parquet(f"{folder}/waiting")
+        in_waves = rows.selectExpr("*", f"{' + '.join(['0', *later])} AS wave")
+        in_waves.write.partitionBy("wave").parquet(f"{folder}/waiting")
         for wave in range(waves + 1):
             waiting = SharedPath(self.spark, f"{folder}/waiting/wave={wave}")
             if waiting.exists():

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,14 +60,17 @@ class LiveSeries(StreamJob):
     input_table = "minute_bars"
     arrival_time = "loaded_at"
 
-    def __init__(
-        self, spark: SparkSession, output: str, usable: str, columns: Mapping[str, Series], types: str, wanted: str
-    ):
-        """Compute ``columns``, of these DDL ``types``, on the ``usable`` bars; keep the ``wanted`` rows."""
+    usable: ClassVar[str]
+    """SQL: the arriving rows whose values can be used."""
+    wanted: ClassVar[str]
+    """SQL: the computed rows that are written."""
+    column_types: ClassVar[str]
+    """DDL of the computed columns."""
+
+    def __init__(self, spark: SparkSession, output: str, columns: Mapping[str, Series]):
         super().__init__(spark, output)
-        self._usable, self._wanted = usable, wanted
         self._columns = {"loaded_at": column("loaded_at"), **columns}
-        self._row_schema = f"symbol STRING, date_time TIMESTAMP_NTZ, loaded_at TIMESTAMP_NTZ, {types}"
+        self._row_schema = f"symbol STRING, date_time TIMESTAMP_NTZ, loaded_at TIMESTAMP_NTZ, {self.column_types}"
         self._continuation = Continuation(self._columns.values())
         states = [f"{quoted(name)} {kind}" for name, kind in self._continuation.state_types.items()]
         self._history = Snapshot(spark, f"{output}/history", ", ".join([TABLE_SCHEMAS["minute_bars"], *states]))
@@ -78,9 +82,9 @@ class LiveSeries(StreamJob):
         if self._history.version() >= batch_id:
             return
         history = self._history.read()
-        accepted = materialize(accepted_bars(batch.where(self._usable), history))
+        accepted = materialize(accepted_bars(batch.where(self.usable), history))
         computed = materialize(select_series(accepted, self._continuation.columns() | self._columns, history))
-        kept = computed.where(self._wanted).selectExpr(*BAR_KEY, *map(quoted, self._columns))
+        kept = computed.where(self.wanted).selectExpr(*BAR_KEY, *map(quoted, self._columns))
         write_table(kept, f"{self.output}/rows/batch={batch_id}")
         n_rows, n_accepted = batch.count(), accepted.count()
         report = f"{self.output}/reports/batch-{batch_id}.json"
@@ -96,14 +100,20 @@ class LiveSeries(StreamJob):
 class CrossoverAlerts(LiveSeries):
     """One alert for each accepted bar on which the MACD crossover rule fires."""
 
+    usable = IS_PRICED
+    wanted = "signal != 0"
+    column_types = "close DOUBLE, signal INT"
+
     def __init__(self, spark: SparkSession, output: str, spans: Spans = USUAL_SPANS):
-        columns = {"close": column("close"), "signal": crossover_signal(*spans)}
-        super().__init__(spark, output, IS_PRICED, columns, "close DOUBLE, signal INT", wanted="signal != 0")
+        super().__init__(spark, output, {"close": column("close"), "signal": crossover_signal(*spans)})
 
 
 class LivePredictions(LiveSeries):
     """One prediction for each accepted traded bar that has all the model's features."""
 
+    usable = IS_TRADED
+    wanted = "prediction IS NOT NULL"
+    column_types = "prediction DOUBLE"
+
     def __init__(self, spark: SparkSession, output: str, prediction: Series):
-        columns = {"prediction": prediction}
-        super().__init__(spark, output, IS_TRADED, columns, "prediction DOUBLE", wanted="prediction IS NOT NULL")
+        super().__init__(spark, output, {"prediction": prediction})
