@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tests.odd_rows import write_tables
 from wickline.session import build_session
-from wickline.settings import BROADCAST_BYTES, CHUNK_MINUTES
+from wickline.settings import BROADCAST_BYTES, CHUNK_MINUTES, ROWS_PER_SALT
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +34,7 @@ def awkward_spark(spark) -> SparkSession:
     for key, value in {
         CHUNK_MINUTES.key: 23,
         BROADCAST_BYTES.key: -1,
+        ROWS_PER_SALT.key: 5,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
         "spark.sql.shuffle.partitions": 3,

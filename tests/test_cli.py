@@ -23,11 +23,12 @@ def test_from_landed_pages_to_a_trained_network(spark, tmp_path):
     odd_rows.write_rows(tmp_path / "pages" / "1.parquet", "kline_pages", [(1, "AAA", START, json.dumps(klines))])
     for command in [
         "download --pages @/pages --output @/daily --symbol AAA --start 2024-03-01 --end 2024-04-01",
-        "load --folder @/daily/bars --output @/loaded",
+        "load --folder @/daily/bars --output @/loaded --keep-untraded",
         "export --bars @/loaded/bars --output @/export --features rsi,fso --horizon 5 --ratio 0.5",
         "train --data @/export/sets --model @/model --width 2 --hidden 4,3 --epochs 2",
         "stream-klines --landing @/pages --output @/stream",
     ]:
         main([word.replace("@", str(tmp_path)) for word in command.split()])
     assert json.loads((tmp_path / "model" / "model.json").read_text())["layer_sizes"] == [2, 4, 3, 1]
+    assert spark.read.parquet(str(tmp_path / "loaded" / "bars")).count() == 300
     assert spark.read.parquet(str(tmp_path / "stream" / "bars" / "data")).count() == 300

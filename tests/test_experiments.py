@@ -94,6 +94,13 @@ def test_a_suite_writes_everything_and_redoes_only_what_is_unfinished_or_changed
     assert set(summary) == {experiment.name for experiment in experiments}
 
 
+@pytest.mark.parametrize("purge, n_train", [(False, 6), (True, 4)])
+def test_purging_drops_the_train_rows_whose_label_lies_in_the_test_period(spark, tmp_path, purge, n_train):
+    experiment = replace(QUICK, horizon=2, purge=purge)
+    metrics = run_experiment(bars_from(spark, range(1, 13)), experiment, str(tmp_path), binned=False).metrics.first()
+    assert (metrics.train_count, metrics.test_count) == (n_train, 4)
+
+
 def test_without_train_rows_there_is_no_model_and_only_counts(spark, tmp_path):
     result = run_experiment(bars_from(spark, [1, 2]), QUICK, str(tmp_path))
     assert result.model is None and result.predictions.count() == 0

@@ -110,7 +110,7 @@ BROKEN_ON_30_MARCH = (*HISTORY[179][:5], None, 1.0, HISTORY[179][7] + MINUTE)
     ids=["windowed features", "features with unbounded memory"],
 )
 def test_a_late_change_rewrites_only_what_it_bears_on(spark, tmp_path, features, months):
-    store = FeatureStore(spark, str(tmp_path), features)
+    store = FeatureStore(spark, str(tmp_path), features, period="month")
     store.merge(versions(spark, HISTORY))
     before = files_by_partition(tmp_path)
     store.merge(versions(spark, [BROKEN_ON_30_MARCH]))
@@ -120,7 +120,7 @@ def test_a_late_change_rewrites_only_what_it_bears_on(spark, tmp_path, features,
 
 
 def test_changes_far_apart_and_a_wholly_broken_period_are_merged_right(spark, tmp_path):
-    store = FeatureStore(spark, str(tmp_path), ["15m_price_chg"], period="week")
+    store = FeatureStore(spark, str(tmp_path), ["15m_price_chg"])
     broken = [(*row[:6], 0.0, row[7] + MINUTE) for row in HISTORY[20:70]]
     late = HISTORY[:3] + HISTORY[300:302]
     store.merge(versions(spark, [row for row in HISTORY if row not in late]))
@@ -130,7 +130,7 @@ def test_changes_far_apart_and_a_wholly_broken_period_are_merged_right(spark, tm
 
 def test_the_next_merge_finishes_one_that_was_stopped(spark, tmp_path, monkeypatch):
     FeatureStore(spark, str(tmp_path), ["obv"]).merge(versions(spark, HISTORY[:100]))
-    stop_after_deleting(monkeypatch, tmp_path / "data" / "period=2024-02-01" / "symbol=A")
+    stop_after_deleting(monkeypatch, tmp_path / "data" / "period=2024-02-19" / "symbol=A")
     with pytest.raises(Stopped):
         FeatureStore(spark, str(tmp_path), ["obv"]).merge(versions(spark, HISTORY[100:250]))
     store = FeatureStore(spark, str(tmp_path), ["obv"])

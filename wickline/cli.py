@@ -55,6 +55,7 @@ _OPTIONS = {
     "hidden": (_whole_numbers, "widths of the hidden layers, such as 8,6"),
     "horizon": (int, "bars that the label looks ahead"),
     "horizons": (_whole_numbers, "bars ahead at which signals are judged, such as 1,10,60"),
+    "keep_untraded": (bool, "keep bars without volume too"),
     "landing": (str, "folder in which Parquet files arrive"),
     "matrix": (str, "Parquet table of labelled rows"),
     "model": (str, "folder of the saved model"),
@@ -95,9 +96,9 @@ def audit(spark, pages, output):
 
 
 @job
-def load(spark, folder, output):
+def load(spark, folder, output, keep_untraded=False):
     """Load a folder of daily CSV files as a table of traded bars."""
-    return ingest.load_bar_folder(spark, folder, output)
+    return ingest.load_bar_folder(spark, folder, output, keep_untraded)
 
 
 @job

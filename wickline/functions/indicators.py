@@ -164,7 +164,7 @@ def crossover_signal(fast: int = 12, slow: int = 26, signal: int = 9) -> Series:
     A move to or from zero fires too. The first two bars never do.
     """
     divergence = shared(macd_lines("close", fast, slow, signal).divergence)
-    side = shared(formula(f"IF(abs({{0}}) <= {_PRICE_NOISE} * {{1}}, 0, int(signum({{0}})))", divergence, "close"))
+    side = shared(formula(f"IF(abs({{0}}) <= {_PRICE_NOISE} * {{1}}, 0, signum({{0}}))", divergence, "close"))
     return formula(f"IF({{}} < 2, 0, {direction('{}', '{}')})", ROW_IDX, side, previous(side))
 
 

@@ -36,12 +36,3 @@ def parse_json(text: str, schema: str, allow_nan: bool = False) -> str:
 def unescaped(url_part: str) -> str:
     """Part of a file's URL with its percent escapes resolved; a plus sign stays one."""
     return f"url_decode(replace({url_part}, '+', '%2B'))"
-
-
-def parsed_once(fields: dict[str, str]) -> str:
-    """A select item that yields these named columns and keeps later filters from parsing them again.
-
-    Spark pushes a filter below a plain projection by copying the expressions that it tests. It
-    does not push one below a generator.
-    """
-    return f"inline(array(struct({', '.join(f'{sql} AS {name}' for name, sql in fields.items())})))"

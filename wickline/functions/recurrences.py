@@ -7,7 +7,7 @@ every row is corrected by it. The result is that of one sequential pass, up to r
 
 Within a segment, ``y[t] = d * y[t-1] + x[t]`` is the running sum of ``x / d^t`` times ``d^t``,
 where the column ``_step`` counts ``t`` from 1. Segments are kept short enough for ``d^t`` to stay
-far from underflow.
+far from underflow, which leaves room for values up to about 1e200.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 import sys
 from abc import ABC, abstractmethod
+from dataclasses import replace
 from typing import NamedTuple
 
 from wickline.functions.numeric import double
@@ -32,10 +33,11 @@ _SMALLEST_DOUBLE = math.ulp(0.0)
 
 
 class Recurrence(Helper, ABC):
-    """A helper column that holds a running state, as a struct. A blank state has only null fields.
+    """A running state of a few fields, all of them null while it is blank.
 
     ``state`` is what a segment reaches from a blank start, and ``response`` says how that would
-    differ after any other start. Both read the columns of :meth:`within_segment`.
+    differ after any other start. Both read the columns of :meth:`within_segment`. The helper's own
+    column holds the true state as a struct, for storing; formulas use :meth:`field`.
     """
 
     field_types: Columns
@@ -53,13 +55,17 @@ class Recurrence(Helper, ABC):
         return f"{self.name}_summary"
 
     @property
-    def entering(self) -> str:
-        """The column that holds the true state just before a segment."""
-        return f"{self.name}_entering"
+    def entering(self) -> Columns:
+        """The columns that hold the true state just before a segment."""
+        return {field: f"{self.name}_entering_{field}" for field in self.state}
+
+    def field(self, name: str) -> Series:
+        """One field of each bar's true state."""
+        return replace(self.series, sql=f"{self.name}_true_{name}")
 
     @abstractmethod
     def within_segment(self) -> list[Columns]:
-        """Window columns to add to the bars, group by group."""
+        """Columns to add to the bars, in groups: one without windows, then one per layer of windows."""
 
     @abstractmethod
     def across_segments(self) -> list[Columns]:
@@ -75,14 +81,18 @@ class Recurrence(Helper, ABC):
         summary = _struct({name: _struct(fields) for name, fields in parts.items() if fields})
         return f"IF({next(iter(self.state.values()))} IS NULL, NULL, {summary})"
 
-    def true_state(self) -> str:
-        """SQL for a bar's state, given ``entering``."""
-        return self._advance(self.entering, self.state, self.response)
+    def true_state(self) -> Columns:
+        """The columns behind :meth:`field`, given ``entering``."""
+        fields = self._advance(self.entering, self.state, self.response)
+        return {self.field(name).sql: sql for name, sql in fields.items()}
+
+    def packed_state(self) -> str:
+        """SQL for the helper's own column."""
+        return _struct({name: self.field(name).sql for name in self.state})
 
-    def _advance(self, start: str, state: Columns, response: Columns) -> str:
-        before = _fields(start, self.state)
-        corrected = self.correct(before, state, response)
-        return _struct({field: f"coalesce({corrected[field]}, {state[field]}, {before[field]})" for field in state})
+    def _advance(self, start: Columns, state: Columns, response: Columns) -> Columns:
+        corrected = self.correct(start, state, response)
+        return {field: f"coalesce({corrected[field]}, {state[field]}, {start[field]})" for field in state}
 
 
 class _Running(Recurrence):
@@ -96,11 +106,11 @@ class _Running(Recurrence):
         self.response = {}
 
     def within_segment(self) -> list[Columns]:
-        return [{self.state["value"]: _so_far(f"{self._aggregate}({self.source.sql})")}]
+        return [{}, {self.state["value"]: _so_far(f"{self._aggregate}({self.source.sql})")}]
 
     def across_segments(self) -> list[Columns]:
         earlier = f"{self._aggregate}({self.summary}.state.value) OVER ({_ACROSS_SEGMENTS} {_EARLIER})"
-        return [{self.entering: _struct({"value": earlier})}]
+        return [{self.entering["value"]: earlier}]
 
     def correct(self, start: Columns, state: Columns, response: Columns) -> Columns:
         return {"value": self._merge.format(start["value"], state["value"])}
@@ -120,12 +130,14 @@ class _Fading(Recurrence, ABC):
     def _chained(self, steps_so_far: str) -> list[Columns]:
         """Fold each segment with those before it, back to where a double holds their weight as zero."""
         recent = f"PARTITION BY symbol ORDER BY {steps_so_far} RANGE BETWEEN {self._memory} PRECEDING AND CURRENT ROW"
-        step = self._advance("reached", _fields("part.state", self.state), _fields("part.response", self.response))
+        part = _fields("part.state", self.state), _fields("part.response", self.response)
+        step = _struct(self._advance(_fields("reached", self.state), *part))
         parts = f"collect_list({self.summary}) OVER ({recent})"
-        leaving = f"{self.name}_leaving"
+        leaving, before = f"{self.name}_leaving", f"{self.name}_before"
         return [
             {leaving: f"aggregate({parts}, CAST(NULL AS {self.state_type}), (reached, part) -> {step})"},
-            {self.entering: f"lag({leaving}) OVER ({_ACROSS_SEGMENTS})"},
+            {before: f"lag({leaving}) OVER ({_ACROSS_SEGMENTS})"},
+            {name: f"{before}.{field}" for field, name in self.entering.items()},
         ]
 
 
@@ -133,7 +145,8 @@ class _Span:
     """SQL pieces of an exponential mean with normalised weights.
 
     The mean is tracked as its distance from the newest value, fed by first differences. That
-    keeps its precision at any price level, and a flat series gives exactly zero.
+    keeps its precision at any price level, and a flat series gives exactly zero. ``fade`` is
+    ``d^t`` within the segment, and ``normaliser`` makes the weights so far add up to 1.
     """
 
     def __init__(self, span: int, step_change: Series):
@@ -142,16 +155,21 @@ class _Span:
         self.span = int(span)
         self.decay = 1 - 2 / (span + 1)
         self.newest_weight = double(1 - self.decay)
-        self.weight_so_far = f"(1 - exp((_row_idx + 1) * {double(math.log(self.decay))}))"
-        self.fade = f"exp(_step * {double(math.log(self.decay))})"
+        self.normaliser = f"{step_change.sql}_normaliser_{self.span}"
+        self.fade = f"{step_change.sql}_fade_{self.span}"
         self.distance = f"{step_change.sql}_distance_{self.span}"
         self._step_change = step_change.sql
+        self._log_decay = double(math.log(self.decay))
+        self._weight_so_far = f"(1 - exp((_row_idx + 1D) * {self._log_decay}))"
+
+    def weight_columns(self) -> Columns:
+        return {self.fade: f"exp(_step * {self._log_decay})", self.normaliser: f"1 / {self._weight_so_far}"}
 
     def smoothed(self, value: str) -> str:
         return f"{self.fade} * {_so_far(f'sum(({value}) / {self.fade})')}"
 
     def distance_column(self) -> Columns:
-        return {self.distance: self.smoothed(f"({self.newest_weight} - {self.weight_so_far}) * {self._step_change}")}
+        return {self.distance: self.smoothed(f"({self.newest_weight} - {self._weight_so_far}) * {self._step_change}")}
 
 
 class _ExponentialMean(_Fading):
@@ -163,7 +181,7 @@ class _ExponentialMean(_Fading):
         self.response = {"fade": self.span.fade}
 
     def within_segment(self) -> list[Columns]:
-        return [self.span.distance_column()]
+        return [self.span.weight_columns(), self.span.distance_column()]
 
     def correct(self, start: Columns, state: Columns, response: Columns) -> Columns:
         return {"distance": f"{state['distance']} + {response['fade']} * {start['distance']}"}
@@ -193,17 +211,18 @@ class _Macd(_Fading):
             return signal.smoothed(f"{signal.newest_weight} * ({value})")
 
         return [
+            fast.weight_columns() | slow.weight_columns() | signal.weight_columns(),
             fast.distance_column() | slow.distance_column(),
             {
                 self.state["signal"]: into_signal(self.gap(fast.distance, slow.distance)),
-                self.response["fast_echo"]: into_signal(f"{fast.fade} / {fast.weight_so_far}"),
-                self.response["slow_echo"]: into_signal(f"{slow.fade} / {slow.weight_so_far}"),
+                self.response["fast_echo"]: into_signal(f"{fast.fade} * {fast.normaliser}"),
+                self.response["slow_echo"]: into_signal(f"{slow.fade} * {slow.normaliser}"),
             },
         ]
 
     def gap(self, fast: str, slow: str) -> str:
         """The fast mean minus the slow one, from their distances."""
-        return f"{fast} / {self.spans['fast'].weight_so_far} - {slow} / {self.spans['slow'].weight_so_far}"
+        return f"{fast} * {self.spans['fast'].normaliser} - {slow} * {self.spans['slow'].normaliser}"
 
     def correct(self, start: Columns, state: Columns, response: Columns) -> Columns:
         lines = {line: f"{state[line]} + {response[line]} * {start[line]}" for line in state}
@@ -220,7 +239,6 @@ class _RecursiveMean(_Fading):
     def __init__(self, value: Series, gap: Series, period: int, seed_idx: int):
         super().__init__(f"recursive_mean_{period}", formula("{}, {}", value, gap), [1 - 1 / period])
         self._value, self._gap, self._period = value.sql, gap.sql, period
-        self._alpha, self._log_decay = double(1 / period), double(math.log(1 - 1 / period))
         self.field_types = {"mean": "DOUBLE", "last_idx": "BIGINT", "seen": "BIGINT"}
         self.response = {field: f"{self.name}_{field}" for field in ("kept", "first", "first_idx", "steps")}
         seed_counts_extra = f"IF({self.response['first_idx']} = {seed_idx}, {period - 1}, 0)"
@@ -230,24 +248,24 @@ class _RecursiveMean(_Fading):
             "seen": f"({self.response['steps']} + {seed_counts_extra})",
         }
 
-    def _total_weight(self, gap: str) -> str:
-        return f"(exp(({gap}) * {self._log_decay}) + {self._alpha})"
+    def _share_of_old(self, gap: str) -> str:
+        alpha = 1 / self._period
+        return f"(1 / (1 + {double(alpha)} * exp(({gap}) * {double(-math.log(1 - alpha))})))"
 
     def within_segment(self) -> list[Columns]:
         value, kept = self._value, self.response["kept"]
         present_idx = f"IF({value} IS NULL, NULL, _row_idx)"
-        gap = f"IF({self._gap} < _step, {self._gap}, NULL)"
-        log_share_of_old = f"coalesce({gap} * {self._log_decay} - ln({self._total_weight(gap)}), 0)"
-        share_of_new = f"coalesce({self._alpha} / {self._total_weight(gap)}, 1)"
+        old = f"{self.name}_share_of_old"
         return [
+            {old: f"IF({self._gap} < _step, {self._share_of_old(self._gap)}, NULL)"},
             {
-                kept: f"exp({_so_far(f'sum({log_share_of_old})')})",
+                kept: f"exp({_so_far(f'sum(coalesce(ln({old}), 0))')})",
                 self.response["first"]: _so_far(f"first({value}, true)"),
                 self.response["first_idx"]: _so_far(f"min({present_idx})"),
                 self.response["steps"]: _so_far(f"count({value})"),
                 self.state["last_idx"]: _so_far(f"max({present_idx})"),
             },
-            {self.state["mean"]: f"{kept} * {_so_far(f'sum({value} * {share_of_new} / {kept})')}"},
+            {self.state["mean"]: f"{kept} * {_so_far(f'sum({value} * coalesce(1 - {old}, 1) / {kept})')}"},
         ]
 
     def across_segments(self) -> list[Columns]:
@@ -257,7 +275,7 @@ class _RecursiveMean(_Fading):
 
     def correct(self, start: Columns, state: Columns, response: Columns) -> Columns:
         gap = f"{response['first_idx']} - {start['last_idx']}"
-        share_of_start = f"{response['kept']} * exp(({gap}) * {self._log_decay}) / {self._total_weight(gap)}"
+        share_of_start = f"{response['kept']} * {self._share_of_old(gap)}"
         return {
             "mean": f"{state['mean']} + {share_of_start} * ({start['mean']} - {response['first']})",
             "last_idx": state["last_idx"],
@@ -275,26 +293,26 @@ class MacdLines(NamedTuple):
 
 def running_sum(value: Series | str) -> Series:
     """Sum of all values so far. It is null on a bar whose own value is, and carries on after it."""
-    total = _Running("sum", "{} + {}", shared(value), "DOUBLE").series
-    return formula("IF({} IS NULL, NULL, {}.value)", shared(value), total)
+    total = _Running("sum", "{} + {}", shared(value), "DOUBLE").field("value")
+    return formula("IF({} IS NULL, NULL, {})", shared(value), total)
 
 
 def running_max(value: Series | str, value_type: str = "DOUBLE") -> Series:
     """Greatest value so far, skipping missing ones."""
-    return formula("{}.value", _Running("max", "greatest({}, {})", value, value_type).series)
+    return _Running("max", "greatest({}, {})", value, value_type).field("value")
 
 
 def exponential_mean(value: Series | str, span: int) -> Series:
     """Mean of all values so far, weighted ``(1 - 2 / (span + 1)) ^ age``. No value may be missing."""
     mean = _ExponentialMean(_step_change(value), span)
-    return formula(f"{{}} + {{}}.distance / {mean.span.weight_so_far}", shared(value), mean.series)
+    return formula(f"{{}} + {{}} * {mean.span.normaliser}", shared(value), mean.field("distance"))
 
 
 def macd_lines(value: Series | str = "close", fast: int = 12, slow: int = 26, signal: int = 9) -> MacdLines:
     """The three MACD lines, from means as in :func:`exponential_mean`."""
     macd = _Macd(_step_change(value), fast, slow, signal)
-    macd_line = formula(macd.gap("{0}.fast", "{0}.slow"), macd.series)
-    signal_line = formula(f"{{}}.signal / {macd.spans['signal'].weight_so_far}", macd.series)
+    macd_line = formula(macd.gap("{}", "{}"), macd.field("fast"), macd.field("slow"))
+    signal_line = formula(f"{{}} * {macd.spans['signal'].normaliser}", macd.field("signal"))
     return MacdLines(macd_line, signal_line, formula("{} - {}", macd_line, signal_line))
 
 
@@ -317,7 +335,7 @@ def seeded_mean(value: Series | str, period: int, start: int = 0) -> Series:
     counts_at = f"IF({{x}} IS NULL OR {{t}} < {start}, NULL, greatest({{t}}, {seed_idx}))"
     gap = windowed("gap", f"IF({{t}} > {seed_idx}, {counts_at} - max({counts_at}) OVER ({IN_CHUNK} {_EARLIER}), NULL)")
     mean = _RecursiveMean(seeded, gap, period, seed_idx)
-    return formula(f"IF({{0}}.seen >= {period}, {{0}}.mean, NULL)", mean.series)
+    return formula(f"IF({{}} >= {period}, {{}}, NULL)", mean.field("seen"), mean.field("mean"))
 
 
 def _step_change(value: Series | str) -> Series:

@@ -26,8 +26,16 @@ def period_number(time: str, minutes: int) -> str:
     return f"({whole_minutes_between(_FIRST_DAY, time)} DIV {minutes})"
 
 
-def interval_start(time: str, minutes: str | int) -> str:
+def minute_of_day(time: str) -> str:
+    """Whole minutes since midnight."""
+    return f"(hour({time}) * 60 + minute({time}))"
+
+
+def time_of(day: str, minute: str) -> str:
+    """The time this many minutes after the day's midnight."""
+    return f"(CAST({day} AS TIMESTAMP_NTZ) + ({minute}) * INTERVAL '1' MINUTE)"
+
+
+def interval_start(time: str, minutes: int) -> str:
     """Start of the interval that holds ``time`` when each day is cut up from midnight."""
-    midnight = f"CAST(date({time}) AS TIMESTAMP_NTZ)"
-    offset = f"{whole_minutes_between(midnight, time)} DIV {minutes} * {minutes}"
-    return f"({midnight} + ({offset}) * INTERVAL '1' MINUTE)"
+    return time_of(f"date({time})", f"{minute_of_day(time)} DIV {minutes} * {minutes}")

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType
 
 from wickline.functions.numeric import finite_or_null, is_finite, is_positive
 from wickline.functions.parsing import parse_bar_time
-from wickline.functions.times import MINUTES_PER_DAY, interval_start
+from wickline.functions.times import MINUTES_PER_DAY, interval_start, minute_of_day, time_of
 from wickline.operators.ranking import latest
 from wickline.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES, PRICES, require_columns
 
@@ -165,10 +165,11 @@ def roll_up(bars: DataFrame, intervals: Sequence[int] = (5, 15, 60, MINUTES_PER_
     usable = bars.where(f"{is_finite('volume')} AND volume >= 0")
     by_day = usable.selectExpr("*", "date(date_time) AS _day").repartition("symbol", "_day")
     lengths = ", ".join(str(minutes) for minutes in sorted(set(intervals)))
-    placed = by_day.selectExpr("*", f"explode(array({lengths})) AS interval_minutes").selectExpr(
-        "*", f"{interval_start('date_time', 'interval_minutes')} AS _start"
+    placed = by_day.selectExpr("*", f"{minute_of_day('date_time')} AS _minute").selectExpr(
+        "*", f"explode(array({lengths})) AS interval_minutes"
     )
-    rolled = placed.groupBy("symbol", "_day", "interval_minutes", "_start").agg(
+    first_minute = F.expr("_minute - _minute % interval_minutes AS _first_minute")
+    rolled = placed.groupBy("symbol", "_day", "interval_minutes", first_minute).agg(
         F.expr("min_by(open, date_time) AS open"),
         F.expr("max(high) AS high"),
         F.expr("min(low) AS low"),
@@ -176,7 +177,8 @@ def roll_up(bars: DataFrame, intervals: Sequence[int] = (5, 15, 60, MINUTES_PER_
         F.expr("sum(volume) AS volume"),
         F.expr("count(*) AS n_bars"),
     )
-    return rolled.selectExpr("symbol", "interval_minutes", "_start AS date_time", *BAR_VALUES, "n_bars")
+    start = f"{time_of('_day', '_first_minute')} AS date_time"
+    return rolled.selectExpr("symbol", "interval_minutes", start, *BAR_VALUES, "n_bars")
 
 
 def _require_intervals(intervals: Sequence[int]) -> None:

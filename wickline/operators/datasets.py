@@ -29,13 +29,14 @@ def label_name(horizon: int) -> str:
 
 
 def labeled_vectors(
-    table: DataFrame, features: Sequence[str], horizon: int = 1, ratio: float = TRAIN_RATIO
+    table: DataFrame, features: Sequence[str], horizon: int = 1, ratio: float = TRAIN_RATIO, purge: bool = False
 ) -> DataFrame:
     """Model input from a feature table with ``close``: key, ``split``, ``held_out``, ``label`` and ``inputs``.
 
     Rows that lack one of these features go first, so the label (in basis points) looks ``horizon``
     surviving rows ahead. Of each symbol's labelled rows the first ``ratio`` train, and the last
-    fifth of those is marked ``held_out`` for learners that stop early.
+    fifth of those is marked ``held_out`` for learners that stop early. The last ``horizon`` train
+    labels use prices of the test period; ``purge`` leaves those rows out.
     """
     features = list(dict.fromkeys(features))
     require_columns(table, ["close", *features])
@@ -45,6 +46,8 @@ def labeled_vectors(
     columns = {"label": forward_change(horizon), "inputs": "inputs", "row_idx": ROW_IDX, "length": LENGTH}
     n_train = _train_size(f"length - {horizon}", ratio)
     labeled = select_series(vectors, columns).where(is_finite("label"))
+    if purge:
+        labeled = labeled.where(f"row_idx >= {n_train} OR row_idx + {horizon} < {n_train}")
     return labeled.selectExpr(*BAR_KEY, _split(n_train), f"{_is_held_out(n_train)} AS held_out", "label", "inputs")
 
 

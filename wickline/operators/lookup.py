@@ -7,24 +7,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.settings import BROADCAST_BYTES
+from wickline.settings import BROADCAST_BYTES, ROWS_PER_SALT
 from wickline.workspace import materialize
 
-_SALTS = 64
 _HASH_ENTRY_BYTES = 64
+# Bounds the broadcast of hot keys. Any other key is joined unsalted, and holds under 0.001% of the rows.
+_MOST_SALTED_KEYS = 100_000
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the columns of ``lookup``, which has one row per key, by an ``inner`` or ``left`` join.
 
     The lookup is computed and measured first. A small one is broadcast and the rows stay where
-    they are. Otherwise the rows of each key are spread over salted copies of its lookup row.
+    they are; a large one is joined with a shuffle in which hot keys are salted.
     """
     lookup = materialize(lookup)
     row_bytes = f"octet_length(string(struct(*))) + {8 * len(lookup.columns) + _HASH_ENTRY_BYTES}"
     size = lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
     if size <= BROADCAST_BYTES.get(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = rows.selectExpr("*", f"pmod(hash(*), {_SALTS}) AS _salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
+    return _salted_join(rows, lookup, list(keys), how)
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Split each hot key into as many salts as its rows need, and copy only those keys' lookup rows."""
+    needed = F.expr(f"ceil(count(*) / {ROWS_PER_SALT.get(rows.sparkSession)}) AS _salts")
+    hot = rows.groupBy(*keys).agg(needed).where("_salts > 1").orderBy(F.desc("_salts")).limit(_MOST_SALTED_KEYS)
+    hot = F.broadcast(materialize(hot))
+    salted = rows.join(hot, keys, "left").selectExpr("* EXCEPT (_salts)", "pmod(hash(*), coalesce(_salts, 1)) AS _salt")
+    copies = lookup.join(hot, keys, "left").selectExpr(
+        "* EXCEPT (_salts)", "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
+    )
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

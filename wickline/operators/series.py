@@ -8,11 +8,13 @@ chunks.
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping
-from itertools import zip_longest
+from itertools import batched, zip_longest
+from operator import attrgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickline.functions.fence import computed_once
 from wickline.functions.numeric import quoted
 from wickline.functions.recurrences import Columns, Recurrence
 from wickline.functions.series import LENGTH, ROW_IDX, Helper, Series, column, formula, helpers_of, reach, shared
@@ -20,6 +22,7 @@ from wickline.operators.chunks import CHUNK_KEY, IS_OWN_BAR, join_to_chunks, ove
 from wickline.schemas import BAR_KEY, require_columns
 
 _ALWAYS_THERE = {*BAR_KEY, *LENGTH.reads}
+_RECURRENCES_PER_METHOD = 4
 
 
 def select_series(bars: DataFrame, columns: Mapping[str, Series | str], history: DataFrame | None = None) -> DataFrame:
@@ -89,7 +92,7 @@ class Continuation:
             raise ValueError("a series that depends on later bars cannot be extended bar by bar")
         self.bars_needed = before + 1
         self.remembers_everything = _depends_on_position(self._series)
-        recurrences = _in_name_order(helper for helper in helpers if isinstance(helper, Recurrence))
+        recurrences = _recurrences(helpers)
         self.state_types = {"_row_idx": "BIGINT"} | {one.name: one.state_type for one in recurrences}
         self._states = {"_row_idx": ROW_IDX} | {one.name: one.series for one in recurrences}
 
@@ -110,15 +113,11 @@ def _inputs(series: Iterable[Series]) -> list[str]:
 def _depends_on_position(series: Collection[Series]) -> bool:
     """Whether a value can change when a bar is added arbitrarily far away."""
     helpers = helpers_of(series)
-    return (
-        any(isinstance(helper, Recurrence) for helper in helpers)
-        or ROW_IDX.needs <= helpers
-        or any(LENGTH.reads <= one.reads for one in series)
-    )
+    return bool(_recurrences(helpers)) or ROW_IDX.needs <= helpers or any(LENGTH.reads <= one.reads for one in series)
 
 
-def _in_name_order(helpers: Iterable[Helper]) -> list:
-    return sorted(helpers, key=lambda helper: helper.name)
+def _recurrences(helpers: Iterable[Helper]) -> list[Recurrence]:
+    return sorted((helper for helper in helpers if isinstance(helper, Recurrence)), key=attrgetter("name"))
 
 
 def _next_helpers(pending: set[Helper]) -> list[Helper]:
@@ -129,7 +128,7 @@ def _next_helpers(pending: set[Helper]) -> list[Helper]:
 
     ready = [helper for helper in pending if pending.isdisjoint(helper.source.needs)]
     cheapest = min(map(cost, ready))
-    return _in_name_order(helper for helper in ready if cost(helper) == cheapest)
+    return sorted((helper for helper in ready if cost(helper) == cheapest), key=attrgetter("name"))
 
 
 def _add(rows: DataFrame, columns: Columns) -> DataFrame:
@@ -138,40 +137,62 @@ def _add(rows: DataFrame, columns: Columns) -> DataFrame:
 
 def _add_side_by_side(rows: DataFrame, sequences: Iterable[list[Columns]]) -> DataFrame:
     for groups in zip_longest(*sequences, fillvalue={}):
-        rows = _add(rows, {name: sql for group in groups for name, sql in group.items()})
+        rows = _add(rows, _merged(groups))
     return rows
 
 
+def _merged(groups: Iterable[Columns]) -> Columns:
+    return {name: sql for group in groups for name, sql in group.items()}
+
+
 def _scan(rows: DataFrame, recurrences: list[Recurrence], lead_in: int, history: DataFrame | None) -> DataFrame:
     """Add the recurrences' states to each chunk's own bars and to the ``lead_in`` bars before them."""
-    longest = min(one.segment_rows for one in recurrences)
+    rows = _in_segments(rows, min(one.segment_rows for one in recurrences), lead_in)
+    rows = _add_side_by_side(rows, (one.within_segment() for one in recurrences))
+    starts = _segment_starts(rows.where("_ends_segment"), recurrences, lead_in, history)
+    rows = join_to_chunks(rows, starts).selectExpr("* EXCEPT (_starts)", "get(_starts, _segment) AS _start")
+    # The corrections are long formulas. Too many of them, or copies in a caller's filter, would make
+    # one generated method too long for the JVM to compile; each fence starts a new one.
+    for some in batched(recurrences, _RECURRENCES_PER_METHOD):
+        rows = _add(rows, {name: f"_start.{name}" for one in some for name in one.entering.values()})
+        rows = rows.selectExpr("*", computed_once(_merged(one.true_state() for one in some)))
+    return rows.selectExpr("* EXCEPT (_start)", *(f"{one.packed_state()} AS {one.name}" for one in recurrences))
+
+
+def _in_segments(rows: DataFrame, longest: int, lead_in: int) -> DataFrame:
+    """Number each chunk's segments and the steps within them, from the start of its lead-in.
+
+    Chunks are chained at the bar just before the next chunk's lead-in, so a chunk's last segment
+    ends there as far as ``_ends_segment`` goes, and keeps the few bars that follow.
+    """
     if lead_in > longest // 2:
         raise ValueError(
             f"windows over this exponential mean may look back {longest // 2} bars, not {lead_in}; "
             "compute the mean in a call of its own and window over the resulting column"
         )
     size = longest - lead_in
-    # Chunks are chained at the bar just before the next chunk's lead-in. The bars after it
-    # stay in the chunk's last segment.
-    offset, handover = f"(_row_idx - _first_idx + {lead_in})", f"(_last_idx - {lead_in})"
-    segment = f"int(least({offset}, _last_idx - _first_idx) DIV {size})"
-    rows = rows.where(f"{offset} >= 0").withColumns(
-        {"_segment": F.expr(segment), "_step": F.expr(f"{offset} - {segment} * {size}L + 1")}
-    )
-    rows = _add_side_by_side(rows, (one.within_segment() for one in recurrences))
-
-    ends = rows.where(f"_row_idx = {handover} OR (_step = {size} AND _row_idx < {handover})").selectExpr(
-        *CHUNK_KEY, "_segment", "_row_idx", *(f"{one.summarise()} AS {one.summary}" for one in recurrences)
-    )
+    offset, last_offset = f"(_row_idx - _first_idx + {lead_in})", "(_last_idx - _first_idx)"
+    segment = f"int(least({offset}, {last_offset}) DIV {size})"
+    columns = {
+        "_segment": segment,
+        "_step": f"{offset} - {segment} * {size}L + 1",
+        "_ends_segment": f"{offset} = {last_offset} OR ({offset} < {last_offset} AND ({offset} + 1) % {size} = 0)",
+    }
+    return rows.where(f"{offset} >= 0").withColumns({name: F.expr(sql) for name, sql in columns.items()})
+
+
+def _segment_starts(
+    ends: DataFrame, recurrences: list[Recurrence], lead_in: int, history: DataFrame | None
+) -> DataFrame:
+    """Chain the segments' last rows. Per chunk, ``_starts`` lists the states that enter its segments."""
+    summaries = [f"{one.summarise()} AS {one.summary}" for one in recurrences]
+    chain = ends.selectExpr(*CHUNK_KEY, "_segment", "_row_idx", *summaries)
     if history is not None:
-        ends = ends.unionByName(_history_as_segment(history, recurrences, lead_in), allowMissingColumns=True)
-    ends = _add_side_by_side(ends, (one.across_segments() for one in recurrences))
-    entering = ", ".join(one.entering for one in recurrences)
-    starts = ends.groupBy(*CHUNK_KEY).agg(F.expr(f"sort_array(collect_list(struct(_segment, {entering}))) AS _starts"))
-
-    rows = join_to_chunks(rows, starts)
-    rows = _add(rows, {one.entering: f"get(_starts, _segment).{one.entering}" for one in recurrences})
-    return _add(rows.drop("_starts"), {one.name: one.true_state() for one in recurrences})
+        chain = chain.unionByName(_history_as_segment(history, recurrences, lead_in), allowMissingColumns=True)
+    chain = _add_side_by_side(chain, (one.across_segments() for one in recurrences))
+    entering = ", ".join(name for one in recurrences for name in one.entering.values())
+    in_order = f"sort_array(collect_list(struct(_segment, struct({entering}) AS start)))"
+    return chain.groupBy(*CHUNK_KEY).agg(F.expr(f"{in_order}.start AS _starts"))
 
 
 def _history_as_segment(history: DataFrame, recurrences: list[Recurrence], lead_in: int) -> DataFrame:

@@ -85,7 +85,9 @@ def volume_regimes(
 
 
 def _assign_to_nearest(points: DataFrame, centers: list[float]) -> list[tuple]:
-    nearest = " + ".join(f"int(score > {double((lower + upper) / 2)})" for lower, upper in pairwise(centers))
+    # As an array the midpoints stay out of the generated code, which all iterations can then share.
+    midpoints = ", ".join(double((lower + upper) / 2) for lower, upper in pairwise(centers))
+    nearest = f"size(filter(array({midpoints}), midpoint -> score > midpoint))"
     measures = ["avg(score)", "count(*)", "avg(fwd_chg)", "avg(abs(fwd_chg))"]
     found = {row[0]: tuple(row) for row in points.groupBy(F.expr(nearest)).agg(*map(F.expr, measures)).collect()}
     return [found.get(regime, (regime, center, 0, None, None)) for regime, center in enumerate(centers)]

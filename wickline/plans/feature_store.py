@@ -41,7 +41,7 @@ class FeatureStore:
         spark: SparkSession,
         folder: str,
         features: Sequence[str],
-        period: str = "month",
+        period: str = "week",
         catalog: FeatureCatalog = BUILT_IN,
     ):
         if period not in _PERIODS:
@@ -73,9 +73,9 @@ class FeatureStore:
         stored = attach(self._table.read(self._table.dates_of(roles)), roles, _PARTITION)
 
         candidates = stored.where("role = 'rewrite'").select(*_VERSION_COLUMNS).unionByName(arrived)
-        bars = latest(candidates.where("symbol IS NOT NULL"), BAR_KEY, ["loaded_at"])
+        bars = materialize(latest(candidates, BAR_KEY, ["loaded_at"]))
         computed = self._compute(bars.where(IS_TRADED), stored.where(f"role = 'context' AND {IS_TRADED}"))
-        rows = computed.unionByName(bars.where(f"NOT {IS_TRADED}"), allowMissingColumns=True)
+        rows = bars.where(f"NOT {IS_TRADED}").unionByName(computed, allowMissingColumns=True)
         self._table.stage(rows.selectExpr(*self._with_period))
         self._publish()
 
@@ -105,7 +105,7 @@ class FeatureStore:
     def _compute(self, bars: DataFrame, context: DataFrame) -> DataFrame:
         if self._continuation.remembers_everything:
             columns = self._continuation.columns() | self._features
-            return select_series(bars, columns, history=self._continuation.tail(context))
+            return select_series(bars, columns, history=materialize(self._continuation.tail(context)))
         # Rewritten stretches may lie far apart, but each has a full window of context before it.
         borrowed = context.selectExpr(*_VERSION_COLUMNS, "false AS wanted")
         both = bars.selectExpr("*", "true AS wanted").unionByName(borrowed)

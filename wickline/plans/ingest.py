@@ -50,19 +50,20 @@ def audit_landed_pages(pages: DataFrame, output: str) -> DataFrame:
     return audit
 
 
-def load_bar_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
+def load_bar_folder(spark: SparkSession, folder: str, output: str, keep_untraded: bool = False) -> DataFrame:
     """Run :func:`load_bar_lines` on a folder of daily CSV files, or on a single one."""
-    return load_bar_lines(bar_files.read_lines(spark, folder), output)
+    return load_bar_lines(bar_files.read_lines(spark, folder), output, keep_untraded)
 
 
-def load_bar_lines(lines: DataFrame, output: str) -> DataFrame:
+def load_bar_lines(lines: DataFrame, output: str, keep_untraded: bool = False) -> DataFrame:
     """Load the lines of daily files as one numbered series of traded bars per symbol, in ``output/bars``.
 
     Skipped files and bad lines go to ``output/rejects``, and the counts to ``output/report.json``.
+    ``keep_untraded`` also keeps the bars without volume, which the crossover benchmark counts.
     """
     parsed = materialize(bar_files.parse_lines(lines))
     write_table(bar_files.rejected_lines(parsed), f"{output}/rejects")
-    bars = write_table(with_row_index(bar_files.traded_file_bars(parsed)), f"{output}/bars")
+    bars = write_table(with_row_index(bar_files.file_bars(parsed, keep_untraded)), f"{output}/bars")
     counts = parsed.selectExpr(
         "count_if(problem = 'header') AS files_read",
         "count_if(line_no = 1 AND problem != 'header') AS files_skipped",

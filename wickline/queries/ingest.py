@@ -88,7 +88,7 @@ def union_bar_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bars.stack_bars(
         {
             "archive": load_table(spark, sf_dir, "minute_bars"),
-            "file": bar_files.traded_file_bars(bar_files.parse_lines(lines)),
+            "file": bar_files.file_bars(bar_files.parse_lines(lines)),
             "download": decode_kline_payloads(spark, sf_dir),
         }
     )

@@ -10,6 +10,10 @@ RECOMMENDED_SETTINGS = {
     # A feature plan has more generated classes than the default cache holds, and an evicted
     # class has to be compiled and warmed up all over again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets methods longer than this, so Spark had better split them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Spark describes the whole plan anew after every stage; the short form is much cheaper.
+    "spark.sql.ui.explainMode": "simple",
     # Lets Spark drop a checkpoint once nothing refers to it, which long-running streams need.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

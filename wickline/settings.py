@@ -26,3 +26,6 @@ sorter, which halves their cost. Scale it with the length of the bars.
 
 BROADCAST_BYTES = Setting("spark.wickline.broadcastBytes", 32 * 1024 * 1024)
 """The measured size up to which a lookup table is broadcast rather than joined on salted keys."""
+
+ROWS_PER_SALT = Setting("spark.wickline.rowsPerSalt", 200_000)
+"""In a salted join, a key with more rows than this is split into parts of about this size."""

@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.functions.parsing import DATE_PATTERN, parse_bar_time, parse_decimal, parsed_once, unescaped
+from wickline.functions.fence import computed_once
+from wickline.functions.parsing import DATE_PATTERN, parse_bar_time, parse_decimal, unescaped
 from wickline.operators.lookup import attach
 from wickline.operators.ranking import latest, number_rows
 from wickline.schemas import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA, BAR_VALUES
-from wickline.sources.stores import one_task_each, with_blank_symbols
+from wickline.sources.stores import one_task_each, restore_blanks
 
 _FILE_COLUMNS = ["date_time", *BAR_VALUES]
 _FILE_NAME = rf"\A([A-Z0-9]+)_({DATE_PATTERN})\.csv\z"
@@ -37,7 +38,7 @@ def write_daily_files(bars: DataFrame, folder: str) -> None:
 def read_daily_files(spark: SparkSession, folder: str) -> DataFrame:
     """The bars that :func:`write_daily_files` wrote. Filters on ``symbol`` and ``bar_date`` skip whole files."""
     reader = spark.read.schema(f"{BAR_SCHEMA}, bar_date DATE").options(mode="FAILFAST", **_CSV_OPTIONS)
-    return with_blank_symbols(reader.csv(folder)).select(*BAR_COLUMNS, "bar_date")
+    return restore_blanks(reader.csv(folder), ["symbol"]).select(*BAR_COLUMNS, "bar_date")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -73,10 +74,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     (``field_count``, ``bad_time``, ``bad_number``), and ``raw`` holds the line.
     """
     files = _files(lines).select("file_name", "symbol", "status", "width", "places")
-    split = attach(lines, files, ["file_name"]).selectExpr("*", parsed_once({"fields": _FIELDS}))
+    split = attach(lines, files, ["file_name"]).selectExpr("*", computed_once({"fields": _FIELDS}))
     texts = {name: f"get(fields, get(places, {place}))" for place, name in enumerate(_FILE_COLUMNS)}
     fields = {name: (parse_decimal if name in BAR_VALUES else parse_bar_time)(text) for name, text in texts.items()}
-    typed = split.selectExpr("*", parsed_once(fields)).selectExpr(
+    typed = split.selectExpr("*", computed_once(fields)).selectExpr(
         "*",
         "CASE WHEN status IN ('bad_name', 'bad_header') THEN status WHEN line_no <= 1 THEN 'header' "
         "WHEN size(fields) != width THEN 'field_count' WHEN date_time IS NULL THEN 'bad_time' "
@@ -85,10 +86,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return typed.selectExpr(*BAR_COLUMNS, "file_name", "line_no", "problem", "IF(problem IS NULL, NULL, line) AS raw")
 
 
-def traded_file_bars(parsed: DataFrame) -> DataFrame:
-    """One bar per symbol and time, the last by file name and line, if its volume is above zero."""
+def file_bars(parsed: DataFrame, keep_untraded: bool = False) -> DataFrame:
+    """One bar per symbol and time, the last by file name and line; by default only if its volume is above zero."""
     good = parsed.where("problem IS NULL").select(*BAR_COLUMNS, "file_name", "line_no")
-    return latest(good, BAR_KEY, ["file_name", "line_no"]).where("volume > 0").select(*BAR_COLUMNS)
+    bars = latest(good, BAR_KEY, ["file_name", "line_no"]).select(*BAR_COLUMNS)
+    return bars if keep_untraded else bars.where("volume > 0")
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:

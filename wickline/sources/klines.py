@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.parsing import parse_decimal, parse_json, parsed_once
+from wickline.functions.fence import computed_once
+from wickline.functions.parsing import parse_decimal, parse_json
 from wickline.functions.times import from_epoch_millis
 from wickline.operators.ranking import latest
 from wickline.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES, require_columns
+from wickline.sources.tables import spread_for_parsing
 
 _END_OF_YEAR_9999 = 253_402_300_799_999
 _PAGE_PROBLEMS = "'missing', 'unreadable', 'empty'"
@@ -27,7 +29,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     ``bad_number``), and ``raw`` holds the text at fault.
     """
     require_columns(pages, ["page_id", "symbol", "payload"])
-    parsed = pages.selectExpr("*", parsed_once({"klines": parse_json("payload", "ARRAY<ARRAY<STRING>>")}))
+    as_arrays = computed_once({"klines": parse_json("payload", "ARRAY<ARRAY<STRING>>")})
+    parsed = spread_for_parsing(pages).selectExpr("*", as_arrays)
     judged = parsed.selectExpr(
         "*",
         "CASE WHEN payload IS NULL THEN 'missing' "
@@ -44,7 +47,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     millis = r"IF(get(fields, 0) RLIKE r'\A[0-9]+\z', try_cast(get(fields, 0) AS BIGINT), NULL)"
     open_time = from_epoch_millis(f"IF({millis} <= {_END_OF_YEAR_9999}, {millis}, NULL)")
     values = {name: parse_decimal(f"get(fields, {place})") for place, name in enumerate(BAR_VALUES, start=1)}
-    typed = klines.selectExpr("*", parsed_once({"date_time": open_time, **values})).selectExpr(
+    typed = klines.selectExpr("*", computed_once({"date_time": open_time, **values})).selectExpr(
         "*",
         "CASE WHEN page_problem IS NOT NULL THEN page_problem "
         f"WHEN size(fields) <= {len(BAR_VALUES)} THEN 'too_few_fields' WHEN date_time IS NULL THEN 'bad_time' "

@@ -26,9 +26,9 @@ def one_task_each(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def with_blank_symbols(rows: DataFrame) -> DataFrame:
-    """Restore the empty symbol, which a folder name can only hold as null."""
-    return rows.fillna("", ["symbol"]) if "symbol" in rows.columns else rows
+def restore_blanks(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Give text columns that were read from folder names their empty string back, which reads as null."""
+    return rows.fillna("", list(partition_by)) if partition_by else rows
 
 
 class DatedTable:
@@ -62,7 +62,7 @@ class DatedTable:
         if not paths:
             return empty_table(self.spark, self.schema)
         rows = self.spark.read.schema(self.schema).option("basePath", self._data.location).parquet(*paths)
-        return (with_blank_symbols(rows) if "symbol" in self.partition_by else rows).selectExpr(*self._columns)
+        return restore_blanks(rows, self.partition_by).selectExpr(*self._columns)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``, which a rerun must be able to compute again."""

@@ -22,6 +22,12 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, f"{folder}/{name}.parquet", name)
 
 
+def spread_for_parsing(texts: DataFrame) -> DataFrame:
+    """Deal raw text out to all cores if it lies in too few files to keep them busy; else leave it where it is."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts.repartition(cores) if len(texts.inputFiles()) < cores else texts
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows in place of an earlier result, and return them as read back."""
     rows.write.mode("overwrite").parquet(path)

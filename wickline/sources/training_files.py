@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.sources.files import is_finished
-from wickline.sources.stores import with_blank_symbols
+from wickline.sources.stores import restore_blanks
 
 
 def write_training_files(
@@ -38,4 +38,4 @@ def read_training_files(spark: SparkSession, path: str, width: int, apart_by: Se
     inputs = [f"input_{place}" for place in range(width)]
     schema = [f"{name} DOUBLE" for name in ["label", *inputs]] + [f"{name} STRING" for name in apart_by]
     fields = spark.read.schema(", ".join(schema)).csv(path, header=False, mode="FAILFAST")
-    return with_blank_symbols(fields.selectExpr(*apart_by, "label", f"array({', '.join(inputs)}) AS inputs"))
+    return restore_blanks(fields, apart_by).selectExpr(*apart_by, "label", f"array({', '.join(inputs)}) AS inputs")

@@ -84,7 +84,7 @@ class RollingFeatures(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, features: Sequence[str], catalog: FeatureCatalog = BUILT_IN):
         super().__init__(spark, output)
-        self._store = FeatureStore(spark, f"{output}/features", features, period="week", catalog=catalog)
+        self._store = FeatureStore(spark, f"{output}/features", features, catalog=catalog)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._store.merge(batch)
