@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 
 from tests import odd_rows
-from tests.odd_rows import START, kline, minutes, random_walk
+from tests.odd_rows import START, in_time, kline, minutes, random_walk
 from wickline.cli import JOBS, main
 
 
+def run(command: str, folder: Path) -> None:
+    main([word.replace("@", str(folder)) for word in command.split()])
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_every_job_explains_itself(job, capsys):
     with pytest.raises(SystemExit) as stop:
@@ -28,7 +33,19 @@ def test_from_landed_pages_to_a_trained_network(spark, tmp_path):
         "train --data @/export/sets --model @/model --width 2 --hidden 4,3 --epochs 2",
         "stream-klines --landing @/pages --output @/stream",
     ]:
-        main([word.replace("@", str(tmp_path)) for word in command.split()])
+        run(command, tmp_path)
     assert json.loads((tmp_path / "model" / "model.json").read_text())["layer_sizes"] == [2, 4, 3, 1]
     assert spark.read.parquet(str(tmp_path / "loaded" / "bars")).count() == 300
     assert spark.read.parquet(str(tmp_path / "stream" / "bars" / "data")).count() == 300
+
+
+def test_a_network_from_the_suite_predicts_on_raw_bars_as_it_did_in_training(spark, tmp_path):
+    odd_rows.write_rows(tmp_path / "bars", "minute_bars", random_walk("AAA", minutes(100), 20))
+    odd_rows.write_rows(tmp_path / "specs", "experiment_specs", [("net", "network", 1, ["rsi", "fso"], [3], 1)])
+    run("suite --bars @/bars --specs @/specs --output @/suite", tmp_path)
+    run("predict --bars @/bars --experiment net --specs @/specs --units @/suite/units --output @/live", tmp_path)
+    trained, served = (
+        in_time(spark.read.parquet(f"{tmp_path}/{folder}/predictions"), "prediction")
+        for folder in ("suite/experiment-net", "live")
+    )
+    assert len(trained) > 50 and served[:-1] == trained

@@ -72,14 +72,13 @@ def test_bad_pages_and_klines_are_set_aside_once_with_a_reason(spark, odd_tables
 def test_a_real_folder_loads_like_its_table_of_lines(spark, odd_tables, tmp_path):
     (tmp_path / "in").mkdir()
     for name, lines in odd_rows.bar_files().items():
-        # The JVM can only list file names that the machine's locale can spell.
-        (tmp_path / "in" / name.replace("ö", "o")).write_bytes("".join(f"{line}\n" for line in lines).encode())
+        (tmp_path / "in" / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
     assert_same(ingest.load_bar_folder(spark, str(tmp_path / "in"), str(tmp_path)), run_sql(FILE_BARS, odd_tables))
 
     rejects = spark.read.parquet(str(tmp_path / "rejects")).collect()
     reasons = {"bad_name": 8, "bad_header": 6, "field_count": 3, "bad_time": 6, "bad_number": 6}
     assert Counter(row.reason for row in rejects) == reasons
-    assert "AAA_2024-03-10 (+copy%).csv" in {row.file_name for row in rejects}
+    assert "AAA_2024-03-10 (+cöpy%).csv" in {row.file_name for row in rejects}
     report = json.loads((tmp_path / "report.json").read_text())
     assert report == {"files_read": 4, "files_skipped": 7, "lines_rejected": 29, "bars": 6}
 

@@ -22,7 +22,7 @@ class FeatureCatalog:
 
     def __getitem__(self, name: str) -> Series:
         """The feature's definition, for building other features on."""
-        self._require_known([name])
+        self.require_known([name])
         return self._features[name]
 
     def names(self) -> list[str]:
@@ -40,10 +40,11 @@ class FeatureCatalog:
     def resolve(self, names: Iterable[str]) -> dict[str, Series]:
         """The named features in request order, each once, as doubles that are null where undefined."""
         wanted = list(dict.fromkeys(names))
-        self._require_known(wanted)
+        self.require_known(wanted)
         return {name: formula(f"double({finite_or_null('{0}')})", shared(self._features[name])) for name in wanted}
 
-    def _require_known(self, names: Sequence[str]) -> None:
+    def require_known(self, names: Iterable[str]) -> None:
+        """Raise ``ValueError`` for names that the catalog lacks."""
         unknown = [name for name in names if name not in self._features]
         if unknown:
             raise ValueError(f"unknown feature(s): {', '.join(unknown)}; available: {', '.join(self.names())}")

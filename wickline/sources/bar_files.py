@@ -95,7 +95,8 @@ def file_bars(parsed: DataFrame, keep_untraded: bool = False) -> DataFrame:
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The bad lines and all lines of skipped files, with the reason."""
-    return parsed.where("problem != 'header'").selectExpr("file_name", "line_no", "problem AS reason", "raw AS line")
+    rejected = parsed.where("problem IS NOT NULL AND problem != 'header'")
+    return rejected.selectExpr("file_name", "line_no", "problem AS reason", "raw AS line")
 
 
 def _files(lines: DataFrame) -> DataFrame:

@@ -69,8 +69,8 @@ def decode_pages(pages: DataFrame) -> DataFrame:
 
 
 def rejected_klines(klines: DataFrame) -> DataFrame:
-    """The pages and klines that gave no bar, each once, with the reason and the text at fault."""
-    rejected = klines.where("problem != 'empty'")
+    """The faulty pages and klines, each once, with the reason and the text at fault."""
+    rejected = klines.where("problem IS NOT NULL AND problem != 'empty'")
     return rejected.selectExpr("page_id", "symbol", "position", "problem AS reason", "raw").distinct()
 
 
