@@ -9,6 +9,7 @@ from datetime import timedelta
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 
 from tests.compare import assert_same, close_to
 from tests.odd_rows import MINUTE, START, bars_from, in_time
@@ -189,6 +190,17 @@ def test_outermost_bars_count_inwards(awkward_spark, count):
     assert in_time(newest, "close")[-1] == 120
 
 
+def test_repeated_bars_fail_the_job_instead_of_shifting_the_windows(spark):
+    bars = bars_from(spark, [1, 2, 3])
+    with pytest.raises(SparkRuntimeException, match="repeats one: A 2024-03-09 22:00:00"):
+        computed(bars.union(bars.limit(1)), previous("close"))
+
+
+def test_an_exponential_mean_refuses_missing_values(spark):
+    with pytest.raises(SparkRuntimeException, match="missing value"):
+        computed(bars_from(spark, [1, None, 3]), exponential_mean("close", 3))
+
+
 @pytest.mark.parametrize(
     "build",
     [

@@ -19,7 +19,7 @@ from dataclasses import replace
 from typing import NamedTuple
 
 from wickline.functions.numeric import double
-from wickline.functions.series import IN_CHUNK, ROW_IDX, Helper, Series, difference, formula, shared
+from wickline.functions.series import IN_CHUNK, ROW_IDX, Helper, Series, formula, previous, shared
 
 Columns = dict[str, str]
 """Names of columns or struct fields, and the SQL that computes each."""
@@ -30,6 +30,7 @@ _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _SMALLEST_WEIGHT_IN_SEGMENT = 1e-100
 _SMALLEST_DOUBLE = math.ulp(0.0)
+_MISSING_VALUE = "an exponential mean met a missing value; seeded_mean allows for those"
 
 
 class Recurrence(Helper, ABC):
@@ -169,7 +170,8 @@ class _Span:
         return f"{self.fade} * {_so_far(f'sum(({value}) / {self.fade})')}"
 
     def distance_column(self) -> Columns:
-        return {self.distance: self.smoothed(f"({self.newest_weight} - {self._weight_so_far}) * {self._step_change}")}
+        step_change = f"coalesce({self._step_change}, raise_error('{_MISSING_VALUE}'))"
+        return {self.distance: self.smoothed(f"({self.newest_weight} - {self._weight_so_far}) * {step_change}")}
 
 
 class _ExponentialMean(_Fading):
@@ -303,7 +305,7 @@ def running_max(value: Series | str, value_type: str = "DOUBLE") -> Series:
 
 
 def exponential_mean(value: Series | str, span: int) -> Series:
-    """Mean of all values so far, weighted ``(1 - 2 / (span + 1)) ^ age``. No value may be missing."""
+    """Mean of all values so far, weighted ``(1 - 2 / (span + 1)) ^ age``. A null fails the job."""
     mean = _ExponentialMean(_step_change(value), span)
     return formula(f"{{}} + {{}} * {mean.span.normaliser}", shared(value), mean.field("distance"))
 
@@ -339,7 +341,7 @@ def seeded_mean(value: Series | str, period: int, start: int = 0) -> Series:
 
 
 def _step_change(value: Series | str) -> Series:
-    return shared(formula("coalesce({}, 0D)", difference(value)))
+    return shared(formula("double({0} - coalesce({1}, {0}))", shared(value), previous(value)))
 
 
 def _so_far(aggregate: str) -> str:

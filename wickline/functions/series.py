@@ -76,7 +76,10 @@ LENGTH = column("_length")
 
 
 def formula(template: str, *positional: Series | str, **named: Series | str) -> Series:
-    """Row-wise Spark SQL over other series, as in ``formula("{a} - {b}", a="high", b="low")``."""
+    """Row-wise Spark SQL over other series, as in ``formula("{a} - {b}", a="high", b="low")``.
+
+    Columns must come in through placeholders, because only those that are named so get shuffled.
+    """
     listed = [column(value) for value in positional]
     keyed = {key: column(value) for key, value in named.items()}
     parts = [*listed, *keyed.values()]

@@ -53,6 +53,7 @@ def overlapping_chunks(bars: DataFrame, before: int, after: int, history: DataFr
         edges = edges.unionByName(_history_as_edges(history, bar), allowMissingColumns=True)
 
     borrowed = ["_before", "_after"] if after else ["_before"]
+    # A chunk's first bar brings the borrowed ones along; the windows sort them into place.
     with_borrowed = ", ".join(["array(_bar)", *(f"coalesce({side}, array())" for side in borrowed)])
     return join_to_chunks(packed, _layout(edges, before, after)).selectExpr(
         *CHUNK_KEY,
@@ -66,12 +67,14 @@ def overlapping_chunks(bars: DataFrame, before: int, after: int, history: DataFr
 
 
 def _edges(packed: DataFrame, before: int, after: int) -> DataFrame:
-    """One row per chunk: its size, its first time, and its first and last bars."""
+    """One row per chunk: its size, its first time, and its first and last bars. Bars without an order fail the job."""
     in_order = "PARTITION BY symbol, _chunk ORDER BY _time"
+    unordered = f"_time IS NULL OR _time = lead(_time) OVER ({in_order})"
+    refuse = "raise_error(concat_ws(' ', 'a bar has no date_time or repeats one:', symbol, _time))"
     placed = packed.selectExpr("*", "_bar.date_time AS _time").selectExpr(
         "*",
         f"row_number() OVER ({in_order}) AS _place",
-        f"lead(_time, {before}) OVER ({in_order}) IS NULL AS _in_tail",
+        f"IF({unordered}, {refuse}, lead(_time, {before}) OVER ({in_order}) IS NULL) AS _in_tail",
     )
     return (
         placed.where(f"_in_tail OR _place <= {max(after, 1)}")

@@ -1,8 +1,8 @@
 """Evaluate series (shifts, trailing windows, recurrences) over bars, entirely in the JVM.
 
-The input holds at most one row per ``symbol`` and ``date_time``. However many series are asked
-for, the bars are shuffled once, and a symbol's history is spread over as many tasks as it has
-chunks.
+The input must hold at most one row per ``symbol`` and ``date_time``. However many series are
+asked for, the bars are shuffled once, and a symbol's history is spread over as many tasks as it
+has chunks.
 """
 
 from __future__ import annotations
