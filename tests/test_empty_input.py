@@ -13,6 +13,7 @@ ROWS_WITHOUT_INPUT = {
     exploration.volume_regime_clusters: 4,
     features.feature_correlation_matrix: 625,
     datasets.shared_cutoff_split: 0,
+    datasets.export_training_sets: 0,
     models.fit_linear_model: 0,
     models.train_network_from_files: 0,
     models.score_with_reloaded_models: 0,

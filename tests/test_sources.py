@@ -12,7 +12,7 @@ import pytest
 
 from tests import odd_rows
 from tests.compare import assert_same, run_sql
-from tests.odd_rows import HEADER, MINUTE, START, in_time, kline, minutes
+from tests.odd_rows import HEADER, MINUTE, START, bars_from, in_time, kline, minutes
 from wickline.plans import ingest, reports, training
 from wickline.queries.datasets_sql import labeled_bars
 from wickline.queries.ingest_sql import FILE_BARS
@@ -102,6 +102,16 @@ def test_training_sets_hold_label_and_features_in_time_order(awkward_spark, odd_
         assert [list(map(float, line.split(","))) for line in written[f"split={split}/symbol=AAA"]] == rows
 
 
+def test_finished_training_sets_are_not_computed_again_unless_forced(spark, tmp_path):
+    def export(n_bars: int, **options) -> int:
+        sets = training.export_training_sets(bars_from(spark, [1] * n_bars), str(tmp_path), ["log_volume"], **options)
+        return sum(row.n_rows for row in sets.collect())
+
+    assert (export(6), export(7), export(8, force=True)) == (5, 5, 7)
+    (tmp_path / "sets" / "_SUCCESS").unlink()
+    assert export(9) == 8
+
+
 def test_finished_training_files_are_kept_unless_forced(spark, tmp_path):
     def export(label: float, **options) -> list[float]:
         rows = [("train", label, [1.0]), ("train", None, [1.0])]

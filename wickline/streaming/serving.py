@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickline.models.affine import AffineModel
 from wickline.models.scoring import answer_requests
@@ -70,7 +71,9 @@ class PredictionMonitor(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         stamps = ["date(date_time) AS bar_date", "trunc(date(date_time), 'month') AS month", f"{batch_id}L AS batch"]
-        pairs = materialize(prediction_pairs(batch, self._labeled).selectExpr("*", *stamps))
+        # The range reaches the scan, which skips most of the labelled rows where ids follow time.
+        labeled = self._labeled.where(F.col("row_id").between(*batch.selectExpr("min(row_id)", "max(row_id)").first()))
+        pairs = materialize(prediction_pairs(batch, labeled).selectExpr("*", *stamps))
         self._ledger.overwrite(pairs)
         touched = self._ledger.read(self._ledger.dates_of(pairs)).drop("batch")
         current = latest(touched, ["experiment", "row_id"], ["scored_at"])
