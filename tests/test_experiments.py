@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests import by_hand
-from tests.odd_rows import bars_from
+from tests.odd_rows import bars_from, experiment_specs
 from wickline.models.linear import LeastSquares
 from wickline.operators.features import CORE_FEATURES
 from wickline.plans.experiments import Experiment, learner_for, run_experiment, run_suite
@@ -70,6 +70,22 @@ def test_every_experiment_of_the_suite_is_near_its_own_least_squares_fit(spark,
         assert result.train_mse <= {"linear": 1 + 1e-9, "network": 1.02, "trees": 1.1}[spec.algorithm] * best
 
 
+@pytest.mark.parametrize("query, horizon", [(models.network_experiment, 1), (models.boosted_trees_experiment, 10)])
+def test_experiments_predict_exactly_the_labelled_rows_of_odd_bars(awkward_spark, odd_tables, query, horizon):
+    assert with_inputs(query(awkward_spark, odd_tables), odd_tables, horizon).prediction.nunique() > 1
+
+
+def test_each_experiment_of_a_suite_drops_odd_bars_for_its_own_features_only(awkward_spark, odd_tables):
+    results = {row.experiment: row for row in models.run_experiment_suite(awkward_spark, odd_tables).collect()}
+    for name, algorithm, horizon, features, *_ in experiment_specs():
+        rows = by_hand.frame(labeled_bars(features, horizon), odd_tables)
+        train, test = rows[rows.split == "train"], rows[rows.split == "test"]
+        assert (results[name].train_count, results[name].test_count) == (len(train), len(test))
+        if algorithm == "linear":
+            expected = by_hand.mse(by_hand.design(test) @ by_hand.least_squares(train), test.label)
+            assert results[name].test_mse == pytest.approx(expected)
+
+
 def test_a_suite_writes_everything_and_redoes_only_what_is_unfinished_or_changed(spark, odd_tables, tmp_path):
     archive = load_table(spark, odd_tables, "minute_bars")
     experiments = [QUICK, replace(QUICK, name='../ö "*"', horizon=2), replace(QUICK, name="stopped")]

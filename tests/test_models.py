@@ -144,12 +144,24 @@ def test_the_network_comes_close_to_least_squares(spark, data_dir, scale, most_e
     assert by_hand.mse(train.prediction, train.label) < most_error * by_hand.mse(best, train.label)
 
 
-def test_the_loss_falls_from_epoch_to_epoch(spark, data_dir):
-    history = models.network_loss_by_epoch(spark, str(data_dir / "sf0.01")).orderBy("epoch").collect()
+def test_the_network_scores_exactly_the_usable_rows_of_an_odd_matrix(awkward_spark, odd_tables):
+    rows = with_inputs(models.train_network_from_files(awkward_spark, odd_tables), odd_tables)
+    assert by_hand.design(rows) @ by_hand.least_squares(rows, "prediction") == pytest.approx(rows.prediction, abs=1e-8)
+
+
+def test_the_loss_falls_as_epochs_pass(tables):
+    history = models.network_loss_by_epoch(*tables).orderBy("epoch").collect()
     assert [row.epoch for row in history] == list(range(1, 11))
     assert history[0].mean_loss > history[4].mean_loss > history[9].mean_loss
 
 
+def test_trees_find_the_signal_in_an_odd_matrix(awkward_spark, odd_tables):
+    rows = with_inputs(models.fit_boosted_trees(awkward_spark, odd_tables), odd_tables)
+    test = rows[rows.split == "test"]
+    assert rows.held_out.equals(by_hand.is_last_fifth_of_train(rows, ["date_time", "row_id"]))
+    assert np.isfinite(rows.prediction).all() and np.corrcoef(test.prediction, test.label)[0, 1] > 0.5
+
+
 @pytest.mark.parametrize("scale, most_error", [("sf0.01", 1.2), ("sf0.1", 1.02)])
 def test_trees_hold_up_against_least_squares_on_unseen_rows(spark, data_dir, scale, most_error):
     rows = with_inputs(models.fit_boosted_trees(spark, str(data_dir / scale)), data_dir / scale)

@@ -125,4 +125,6 @@ def outcomes(request, spark, awkward_spark, data_dir, odd_tables):
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
 @pytest.mark.parametrize("tables", ["sample", "odd"])
 def test_query_matches_its_sql(outcomes, query, tables):
-    assert_same(*outcomes[query, tables].result())
+    actual, expected = outcomes[query, tables].result()
+    assert expected.num_rows > 0
+    assert_same(actual, expected)
