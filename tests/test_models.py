@@ -171,6 +171,12 @@ def test_trees_hold_up_against_least_squares_on_unseen_rows(spark, data_dir, sca
     assert by_hand.mse(test.prediction, test.label) <= most_error * by_hand.mse(linear, test.label)
 
 
+def test_boosting_goes_on_while_it_helps_and_stops_when_it_does_not(spark):
+    rows, learner = planted(spark, 3000), BoostedTrees(most_trees=15)
+    assert learner.fit(rows).n_trees == 15
+    assert learner.fit(rows.withColumn("label", F.randn(3))).n_trees < 5
+
+
 def test_reloaded_models_score_like_the_originals(tables):
     rows = by_hand.frame(USABLE_ROWS, tables[1]).sort_values("row_id")
     test = rows[rows.split == "test"]
