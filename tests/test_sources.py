@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import random
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -18,6 +19,7 @@ from wickline.queries.datasets_sql import labeled_bars
 from wickline.queries.ingest_sql import FILE_BARS
 from wickline.schemas import SUMMARY_METRICS, TABLE_SCHEMAS
 from wickline.sources.bar_files import read_lines
+from wickline.sources.klines import audit_pages, parse_pages
 from wickline.sources.tables import load_table, small_table
 from wickline.sources.training_files import read_training_files
 
@@ -69,6 +71,26 @@ def test_bad_pages_and_klines_are_set_aside_once_with_a_reason(spark, odd_tables
     assert "<html>busy</html>" in {row.payload for row in refetch}
 
 
+def test_a_damaged_payload_is_readable_exactly_if_a_strict_parser_finds_arrays(spark):
+    # Made-up payloads, each with a few characters replaced by a stray piece of JSON.
+    rng, whole = random.Random(1), '[[1,"1","2","3","4","5"],[2,1,2,3,4,5]]'
+    strays = ["", "[", "]", "}", ",", '"', " ", "null", "[]", "[1]", '{"a":1}', '],"x":[']
+    cuts = [rng.randrange(len(whole) + 1) for _ in range(3000)]
+    payloads = [whole[:cut] + rng.choice(strays) + whole[cut + rng.choice([0, 1, 3, 13]) :] for cut in cuts]
+
+    def number_of_klines(payload: str) -> int | None:
+        try:
+            value = json.loads(payload)
+        except json.JSONDecodeError:
+            return None
+        return len(value) if isinstance(value, list) and all(isinstance(item, list) for item in value) else None
+
+    rows = [(page, "AAA", START, payload) for page, payload in enumerate(payloads)]
+    audit = audit_pages(parse_pages(small_table(spark, rows, TABLE_SCHEMAS["kline_pages"]))).orderBy("page_id")
+    found = [None if row.status == "unreadable" else row.n_klines for row in audit.collect()]
+    assert found == [number_of_klines(payload) for payload in payloads]
+
+
 def test_a_real_folder_loads_like_its_table_of_lines(spark, odd_tables, tmp_path):
     (tmp_path / "in").mkdir()
     for name, lines in odd_rows.bar_files().items():

@@ -1,6 +1,6 @@
 """Intermediate data, kept in the shared folder named by ``spark.checkpoint.dir``.
 
-Nothing is held only in an executor's memory or on its disk, so losing one loses no work.
+Lineage is cut only at data in that folder, so whatever a lost executor held can be computed again.
 """
 
 from __future__ import annotations
