@@ -22,13 +22,18 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     they are; a large one is joined with a shuffle in which hot keys are salted.
     """
     lookup = materialize(lookup)
-    row_bytes = f"octet_length(string(struct(*))) + {8 * len(lookup.columns) + _HASH_ENTRY_BYTES}"
-    size = lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    if size <= BROADCAST_BYTES.get(rows.sparkSession):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return _salted_join(rows, lookup, list(keys), how)
 
 
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Measure a table, and tell whether it is small enough to be broadcast as one side of a join."""
+    row_bytes = f"octet_length(string(struct(*))) + {8 * len(lookup.columns) + _HASH_ENTRY_BYTES}"
+    size = lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return size <= BROADCAST_BYTES.get(lookup.sparkSession)
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Split each hot key into as many salts as its rows need, and copy only those keys' lookup rows."""
     needed = F.expr(f"ceil(count(*) / {ROWS_PER_SALT.get(rows.sparkSession)}) AS _salts")
