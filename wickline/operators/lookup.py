@@ -15,16 +15,18 @@ _HASH_ENTRY_BYTES = 64
 _MOST_SALTED_KEYS = 100_000
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", counts: str | None = None
+) -> DataFrame:
     """Add the columns of ``lookup``, which has one row per key, by an ``inner`` or ``left`` join.
 
     The lookup is computed and measured first. A small one is broadcast and the rows stay where
-    they are; a large one is joined with a shuffle in which hot keys are salted.
+    they are; a large one goes to :func:`salted_join`.
     """
     lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(rows, lookup, list(keys), how)
+    return salted_join(rows, lookup, keys, how, counts)
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
@@ -34,12 +36,23 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return size <= BROADCAST_BYTES.get(lookup.sparkSession)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Split each hot key into as many salts as its rows need, and copy only those keys' lookup rows."""
-    needed = F.expr(f"ceil(count(*) / {ROWS_PER_SALT.get(rows.sparkSession)}) AS _salts")
-    hot = rows.groupBy(*keys).agg(needed).where("_salts > 1").orderBy(F.desc("_salts")).limit(_MOST_SALTED_KEYS)
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", counts: str | None = None
+) -> DataFrame:
+    """Split each hot key into as many salts as its rows need, and copy only those keys' lookup rows.
+
+    ``counts`` may name a column of the lookup that tells how many rows have its key. The lookup is
+    then read twice instead of the rows.
+    """
+    keys = list(keys)
+    sizes = lookup if counts else rows.groupBy(*keys).agg(F.expr("count(*) AS _count"))
+    needed = F.expr(f"ceil({counts or '_count'} / {ROWS_PER_SALT.get(rows.sparkSession)}) AS _salts")
+    hot = sizes.select(*keys, needed).where("_salts > 1").orderBy(F.desc("_salts")).limit(_MOST_SALTED_KEYS)
     hot = F.broadcast(materialize(hot))
-    salted = rows.join(hot, keys, "left").selectExpr("* EXCEPT (_salts)", "pmod(hash(*), coalesce(_salts, 1)) AS _salt")
+    if hot.isEmpty():
+        return rows.join(lookup.hint("merge"), keys, how)
+    salt = "IF(_salts IS NULL, 0, pmod(hash(string(struct(*))), _salts)) AS _salt"
+    salted = rows.join(hot, keys, "left").selectExpr("* EXCEPT (_salts)", salt)
     copies = lookup.join(hot, keys, "left").selectExpr(
         "* EXCEPT (_salts)", "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
     )
