@@ -43,10 +43,13 @@ def mix_sources(
     return restore(planned, docs, "size", "source_size", "target", "repeats")
 
 
-def repeat_rows(mixed: DataFrame) -> DataFrame:
-    """The mix itself: each row as often as its ``repeats`` say, with ``epoch`` counting them from 0."""
-    rows = carry(mixed, repeats=F.col("repeats")).where("repeats > 0")
-    return restore(rows.selectExpr("*", "explode(sequence(0, repeats - 1)) AS epoch"), mixed, "epoch")
+def sample_mix(
+    docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_epochs: float = 4.0, seed: int = 1
+) -> DataFrame:
+    """The mix itself: each row with all its columns, as often as :func:`mix_sources` takes it."""
+    rows = carry(docs, **{name: F.col(name) for name in ("doc_id", "source", "text")})
+    mixed = mix_sources(rows, weights, budget, max_epochs, seed).where("repeats > 0")
+    return restore(mixed.selectExpr("*", "explode(sequence(1, repeats))"), docs)
 
 
 def water_fill(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:

@@ -110,6 +110,11 @@ def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return restore(judged.select("*", "verdict.*"), docs, *STATISTICS, "base_failed", "anomaly_score", "kept")
 
 
+def drop_junk(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """The rows that :func:`judge_quality` keeps, with all their columns."""
+    return restore(judge_quality(carry(docs, text=F.col("text")), model).where("kept"), docs)
+
+
 def rule_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     """The ``STATISTICS`` of each text, as :func:`judge_quality` describes them."""
     chunk = Chunk(texts)

@@ -5,10 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.llm.decontamination import find_leaks, split_items
 from wickline.llm.language_model import score_texts
+from wickline.llm.licenses import scan_licenses
+from wickline.llm.line_dedup import dedup_lines
 from wickline.llm.mixing import mix_sources
+from wickline.llm.near_dedup import near_duplicate_groups
 from wickline.llm.quality import fit_quality_model, judge_quality
-from wickline.llm.recipe import MIX_BUDGET, MIX_MAX_EPOCHS, N_SHARDS, URL_RULES, load_corpus_table, source_weights
+from wickline.llm.recipe import (
+    MIX_BUDGET,
+    MIX_MAX_EPOCHS,
+    N_SHARDS,
+    NEAR_DUPLICATES,
+    URL_RULES,
+    load_corpus_table,
+    source_weights,
+)
 from wickline.llm.sharding import shuffle_into_shards, write_shards
 from wickline.llm.url_filter import filter_urls
 from wickline.workspace import scratch_folder
@@ -34,11 +46,29 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_texts(load_corpus_table(spark, sf_dir, "documents"), held_out=F.expr("crc32(string(doc_id)) % 7 = 2"))
 
 
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licenses that each document states, and where."""
+    return scan_licenses(load_corpus_table(spark, sf_dir, "documents")).select("doc_id", "licenses", "matches")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, which ones, and where."""
+    items = split_items(load_corpus_table(spark, sf_dir, "benchmark"))
+    found = find_leaks(load_corpus_table(spark, sf_dir, "documents"), items)
+    return found.selectExpr("doc_id", "size(leaks) > 0 AS contaminated", "size(leaks) AS n_leaks", "leaks")
+
+
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule, if any."""
     return filter_urls(load_corpus_table(spark, sf_dir, "pages"), URL_RULES).drop("url")
 
 
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the lines that came before, exactly or nearly, and where those are kept."""
+    cleaned = dedup_lines(load_corpus_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return cleaned.selectExpr("doc_id", "n_lines", "size(removed) AS n_removed", "removed", "text")
+
+
 def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the documents as shuffled shards of equally many rows, and list what the files hold."""
     sharded = shuffle_into_shards(load_corpus_table(spark, sf_dir, "documents"), N_SHARDS)
@@ -51,3 +81,8 @@ def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
         "slot",
         "int(NULL) AS grown_shard",
     )
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that is kept."""
+    return near_duplicate_groups(load_corpus_table(spark, sf_dir, "documents"), NEAR_DUPLICATES)

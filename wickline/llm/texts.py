@@ -49,6 +49,7 @@ class Chunk:
         padded = np.concatenate([np.frombuffer(closed.buffers()[2], np.uint8, self.bounds[-1]), np.zeros(8, np.uint8)])
         self.data = padded[:-8]
         self._eight_bytes_from = _eight_bytes_from(padded)
+        self._continuations = None
         if lower:
             self.data += self.within("A", "Z").view(np.uint8) * np.uint8(ord("a") - ord("A"))
 
@@ -127,11 +128,17 @@ class Chunk:
             grams[early[early < self.bounds[1:]]] |= _LOW_BYTES[depth - place]
         return grams
 
-    def character_offsets(self, owners: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """Byte positions in the chunk as counts of code points from the start of their texts."""
-        continuations = np.flatnonzero(~self.begins_character())
-        starts = self.bounds[owners]
-        return positions - starts - (np.searchsorted(continuations, positions) - np.searchsorted(continuations, starts))
+    def character_span(self, text: int, start: int, end: int) -> tuple[int, int]:
+        """A byte range of the chunk, counted in code points from the start of its text."""
+        positions = np.array([self.bounds[text], start, end])
+        origin, start, end = (positions - np.searchsorted(self._continuation_bytes, positions)).tolist()
+        return start - origin, end - origin
+
+    @property
+    def _continuation_bytes(self) -> np.ndarray:
+        if self._continuations is None:
+            self._continuations = np.flatnonzero(~self.begins_character())
+        return self._continuations
 
 
 def _eight_bytes_from(padded: np.ndarray) -> np.ndarray:
@@ -182,6 +189,12 @@ def sum_runs(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([np.zeros(1, running.dtype), running])[first])
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order. Sorting is several times faster here than ``np.unique``."""
+    ordered = np.sort(values)
+    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+
+
 def sliding_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """Element ``i`` is a hash of the ``width`` elements from ``i`` on."""
     count = max(len(hashes) - width + 1, 0)
@@ -207,10 +220,9 @@ def min_hashes(values: np.ndarray, first: np.ndarray, count: int, seed: int) ->
     """One row of ``count`` MinHash values for each run of hashes; zeros for an empty run."""
     multipliers = scramble(np.arange(1, count + 1, dtype=np.uint64) * _GOLDEN + np.uint64(seed)) | np.uint64(1)
     filled = np.flatnonzero(np.diff(first))
-    starts, permuted = first[filled], np.empty_like(values)
     signatures = np.zeros((len(first) - 1, count), np.uint64)
-    for place, multiplier in enumerate(multipliers):
-        signatures[filled, place] = np.minimum.reduceat(np.multiply(values, multiplier, out=permuted), starts)
+    for some in weighted_slices(np.full(count, values.nbytes), CHUNK_BYTES):
+        signatures[filled, some] = np.minimum.reduceat(multipliers[some, None] * values, first[filled], axis=1).T
     return signatures
 
 
