@@ -31,3 +31,12 @@ def tree_sql(tree: Tree, inputs: Sequence[str]) -> str:
         return double(tree)
     place, threshold, low, high = tree
     return f"IF({inputs[place]} <= {double(threshold)}, {tree_sql(low, inputs)}, {tree_sql(high, inputs)})"
+
+
+def sum_of_trees(trees: Sequence[Tree], inputs: Sequence[str]) -> str:
+    """SQL for the sum of the leaves that a row reaches.
+
+    Spark interprets this form. Compiled, a few trees would already outgrow a JVM method.
+    """
+    leaves = ", ".join(["0D", *(tree_sql(tree, inputs) for tree in trees)])
+    return f"aggregate(array({leaves}), 0D, (total, leaf) -> total + leaf)"
