@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.fence import computed_once
 from wickline.llm.frames import carry, once, restore
-from wickline.models.tree_nodes import Tree, read_trees, tree_sql
+from wickline.models.tree_nodes import Tree, read_trees, sum_of_trees
 from wickline.workspace import materialize
 
 CONTEXT_CHARS = 40
@@ -98,8 +98,8 @@ def judge_findings(findings: DataFrame, forest: SecretForest, least_votes: float
     """Add the share of the trees' ``votes``, and ``is_secret`` from ``least_votes`` on. Null texts count as empty."""
     features = _features(forest.dictionary)
     rows = carry(findings, features=once(F.struct(*(value.alias(name) for name, value in features.items()))))
-    votes = [F.expr(tree_sql(tree, [f"features.{name}" for name in features])) for tree in forest.trees]
-    rows = rows.select("*", once(F.aggregate(F.array(*votes), F.lit(0.0), lambda a, b: a + b) / len(votes)).alias("votes"))
+    votes = F.expr(sum_of_trees(forest.trees, [f"features.{name}" for name in features])) / len(forest.trees)
+    rows = rows.select("*", once(votes).alias("votes"))
     return restore(rows.withColumn("is_secret", F.col("votes") >= least_votes), findings, "votes", "is_secret")
 
 
