@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ascii_lower, words_of
+from wickline.llm.key_index import KeyIndex
 from wickline.llm.texts import CHUNK_BYTES, Chunk, chunk_slices, min_hashes, scramble, shingles
 
 texts = st.lists(st.none() | st.text("aAbÉ😀\x00 \t\n\r\x0b\x1c ", max_size=60), min_size=1, max_size=6)
@@ -63,3 +64,9 @@ def test_min_hashes_collide_like_independent_draws():
     a, b = (min_hashes(part.ravel(), np.arange(401) * 90, 128, seed=1) for part in (sets[:, :90], sets[:, 10:]))
     collisions = (a == b).sum(axis=1)
     assert abs(collisions.mean() - 128 * 0.8) < 1 and abs(collisions.std() - (128 * 0.8 * 0.2) ** 0.5) < 0.6
+
+
+def test_the_key_index_finds_all_its_keys_and_no_others():
+    keys = np.append(0, np.random.default_rng(0).integers(-(2**63), 2**63, 99_999))
+    assert KeyIndex(keys[:60_000]).places(keys).tolist() == [*range(60_000), *[-1] * 40_000]
+    assert KeyIndex(keys[:0]).places(keys[:2]).tolist() == [-1, -1]

@@ -10,8 +10,8 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 
+from wickline.llm.key_index import KeyIndex
 from wickline.llm.texts import distinct, expand, offsets, sum_runs, weighted_slices
 
 _RANGE = 8
@@ -32,7 +32,7 @@ class Bm25Index:
         rarity = np.log1p((n_entries - spread + 0.5) / (spread + 0.5))
         weights = rarity * counts * (k1 + 1) / (counts + k1 * (1 - b + b * lengths[owners] / lengths.mean()))
 
-        self._vocabulary = pd.Index(vocabulary)
+        self._vocabulary = KeyIndex(vocabulary)
         self._n_ranges = (n_entries - 1) // _RANGE + 1
         # Whole numbers keep sums and their bounds exact. Rounding up loses no entry at the threshold.
         self._weights = np.ceil(weights / np.bincount(owners, weights)[owners] * _FULL_SCORE).astype(np.int64)
@@ -48,7 +48,7 @@ class Bm25Index:
 
     def term_numbers(self, hashes: np.ndarray) -> np.ndarray:
         """Each term's number in the index, or -1."""
-        return self._vocabulary.get_indexer(hashes)
+        return self._vocabulary.places(hashes)
 
     def search(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float]]:
         """Every (query, entry, score) that reaches the threshold. The arrays pair query and term numbers."""

@@ -14,12 +14,12 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.frames import carry, per_text, restore
+from wickline.llm.key_index import KeyIndex
 from wickline.llm.license_templates import STANDARD_TEMPLATES, Template
 from wickline.llm.texts import Chunk, distinct, expand, min_hashes, offsets, shingles, tagged, weighted_slices
 
@@ -119,7 +119,7 @@ class _TemplateGroup:
         self._stride, self._rule = stride, rule
         self._numbers, self._sets = list(sets), [set(values.tolist()) for values in sets.values()]
         sizes, values = list(map(len, self._sets)), np.concatenate(list(sets.values()))
-        self._known = pd.Index(distinct(values))
+        self._known = KeyIndex(distinct(values))
         self._least_shared = rule.least_shared(min(sizes))
         self._n_bands = max(rule.bands_needed(size, 2 * stride) for size in sizes)
         keys = self._band_keys(values, offsets(sizes))
@@ -148,7 +148,7 @@ class _TemplateGroup:
         texts, numbers = expand(np.maximum((np.diff(first) - 1) // self._stride, 1))
         starts = first[texts] + numbers * self._stride
         ends = np.minimum(starts + 2 * self._stride, first[texts + 1])
-        known_before = offsets(self._known.get_indexer(values) >= 0)
+        known_before = offsets(self._known.places(values) >= 0)
         has_enough = known_before[ends] - known_before[starts] >= self._least_shared
         return starts[has_enough], ends[has_enough]
 
