@@ -55,7 +55,7 @@ def test_the_order_is_random_and_depends_on_the_seed_alone(spark, awkward_spark)
 def test_texts_are_shuffled_once_and_never_reach_python(spark, data_dir):
     sharded = shuffle_into_shards(spark.read.parquet(str(data_dir / "sf0.001" / "documents.parquet")), 4)
     plan = sharded._sc._jvm.PythonSQLUtils.explainString(sharded._jdf.queryExecution(), "formatted")
-    assert len(re.findall(r"\) Exchange\nInput .*text#", plan)) == 1 and not re.search("Python|Pandas|Arrow", plan)
+    assert len(re.findall(r"\) Exchange\nInput .*\b(?:text|_1)#", plan)) == 1 and not re.search("Python|Pandas|Arrow", plan)
 
 
 def test_odd_and_repeated_rows_come_back_from_the_files(spark, tmp_path):

@@ -76,8 +76,8 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     """Split each URL into ``host`` and ``path``, and find the deciding ``rule`` and its ``ruling``, or null."""
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a rule's verdict is {ALLOW} or {BLOCK}")
-    host = F.translate(F.regexp_extract("url", _HOST_AND_PATH, 1), _CAPITALS, _CAPITALS.lower())
-    parts = pages.select("page_id", "url", host.alias("host"), F.regexp_extract("url", _HOST_AND_PATH, 2).alias("path"))
+    host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
+    parts = pages.select("page_id", "url", F.translate(host, _CAPITALS, _CAPITALS.lower()).alias("host"), path.alias("path"))
     by_precedence = sorted(rules, key=lambda rule: (len(rule.name), rule.verdict == BLOCK), reverse=True)
     no_rule = F.lit(None).cast("struct<rule string, ruling string>")
     deciding = F.coalesce(*map(_if_it_fits, by_precedence), no_rule)
