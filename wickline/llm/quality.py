@@ -24,6 +24,7 @@ SYMBOLS = "#*$%&|<>"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_punctuation")
 _STATISTICS_TYPE = ", ".join(f"{name} long" for name in STATISTICS)
 _REPEAT_WINDOW = 3
+_TRIAL_TREES = 25
 
 
 @dataclass(frozen=True)
@@ -62,8 +63,8 @@ def fit_quality_model(
     """Learn from the documents (``doc_id``, ``text``) that have labels (``doc_id``, ``quality``: 0 is junk).
 
     Only those that pass the base rules count, since the forest judges no others. It grows on a
-    seeded sample of at most ``sample_rows`` of them, and splits on the statistics whose outliers are
-    mostly junk there. The threshold is calibrated on all of them; losing a good document costs
+    seeded sample of at most ``sample_rows`` of them, leaving out the statistics that only mislead
+    it there. The threshold is calibrated on all of them; losing a good document costs
     ``false_alarm_cost`` times as much as keeping junk.
 
     Null ids and null labels are ignored, and of several labels for an id the lowest holds. Unless
@@ -74,7 +75,7 @@ def fit_quality_model(
     labelled = materialize(labelled.where(~rules.failed(F.col("statistics"))))
     sample = labelled.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "statistics").limit(sample_rows)
     sample = sample.select("statistics.*", "is_junk").toArrow()
-    points = _telling_rates(_rates(sample), np.asarray(sample["is_junk"], bool))
+    points = _telling_rates(_rates(sample), np.asarray(sample["is_junk"], bool), rows_per_tree, seed)
     forest = IsolationForest.grow(points, n_trees, rows_per_tree, seed)
 
     def score_batches(batches):
@@ -157,14 +158,21 @@ def _rates(statistics) -> np.ndarray:
     return np.column_stack(per_word + per_character)
 
 
-def _telling_rates(rates: np.ndarray, is_junk: np.ndarray) -> np.ndarray:
-    """Zero the rates in which it is mostly good documents that stand out, so that no tree splits on them."""
-    if not is_junk.any():
+def _telling_rates(rates: np.ndarray, is_junk: np.ndarray, rows_per_tree: int, seed: int) -> np.ndarray:
+    """Zero one rate after another, so that no tree splits on it, while trial forests rank the junk better without."""
+    if is_junk.all() or not is_junk.any():
         return rates
-    distances = np.abs(rates - np.median(rates, axis=0))
-    outliers = np.argsort(-distances, axis=0, kind="stable")[: 1 + is_junk.sum() // 10]
-    is_telling = is_junk[outliers].mean(axis=0) >= 0.5
-    return rates * is_telling if is_telling.any() else rates
+
+    def misranked_pairs(points: np.ndarray) -> int:
+        scores = IsolationForest.grow(points, _TRIAL_TREES, rows_per_tree, seed).scores(points)
+        return np.searchsorted(np.sort(scores[is_junk]), scores[~is_junk], "right").sum()
+
+    while True:
+        trials = [rates, *(rates * (np.arange(rates.shape[1]) != place) for place in np.flatnonzero(rates.any(axis=0)))]
+        best = min(trials, key=misranked_pairs)
+        if best is rates:
+            return rates
+        rates = best
 
 
 def _labelled_statistics(docs: DataFrame, labels: DataFrame) -> DataFrame:
