@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.operators.bars import between_dates, broken_bars, classify_bars, quality_report
+from wickline.operators.bars import DEFAULT_LOOK_BACK, between_dates, broken_bars, classify_bars, quality_report
 from wickline.operators.lookup import attach
 from wickline.operators.series import with_row_index
+from wickline.schemas import BAR_VALUES
 from wickline.sources import bar_files, klines
 from wickline.sources.files import write_report
 from wickline.sources.tables import write_table
@@ -22,13 +23,9 @@ def pages_to_daily_files(
     """Turn landed pages into one CSV file per symbol and day, and describe the range's files as read back.
 
     Files go to ``output/bars``, where only the downloaded days are replaced. Unreadable pages and
-    bad klines go to ``output/rejects``. ``end`` is excluded, and ``None`` sets no limit.
+    bad klines go to ``output/rejects/symbol=...``. ``end`` is excluded, and ``None`` sets no limit.
     """
-    parsed = materialize(klines.parse_pages(between_dates(pages, symbol)))
-    write_table(klines.rejected_klines(parsed), f"{output}/rejects")
-    bar_files.write_daily_files(between_dates(klines.decoded_bars(parsed), None, start, end), f"{output}/bars")
-
-    stored = bar_files.read_daily_files(pages.sparkSession, f"{output}/bars")
+    stored = _store_daily_files(pages, output, symbol, start, end, "UTC")
     return (
         between_dates(stored, symbol, start, end, time="bar_date")
         .groupBy("symbol", "bar_date")
@@ -42,6 +39,36 @@ def pages_to_daily_files(
     )
 
 
+def recent_pages_to_local_days(
+    pages: DataFrame,
+    output: str,
+    as_of: date,
+    zone: str = "UTC",
+    symbol: str | None = None,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """Like :func:`pages_to_daily_files`, in the wall-clock time of ``zone``; returns the lines as read back.
+
+    The range is in UTC, and by default the 180 days before ``as_of``.
+    """
+    start, end = start or as_of - DEFAULT_LOOK_BACK, end or as_of
+    stored = between_dates(_store_daily_files(pages, output, symbol, start, end, zone), symbol)
+    first, after = (bar_files.wall_clock(F.lit(day).cast("timestamp_ntz"), zone) for day in (start, end))
+    in_range = (F.col("bar_date") >= first.cast("date")) & (F.col("bar_date").cast("timestamp_ntz") < after)
+    return stored.where(in_range).select("symbol", "bar_date", "date_time", *BAR_VALUES)
+
+
+def _store_daily_files(
+    pages: DataFrame, output: str, symbol: str | None, start: date | None, end: date | None, zone: str
+) -> DataFrame:
+    parsed = materialize(klines.parse_pages(between_dates(pages, symbol)))
+    rejects = klines.rejected_klines(parsed).hint("rebalance", "symbol").write.partitionBy("symbol")
+    rejects.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{output}/rejects")
+    bar_files.write_daily_files(between_dates(klines.decoded_bars(parsed), None, start, end), f"{output}/bars", zone)
+    return bar_files.read_daily_files(pages.sparkSession, f"{output}/bars")
+
+
 def audit_landed_pages(pages: DataFrame, output: str) -> DataFrame:
     """Give every page a status, and put those to fetch again into ``output/refetch`` with their payload."""
     audit = materialize(klines.audit_pages(klines.parse_pages(pages)))
@@ -51,8 +78,8 @@ def audit_landed_pages(pages: DataFrame, output: str) -> DataFrame:
 
 
 def load_bar_folder(spark: SparkSession, folder: str, output: str, keep_untraded: bool = False) -> DataFrame:
-    """Run :func:`load_bar_lines` on a folder of daily CSV files, or on a single one."""
-    return load_bar_lines(bar_files.read_lines(spark, folder), output, keep_untraded)
+    """Like :func:`load_bar_lines`, for a folder of daily CSV files or a single one."""
+    return _store_file_bars(bar_files.parse_folder(spark, folder), output, keep_untraded)
 
 
 def load_bar_lines(lines: DataFrame, output: str, keep_untraded: bool = False) -> DataFrame:
@@ -61,7 +88,10 @@ def load_bar_lines(lines: DataFrame, output: str, keep_untraded: bool = False) -
     Skipped files and bad lines go to ``output/rejects``, and the counts to ``output/report.json``.
     ``keep_untraded`` also keeps the bars without volume, which the crossover benchmark counts.
     """
-    parsed = materialize(bar_files.parse_lines(lines))
+    return _store_file_bars(materialize(bar_files.parse_lines(lines)), output, keep_untraded)
+
+
+def _store_file_bars(parsed: DataFrame, output: str, keep_untraded: bool) -> DataFrame:
     write_table(bar_files.rejected_lines(parsed), f"{output}/rejects")
     bars = write_table(with_row_index(bar_files.file_bars(parsed, keep_untraded)), f"{output}/bars")
     counts = parsed.selectExpr(
@@ -69,7 +99,7 @@ def load_bar_lines(lines: DataFrame, output: str, keep_untraded: bool = False) -
         "count_if(line_no = 1 AND problem != 'header') AS files_skipped",
         "count_if(problem != 'header') AS lines_rejected",
     )
-    write_report(lines.sparkSession, f"{output}/report.json", **counts.first().asDict(), bars=bars.count())
+    write_report(parsed.sparkSession, f"{output}/report.json", **counts.first().asDict(), bars=bars.count())
     return bars
 
 

@@ -2,12 +2,15 @@
 
 Files are handled as a table of lines (``file_name``, ``line_no``, ``line``). Spark's CSV reader
 maps columns by position and guesses at malformed fields; here every file is read by its own
-header, and every line that is not a bar is accounted for.
+header, and every line that is not a bar is accounted for. Within a folder a file is known by its
+``path``, since files in different subfolders may share a name.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.fence import computed_once
@@ -15,106 +18,145 @@ from wickline.functions.parsing import DATE_PATTERN, parse_bar_time, parse_decim
 from wickline.operators.lookup import attach
 from wickline.operators.ranking import latest, number_rows
 from wickline.schemas import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA, BAR_VALUES
+from wickline.sources.files import SharedPath
 from wickline.sources.stores import one_task_each, restore_blanks
+from wickline.sources.tables import small_table
+from wickline.workspace import materialize
 
 _FILE_COLUMNS = ["date_time", *BAR_VALUES]
 _FILE_NAME = rf"\A([A-Z0-9]+)_({DATE_PATTERN})\.csv\z"
 _PARTITIONED_PATH = r"/symbol=([^/]*)/bar_date=([^/]*)/[^/]*\.csv\z"
+_WRITER_MARKER = re.compile(r"/(_SUCCESS|\.[^/]*\.crc)$")
 _CSV_OPTIONS = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 _FIELDS = r"split(IF(endswith(line, '\r'), left(line, length(line) - 1), line), ',')"
 
 
-def write_daily_files(bars: DataFrame, folder: str) -> None:
-    """Write ``folder/symbol=S/bar_date=D/*.csv``, one file in time order for each day that has bars.
+def write_daily_files(bars: DataFrame, folder: str, zone: str = "UTC") -> None:
+    """Write ``folder/symbol=S/bar_date=D/*.csv``, one file for each day that has bars.
 
-    Other days in the folder stay. Files are staged and moved in at the end, so repeating a
-    stopped write leaves no partial or doubled day.
+    Times and days are those on the wall clocks of ``zone``. Lines are in order of UTC time, so an hour
+    that the clocks repeat comes twice. Other days in the folder stay. Files are staged and moved in at
+    the end, so repeating a stopped write leaves no partial or doubled day.
     """
-    dated = one_task_each(bars.selectExpr(*BAR_COLUMNS, "date(date_time) AS bar_date"), ["symbol", "bar_date"])
-    writer = dated.sortWithinPartitions("symbol", "bar_date", "date_time").write.partitionBy("symbol", "bar_date")
+    local = bars.selectExpr(*BAR_COLUMNS, "date_time AS utc_time")
+    local = local.withColumn("date_time", wall_clock(F.col("utc_time"), zone))
+    dated = one_task_each(local.selectExpr("*", "date(date_time) AS bar_date"), ["symbol", "bar_date"])
+    in_order = dated.sortWithinPartitions("symbol", "bar_date", "utc_time").drop("utc_time")
+    writer = in_order.write.partitionBy("symbol", "bar_date")
     writer.mode("overwrite").options(partitionOverwriteMode="dynamic", **_CSV_OPTIONS).csv(folder)
 
 
+def wall_clock(utc_time: Column, zone: str) -> Column:
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_time)
+
+
 def read_daily_files(spark: SparkSession, folder: str) -> DataFrame:
     """The bars that :func:`write_daily_files` wrote. Filters on ``symbol`` and ``bar_date`` skip whole files."""
     reader = spark.read.schema(f"{BAR_SCHEMA}, bar_date DATE").options(mode="FAILFAST", **_CSV_OPTIONS)
     return restore_blanks(reader.csv(folder), ["symbol"]).select(*BAR_COLUMNS, "bar_date")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One file, or all files under a folder, as a table of lines.
+def file_manifest(lines: DataFrame) -> DataFrame:
+    """The files in name order, with symbol, date, number of lines after the header, and ``status``."""
+    ranked = number_rows(_files_of_lines(lines), [], ["file_name"])
+    status = "coalesce(file_problem, IF(n_lines = 0, 'empty', 'ok')) AS status"
+    return ranked.selectExpr("file_name", "row_idx + 1 AS file_rank", "symbol", "file_date", "n_lines", status)
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its typed fields; ``problem`` is null for a bar and ``header`` for a usable header.
+
+    Otherwise it says what is wrong with the file (``bad_name``, ``bad_header``) or the line
+    (``field_count``, ``bad_time``, ``bad_number``), and ``raw`` holds the line.
+    """
+    return _with_headers_marked(_typed(lines.selectExpr("*", "file_name AS path"), _files_of_lines(lines)))
+
 
-    A file of :func:`write_daily_files` is named after its symbol and day. Large files are read
-    in several splits, and their lines are numbered across these.
+def parse_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`parse_lines` for one file or all under a folder, checkpointed. No line is shuffled.
+
+    A file of :func:`write_daily_files` is named after its symbol and day. An ``empty_file``, and a
+    ``hidden_file`` under a name that starts with ``_`` or ``.``, each get one row with that problem.
     """
-    text = spark.read.schema("value STRING").text(path, lineSep="\n", recursiveFileLookup=True)
+    text = spark.read.schema("value STRING").text(folder, lineSep="\n", recursiveFileLookup=True)
     symbol, day = (f"regexp_extract(_metadata.file_path, r'{_PARTITIONED_PATH}', {group})" for group in (1, 2))
-    plain_name = unescaped("_metadata.file_name")
-    placed = text.selectExpr(
-        "_metadata.file_path AS path",
-        f"IF({day} = '', {plain_name}, concat({symbol}, '_', {day}, '.csv')) AS file_name",
+    lines = text.selectExpr(
+        f"{unescaped('_metadata.file_path')} AS path",
+        f"IF({day} = '', {unescaped('_metadata.file_name')}, concat({symbol}, '_', {day}, '.csv')) AS file_name",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS serial",
         "value AS line",
     )
-    numbered = number_rows(placed, ["path"], ["split_start", "serial"])
-    return numbered.selectExpr("file_name", "row_idx + 1 AS line_no", "line")
+    headers = lines.where("split_start = 0").groupBy("path", "file_name").agg(F.expr("min_by(line, serial) AS line"))
+    typed = materialize(_typed(lines, _files(headers)))
+    # Serial numbers run on within a split, so a line's number needs only the sizes of the splits before it.
+    splits = typed.groupBy("path", "split_start").agg(F.expr("min(serial) AS first"), F.expr("count(*) AS size"))
+    shift = "sum(size) OVER (PARTITION BY path ORDER BY split_start) - size - first + 1 AS shift"
+    numbered = attach(typed, splits.selectExpr("path", "split_start", shift), ["path", "split_start"])
+    parsed = _with_headers_marked(numbered.selectExpr("*", "serial + shift AS line_no"))
+    return parsed.unionByName(_unread_files(spark, folder), allowMissingColumns=True)
 
 
-def file_manifest(lines: DataFrame) -> DataFrame:
-    """The files in name order, with symbol, date, number of lines after the header, and ``status``."""
-    ranked = number_rows(_files(lines), [], ["file_name"])
-    return ranked.selectExpr("file_name", "row_idx + 1 AS file_rank", "symbol", "file_date", "n_lines", "status")
+def file_bars(parsed: DataFrame, keep_untraded: bool = False) -> DataFrame:
+    """One bar per symbol and time, the last by file name, path and line; by default only if it has volume."""
+    order = ["file_name", "path", "line_no"]
+    bars = latest(parsed.where("problem IS NULL").select(*BAR_COLUMNS, *order), BAR_KEY, order).select(*BAR_COLUMNS)
+    return bars if keep_untraded else bars.where("volume > 0")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its typed fields; ``problem`` is null for a bar and ``header`` for a usable header.
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The bad lines and all lines of skipped files, with the reason."""
+    rejected = parsed.where("problem IS NOT NULL AND problem != 'header'")
+    return rejected.selectExpr("file_name", "path", "line_no", "problem AS reason", "raw AS line")
 
-    Otherwise it says what is wrong with the file (``bad_name``, ``bad_header``) or the line
-    (``field_count``, ``bad_time``, ``bad_number``), and ``raw`` holds the line.
-    """
-    files = _files(lines).select("file_name", "symbol", "status", "width", "places")
-    split = attach(lines, files, ["file_name"]).selectExpr("*", computed_once({"fields": _FIELDS}))
+
+def _typed(lines: DataFrame, files: DataFrame) -> DataFrame:
+    layouts = files.select("path", "symbol", "file_problem", "width", "places")
+    split = attach(lines, layouts, ["path"]).selectExpr("*", computed_once({"fields": _FIELDS}))
     texts = {name: f"get(fields, get(places, {place}))" for place, name in enumerate(_FILE_COLUMNS)}
     fields = {name: (parse_decimal if name in BAR_VALUES else parse_bar_time)(text) for name, text in texts.items()}
     typed = split.selectExpr("*", computed_once(fields)).selectExpr(
         "*",
-        "CASE WHEN status IN ('bad_name', 'bad_header') THEN status WHEN line_no <= 1 THEN 'header' "
+        "CASE WHEN file_problem IS NOT NULL THEN file_problem "
         "WHEN size(fields) != width THEN 'field_count' WHEN date_time IS NULL THEN 'bad_time' "
         f"WHEN {' + '.join(BAR_VALUES)} IS NULL THEN 'bad_number' END AS problem",
     )
-    return typed.selectExpr(*BAR_COLUMNS, "file_name", "line_no", "problem", "IF(problem IS NULL, NULL, line) AS raw")
+    return typed.selectExpr("* EXCEPT (line, fields, width, places)", "IF(problem IS NULL, NULL, line) AS raw")
 
 
-def file_bars(parsed: DataFrame, keep_untraded: bool = False) -> DataFrame:
-    """One bar per symbol and time, the last by file name and line; by default only if its volume is above zero."""
-    good = parsed.where("problem IS NULL").select(*BAR_COLUMNS, "file_name", "line_no")
-    bars = latest(good, BAR_KEY, ["file_name", "line_no"]).select(*BAR_COLUMNS)
-    return bars if keep_untraded else bars.where("volume > 0")
+def _with_headers_marked(typed: DataFrame) -> DataFrame:
+    problem = "IF(line_no <= 1 AND file_problem IS NULL, 'header', problem) AS problem"
+    return typed.selectExpr(*BAR_COLUMNS, "file_name", "path", "line_no", problem, "raw")
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The bad lines and all lines of skipped files, with the reason."""
-    rejected = parsed.where("problem IS NOT NULL AND problem != 'header'")
-    return rejected.selectExpr("file_name", "line_no", "problem AS reason", "raw AS line")
+def _unread_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that give Spark's reader no line, apart from the markers that its own writer leaves."""
+    unread = []
+    for below, size in SharedPath(spark, folder).walk():
+        problem = "hidden_file" if re.search("/[_.]", below) else None if size else "empty_file"
+        if problem and not _WRITER_MARKER.search(below):
+            path = folder.rstrip("/") + below
+            unread.append((path.rpartition("/")[2], path, 1, problem))
+    return small_table(spark, unread, "file_name STRING, path STRING, line_no BIGINT, problem STRING")
 
 
-def _files(lines: DataFrame) -> DataFrame:
-    """One row per file: what its name says, its size and status, and where its header puts the six columns."""
+def _files_of_lines(lines: DataFrame) -> DataFrame:
     sizes = lines.groupBy("file_name").agg(F.expr("count_if(line_no > 1) AS n_lines"))
-    headers = lines.where("line_no = 1").selectExpr("file_name", f"{_FIELDS} AS header")
-    dated = sizes.join(headers.hint("merge"), "file_name", "left").selectExpr(
-        "*", f"try_cast(regexp_extract(file_name, r'{_FILE_NAME}', 2) AS DATE) AS file_date"
+    headers = lines.where("line_no = 1").select("file_name", "line")
+    return _files(sizes.join(headers.hint("merge"), "file_name", "left").selectExpr("*", "file_name AS path"))
+
+
+def _files(headers: DataFrame) -> DataFrame:
+    """From each file's first ``line``: what its name says, its ``file_problem``, and where its six columns are."""
+    dated = headers.selectExpr(
+        "*", f"{_FIELDS} AS header", f"try_cast(regexp_extract(file_name, r'{_FILE_NAME}', 2) AS DATE) AS file_date"
     )
     wanted = f"array({', '.join(map(repr, _FILE_COLUMNS))})"
     each_once = f"forall({wanted}, name -> array_size(filter(header, field -> field = name)) <=> 1)"
     return dated.selectExpr(
-        "file_name",
+        "* EXCEPT (line, header)",
         f"IF(file_date IS NULL, NULL, regexp_extract(file_name, r'{_FILE_NAME}', 1)) AS symbol",
-        "file_date",
-        "n_lines",
-        f"CASE WHEN file_date IS NULL THEN 'bad_name' WHEN NOT {each_once} THEN 'bad_header' "
-        "WHEN n_lines = 0 THEN 'empty' ELSE 'ok' END AS status",
+        f"CASE WHEN file_date IS NULL THEN 'bad_name' WHEN NOT {each_once} THEN 'bad_header' END AS file_problem",
         "array_size(header) AS width",
         f"transform({wanted}, name -> int(array_position(header, name)) - 1) AS places",
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +32,17 @@ class SharedPath:
         """Names of the entries of this folder; none if it does not exist."""
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)] if self.exists() else []
 
+    def walk(self) -> Iterator[tuple[str, int]]:
+        """The path below this one and the size of every file here, at any depth. A file itself has an empty path."""
+        top = len(self._fs.makeQualified(self._path).toString())
+        pending = [self._path]
+        while pending:
+            for entry in self._fs.listStatus(pending.pop()):
+                if entry.isDirectory():
+                    pending.append(entry.getPath())
+                else:
+                    yield entry.getPath().toString()[top:], entry.getLen()
+
     def read_text(self) -> str | None:
         """The content of a small file, or ``None`` if there is none."""
         if not self.exists():
