@@ -8,11 +8,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from wickline.functions.series import trailing_mean
 from wickline.operators.bars import latest_bars, traded_bars
 from wickline.operators.features import compute_features
 from wickline.operators.lookup import attach
-from wickline.operators.series import with_row_index
-from wickline.queries import exploration, ingest, series
+from wickline.operators.moments import moments
+from wickline.operators.series import select_series, with_row_index
+from wickline.queries import datasets, exploration, ingest, series
 from wickline.sources.tables import load_table
 from wickline.workspace import checkpoint_folder, scratch_folder
 
@@ -42,6 +44,45 @@ def test_all_features_stay_small_enough_for_the_jvm_to_compile(spark, odd_tables
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
+def test_labelling_takes_one_checkpoint_and_shuffles_only_the_edges_of_chunks(spark, odd_tables, final_plan, monkeypatch):
+    frame, stored = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: stored.append(rows) or checkpoint(rows))
+    matrix = datasets.supervised_matrix(spark, odd_tables)
+    assert len(stored) == 1
+
+    def shuffles(rows) -> list[str]:
+        return sorted(re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"- Exchange \w+\((.*), \d+\), (?:\w+)", rows))
+
+    features, labels = final_plan(stored[0]), final_plan(matrix)
+    assert shuffles(features).count("symbol, date_time") == len(re.findall(r"- Exchange .*REPARTITION", features)) == 1
+    # One row per chunk goes to its symbol and back.
+    assert shuffles(labels) == ["symbol", "symbol, _chunk"] and "REPARTITION" not in labels
+
+
+@pytest.mark.parametrize("window, sends_bars", [(60, True), (1440, False)])
+def test_a_long_window_sends_no_bars_through_a_symbols_task(spark, odd_tables, window, sends_bars):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    bars = traded_bars(load_table(session, odd_tables, "minute_bars"))
+    pending = [select_series(bars, {"mean": trailing_mean("close", window)})._jdf.queryExecution().executedPlan()]
+    assert pending[0].toString().count("FileScan") == 1
+    by_symbol = []
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(place) for place in range(node.children().size())]
+        if re.match(r"Exchange hashpartitioning\(symbol#\d+, \d+\)", node.simpleString(9)):
+            by_symbol.append(node.schema().catalogString())
+    assert by_symbol and all(("close" in schema) == sends_bars for schema in by_symbol)
+
+
+def test_moments_of_many_tasks_are_merged_in_two_levels(spark, final_plan, monkeypatch):
+    monkeypatch.setattr("wickline.operators.moments._TASKS_MERGED_FIRST", 3)
+    total = moments(spark.range(1000, numPartitions=8), "array(id)")
+    assert final_plan(total).count("FlatMapGroupsInArrow") == 2
+    assert list(total.first()) == [1000, [pytest.approx(499.5)], [pytest.approx(1000 * (1000**2 - 1) / 12)]]
+
+
 def test_one_long_symbol_with_a_much_copied_bar_is_spread_over_all_tasks(awkward_spark):
     archive = awkward_spark.range(30_000).selectExpr(
         "'HOT' AS symbol",

@@ -216,3 +216,28 @@ def test_an_exponential_mean_refuses_missing_values(spark):
 def test_senseless_settings_are_refused(build):
     with pytest.raises(ValueError):
         build()
+
+
+@pytest.mark.parametrize("spike", [1e250, 1e308])
+def test_one_huge_close_leaves_every_mean_finite(spark, spike):
+    values = [100.0 + t % 7 for t in range(2500)]
+    values[1200] = spike
+    bars = small_table(spark, [("A", START + t * MINUTE / 60, value) for t, value in enumerate(values)], VALUES)
+    columns = {"mean": exponential_mean("x", 9), "macd": macd_lines("x").divergence, "seeded": seeded_mean("x", 15)}
+    means = select_series(bars, columns).toPandas().sort_values("date_time")
+    assert means[list(columns)][15:].abs().lt(float("inf")).all(axis=None)
+    assert list(means["mean"]) == close_to(exponential_mean_by_loop(values, 9), 1e-9)
+
+
+def test_long_windows_borrow_across_many_chunks_and_from_history(awkward_spark):
+    values = [float(t * t % 101) for t in range(700)]
+    bars = small_table(awkward_spark, [("A", START + t * t // 90 * MINUTE + t * MINUTE, x) for t, x in enumerate(values)], VALUES)
+    result = select_series(bars, {"sum": trailing_sum("x", 150), "later": following("x", 200)})
+    assert in_time(result, "sum") == trailing_by_loop(values, 150, sum)
+    assert in_time(result, "later") == values[200:] + [None] * 200
+
+    earlier, is_old = previous("x", 150), f"date_time < TIMESTAMP_NTZ '{START + 2000 * MINUTE}'"
+    continuation = Continuation([earlier])
+    history = continuation.tail(select_series(bars.where(is_old), continuation.columns()))
+    resumed = in_time(select_series(bars.where(f"NOT {is_old}"), {"earlier": earlier}, history), "earlier")
+    assert len(resumed) > 200 and resumed == values[-len(resumed) - 150 : -150]

@@ -7,7 +7,8 @@ every row is corrected by it. The result is that of one sequential pass, up to r
 
 Within a segment, ``y[t] = d * y[t-1] + x[t]`` is the running sum of ``x / d^t`` times ``d^t``,
 where the column ``_step`` counts ``t`` from 1. Segments are kept short enough for ``d^t`` to stay
-far from underflow, which leaves room for values up to about 1e200.
+far from underflow, and it is scaled up by a power of two, so that no finite value overflows when
+divided by it. In return, differences below about 1e-220 are lost.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ _ACROSS_SEGMENTS = "PARTITION BY symbol ORDER BY _row_idx"
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _SMALLEST_WEIGHT_IN_SEGMENT = 1e-100
+_HEADROOM = double(2.0**340)
 _SMALLEST_DOUBLE = math.ulp(0.0)
 _MISSING_VALUE = "an exponential mean met a missing value; seeded_mean allows for those"
 
@@ -167,7 +169,7 @@ class _Span:
         return {self.fade: f"exp(_step * {self._log_decay})", self.normaliser: f"1 / {self._weight_so_far}"}
 
     def smoothed(self, value: str) -> str:
-        return f"{self.fade} * {_so_far(f'sum(({value}) / {self.fade})')}"
+        return _faded_sum(value, self.fade)
 
     def distance_column(self) -> Columns:
         step_change = f"coalesce({self._step_change}, raise_error('{_MISSING_VALUE}'))"
@@ -267,7 +269,7 @@ class _RecursiveMean(_Fading):
                 self.response["steps"]: _so_far(f"count({value})"),
                 self.state["last_idx"]: _so_far(f"max({present_idx})"),
             },
-            {self.state["mean"]: f"{kept} * {_so_far(f'sum({value} * coalesce(1 - {old}, 1) / {kept})')}"},
+            {self.state["mean"]: _faded_sum(f"{value} * coalesce(1 - {old}, 1)", kept)},
         ]
 
     def across_segments(self) -> list[Columns]:
@@ -348,6 +350,12 @@ def _so_far(aggregate: str) -> str:
     return f"{aggregate} OVER ({_IN_SEGMENT} {_SO_FAR})"
 
 
+def _faded_sum(value: str, fade: str) -> str:
+    """The segment's values so far, each shrunk as much as ``fade`` has shrunk since its bar."""
+    weight = f"({fade} * {_HEADROOM})"
+    return f"{weight} * {_so_far(f'sum(({value}) / {weight})')}"
+
+
 def _struct(fields: Columns) -> str:
     return "named_struct(" + ", ".join(f"'{name}', {sql}" for name, sql in fields.items()) + ")"
 

@@ -4,6 +4,9 @@ Bars are shuffled once, by symbol and a stretch of two days. Each chunk is then
 that holds its size and the few bars at its edges. Only these rows meet per symbol (at most 183 a
 year), where they yield each chunk's offset in the series and the bars it must borrow. Borrowing
 counts bars, so it reaches across gaps of any length and any number of nearly empty chunks.
+
+Under a long window the edges are much of a chunk. Then only the sizes meet per symbol, and the bars go
+from lender to borrower by a join on the chunk.
 """
 
 from __future__ import annotations
@@ -18,10 +21,13 @@ from wickline.settings import CHUNK_MINUTES
 CHUNK_KEY = ["symbol", "_chunk"]
 IS_OWN_BAR = "_row_idx BETWEEN _first_idx AND _last_idx"
 _BEFORE_ALL_CHUNKS = -(2**62)
+_MOST_EDGE_BARS_PER_SYMBOL_ROW = 128
 
 
 def by_chunk(rows: DataFrame, time: str = "date_time") -> DataFrame:
-    """Add ``_chunk`` and bring each chunk's rows together."""
+    """Add ``_chunk`` and bring each chunk's rows together. Rows that have it are together already."""
+    if "_chunk" in rows.columns:
+        return rows
     chunk = f"coalesce({period_number(time, CHUNK_MINUTES.get(rows.sparkSession))}, 0)"
     # Joins would infer this filter for one of their sides only. Stated here, it leaves every
     # branch with the same plan below the shuffle, and Spark runs that shuffle once.
@@ -44,9 +50,10 @@ def overlapping_chunks(bars: DataFrame, before: int, after: int, history: DataFr
     """
     # Always borrowing keeps the packed bar whole in both branches, which then share the shuffle.
     before = max(before, 1)
-    values = [quoted(name) for name in bars.columns if name not in ("symbol", "date_time")]
+    values = [quoted(name) for name in bars.columns if name not in (*CHUNK_KEY, "date_time")]
     bar = f"struct({', '.join(['date_time', *values])})"
-    packed = by_chunk(bars.selectExpr("symbol", f"{bar} AS _bar"), "_bar.date_time")
+    key = [name for name in CHUNK_KEY if name in bars.columns]
+    packed = by_chunk(bars.selectExpr(*key, f"{bar} AS _bar"), "_bar.date_time")
 
     edges = _edges(packed, before, after)
     if history is not None:
@@ -55,7 +62,8 @@ def overlapping_chunks(bars: DataFrame, before: int, after: int, history: DataFr
     borrowed = ["_before", "_after"] if after else ["_before"]
     # A chunk's first bar brings the borrowed ones along; the windows sort them into place.
     with_borrowed = ", ".join(["array(_bar)", *(f"coalesce({side}, array())" for side in borrowed)])
-    return join_to_chunks(packed, _layout(edges, before, after)).selectExpr(
+    lay_out = _layout if before + after <= _MOST_EDGE_BARS_PER_SYMBOL_ROW else _routed_layout
+    return join_to_chunks(packed, lay_out(edges, before, after)).selectExpr(
         *CHUNK_KEY,
         f"greatest(_first_idx - {before}, 0) AS _start_idx",
         "_first_idx",
@@ -118,3 +126,19 @@ def _layout(edges: DataFrame, before: int, after: int) -> DataFrame:
     return layout.selectExpr("*", f"slice({heads}, 1, {after}) AS _from_start").selectExpr(
         "*", f"lead(_from_start) OVER ({by_start}) AS _after"
     )
+
+
+def _routed_layout(edges: DataFrame, before: int, after: int) -> DataFrame:
+    """The same as :func:`_layout`, which here sees each chunk's number in place of its bars."""
+    # Reading the bars keeps them in this branch's plan too, which then shares the others' shuffle.
+    stand_ins = {edge: F.expr(f"IF(size({edge}) > 0, array(_chunk), array())") for edge in ("_head", "_tail")}
+    lenders = layout = _layout(edges.withColumns(stand_ins), before, after)
+    for side, edge, count in [("_before", "_tail", before), ("_after", "_head", after)]:
+        if not count:
+            continue
+        loans = lenders.selectExpr("symbol", "_chunk AS _borrower", f"explode({side}) AS _chunk")
+        loans = loans.join(edges.select(*CHUNK_KEY, edge).hint("merge"), CHUNK_KEY)
+        nearest = f"slice(sort_array(flatten(collect_list({edge})), {edge == '_head'}), 1, {count}) AS {side}"
+        borrowed = loans.groupBy("symbol", F.expr("_borrower AS _chunk")).agg(F.expr(nearest))
+        layout = layout.drop(side).join(borrowed.hint("merge"), CHUNK_KEY, "left")
+    return layout

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.indicators import forward_change
 from wickline.functions.numeric import double, is_finite, is_finite_vector, quoted
-from wickline.functions.series import LENGTH, ROW_IDX, following
+from wickline.functions.series import LENGTH, ROW_IDX, following, formula
 from wickline.operators.features import complete_rows
 from wickline.operators.ranking import number_rows
 from wickline.operators.series import select_series, with_series
@@ -29,25 +29,33 @@ def label_name(horizon: int) -> str:
 
 
 def labeled_vectors(
-    table: DataFrame, features: Sequence[str], horizon: int = 1, ratio: float = TRAIN_RATIO, purge: bool = False
+    table: DataFrame,
+    features: Sequence[str],
+    horizon: int | Sequence[int] = 1,
+    ratio: float = TRAIN_RATIO,
+    purge: bool = False,
 ) -> DataFrame:
     """Model input from a feature table with ``close``: key, ``split``, ``held_out``, ``label`` and ``inputs``.
 
     Rows that lack one of these features go first, so the label (in basis points) looks ``horizon``
-    surviving rows ahead. Of each symbol's labelled rows the first ``ratio`` train, and the last
-    fifth of those is marked ``held_out`` for learners that stop early. The last ``horizon`` train
-    labels use prices of the test period; ``purge`` leaves those rows out.
+    surviving rows ahead. For several horizons it is an array, and a row needs them all. Of each
+    symbol's labelled rows the first ``ratio`` train, and the last fifth of those is marked ``held_out``
+    for learners that stop early. The last train labels use prices of the test period; ``purge`` leaves
+    those rows out. A table that is still in its chunks is not shuffled.
     """
     features = list(dict.fromkeys(features))
     require_columns(table, ["close", *features])
-    vectors = complete_rows(table, features).selectExpr(
-        *BAR_KEY, "close", f"array({', '.join(map(quoted, features))}) AS inputs"
-    )
-    columns = {"label": forward_change(horizon), "inputs": "inputs", "row_idx": ROW_IDX, "length": LENGTH}
-    n_train = _train_size(f"length - {horizon}", ratio)
-    labeled = select_series(vectors, columns).where(is_finite("label"))
+    vectors = complete_rows(table, features).withColumn("inputs", F.array(*map(quoted, features)))
+    if isinstance(horizon, int):
+        label, reach, is_labeled = forward_change(horizon), horizon, is_finite("label")
+    else:
+        label = formula(f"array({', '.join(['{}'] * len(horizon))})", *map(forward_change, horizon))
+        reach, is_labeled = max(horizon), is_finite_vector("label", len(horizon))
+    columns = {"label": label, "inputs": "inputs", "row_idx": ROW_IDX, "length": LENGTH}
+    n_train = _train_size(f"length - {reach}", ratio)
+    labeled = select_series(vectors, columns).where(is_labeled)
     if purge:
-        labeled = labeled.where(f"row_idx >= {n_train} OR row_idx + {horizon} < {n_train}")
+        labeled = labeled.where(f"row_idx >= {n_train} OR row_idx + {reach} < {n_train}")
     return labeled.selectExpr(*BAR_KEY, _split(n_train), f"{_is_held_out(n_train)} AS held_out", "label", "inputs")
 
 
@@ -58,15 +66,16 @@ def supervised_matrix(table: DataFrame, features: Sequence[str], horizon: int =
     return vectors.selectExpr(*BAR_KEY, f"label AS {quoted(label_name(horizon))}", *unpacked)
 
 
-def is_usable(width: int) -> str:
-    """SQL: the row has a finite ``label`` and exactly ``width`` finite ``inputs``."""
-    return f"({is_finite('label')} AND {is_finite_vector('inputs', width)})"
+def is_usable(width: int, n_labels: int = 1) -> str:
+    """SQL: the row has a finite ``label``, or an array of several, and exactly ``width`` finite ``inputs``."""
+    is_labeled = is_finite_vector("label", n_labels) if n_labels > 1 else is_finite("label")
+    return f"({is_labeled} AND {is_finite_vector('inputs', width)})"
 
 
-def usable_rows(rows: DataFrame, width: int) -> DataFrame:
+def usable_rows(rows: DataFrame, width: int, n_labels: int = 1) -> DataFrame:
     """The rows of a stored matrix that a model of this width can learn from."""
     require_columns(rows, ["label", "inputs"])
-    return rows.where(is_usable(width))
+    return rows.where(is_usable(width, n_labels))
 
 
 def with_held_out(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Means and co-moments of a vector column: all that correlations and least squares need.
 
 Each task reduces its rows to one small matrix per group, so only those matrices are shuffled,
-however large a group is. Partial results are centred and merged pairwise (Chan, Golub and
+however large a group is. They are merged in two levels, so no task sees those of all others.
+Partial results are centred and merged pairwise (Chan, Golub and
 LeVeque, 1979), which keeps them accurate for columns of very different scale, and leaves a
 constant column with a scatter of exactly zero.
 """
@@ -25,6 +26,7 @@ from wickline.functions.numeric import quoted
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _GROUPS_HELD_PER_TASK = 10_000
+_TASKS_MERGED_FIRST = 512
 # Directions in which the standardised inputs vary less than this are rounding noise.
 _RANK_TOLERANCE = 1e-13
 
@@ -86,14 +88,19 @@ def moments(rows: DataFrame, vector: str, keys: Sequence[str] = (), solve: bool
             records = [dict(zip(keys, key)) | part.to_record() for key, part in groups.items()]
             yield pa.RecordBatch.from_pylist(records, partial_arrow)
 
-    def merge_group(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = reduce(Moments.merge, (Moments.from_record(row) for batch in batches for row in batch.to_pylist()))
-        record = {name: value.as_py() for name, value in zip(keys, key)} | total.to_record()
-        if solve:
-            record["coefficients"] = total.least_squares()
-        yield pa.RecordBatch.from_pylist([record], final_arrow)
+    def merged(parts: DataFrame, by: list[str], is_last: bool) -> DataFrame:
+        def merge_group(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = reduce(Moments.merge, (Moments.from_record(row) for batch in batches for row in batch.to_pylist()))
+            record = {name: value.as_py() for name, value in zip(keys, key)} | total.to_record()
+            if solve and is_last:
+                record["coefficients"] = total.least_squares()
+            yield pa.RecordBatch.from_pylist([record], final_arrow if is_last else partial_arrow)
 
-    return vectors.mapInArrow(reduce_task, partial).groupBy(*map(quoted, keys)).applyInArrow(merge_group, final)
+        return parts.groupBy(*map(quoted, by)).applyInArrow(merge_group, final if is_last else partial)
+
+    per_task = vectors.mapInArrow(reduce_task, partial)
+    per_task = per_task.selectExpr("*", f"spark_partition_id() DIV {_TASKS_MERGED_FIRST} AS _salt")
+    return merged(merged(per_task, [*keys, "_salt"], is_last=False), keys, is_last=True)
 
 
 def as_matrix(vectors: pa.ListArray) -> np.ndarray:

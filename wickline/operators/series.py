@@ -18,10 +18,10 @@ from wickline.functions.fence import computed_once
 from wickline.functions.numeric import quoted
 from wickline.functions.recurrences import Columns, Recurrence
 from wickline.functions.series import LENGTH, ROW_IDX, Helper, Series, column, formula, helpers_of, reach, shared
-from wickline.operators.chunks import CHUNK_KEY, IS_OWN_BAR, join_to_chunks, overlapping_chunks
+from wickline.operators.chunks import CHUNK_KEY, IS_OWN_BAR, by_chunk, join_to_chunks, overlapping_chunks
 from wickline.schemas import BAR_KEY, require_columns
 
-_ALWAYS_THERE = {*BAR_KEY, *LENGTH.reads}
+_ALWAYS_THERE = {*BAR_KEY, *CHUNK_KEY, *LENGTH.reads}
 _RECURRENCES_PER_METHOD = 4
 
 
@@ -29,7 +29,8 @@ def select_series(bars: DataFrame, columns: Mapping[str, Series | str], history:
     """One row per bar: ``symbol``, ``date_time`` and the named series.
 
     To go on from an earlier run, select :meth:`Continuation.columns` in both runs and pass the
-    earlier one's :meth:`Continuation.tail` as ``history``.
+    earlier one's :meth:`Continuation.tail` as ``history``. If the column ``_chunk`` is selected too,
+    a later call on the result finds its bars in place and does not shuffle them.
     """
     # As helpers, results are finished as early as they can be, which keeps the rows narrow.
     series = {name: shared(value) for name, value in columns.items()}
@@ -39,10 +40,12 @@ def select_series(bars: DataFrame, columns: Mapping[str, Series | str], history:
     before, after = reach(pending)
     ordered = before or after or _depends_on_position(series.values())
 
-    rows = bars.selectExpr(*BAR_KEY, *map(quoted, inputs))
+    rows = bars.selectExpr(*BAR_KEY, *map(quoted, inputs), *{"_chunk"}.intersection(bars.columns))
     if ordered:
         rows = overlapping_chunks(rows, before, after, history)
         pending |= ROW_IDX.needs
+    elif "_chunk" in columns:
+        rows = by_chunk(rows)
     while pending:
         ready = _next_helpers(pending)
         pending = pending.difference(ready)
@@ -52,7 +55,9 @@ def select_series(bars: DataFrame, columns: Mapping[str, Series | str], history:
             rows = _add(rows, {helper.name: helper.source.sql for helper in ready})
     if ordered:
         rows = rows.where(IS_OWN_BAR)
-    return rows.selectExpr(*BAR_KEY, *(f"{one.sql} AS {quoted(name)}" for name, one in series.items()))
+    # Under an alias, even its own name, a checkpoint would forget that the rows are partitioned by ``_chunk``.
+    results = (name if name == "_chunk" else f"{one.sql} AS {quoted(name)}" for name, one in series.items())
+    return rows.selectExpr(*BAR_KEY, *results)
 
 
 def with_series(bars: DataFrame, columns: Mapping[str, Series | str]) -> DataFrame:
@@ -77,7 +82,9 @@ def outermost_bars(bars: DataFrame, count: int, newest: bool = False) -> DataFra
         placed = bars.selectExpr("*", f"row_number() OVER ({inwards}) AS place")
     else:
         place = formula("{} - {}", LENGTH, ROW_IDX) if newest else formula("{} + 1", ROW_IDX)
-        placed = with_series(bars, {"place": place})
+        # Packed, the other columns cannot clash with the working ones, as a history's ``_row_idx`` would.
+        packed = with_series(bars.selectExpr(*BAR_KEY, "struct(*) AS row"), {"place": place})
+        placed = packed.select("row.*", "place")
     return placed.where(f"place <= {count}").withColumn("place", F.expr("bigint(place)"))
 
 

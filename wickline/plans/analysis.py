@@ -15,7 +15,7 @@ from wickline.operators.features import ALL_FEATURES, BUILT_IN, FeatureCatalog,
 from wickline.operators.screening import correlation_matrix
 from wickline.operators.signals import USUAL_HORIZONS, USUAL_SPANS, Spans, crossover_metrics
 from wickline.sources.tables import write_table
-from wickline.workspace import materialize
+from wickline.workspace import materialize, materialize_in_place
 
 
 def explore_history(archive: DataFrame, output: str) -> DataFrame:
@@ -47,8 +47,9 @@ def build_features(
 
 
 def feature_rows(archive: DataFrame, features: Sequence[str], catalog: FeatureCatalog = BUILT_IN) -> DataFrame:
-    """The close and the features of every traded bar, checkpointed for the steps that label and split them."""
-    return materialize(compute_features(traded_bars(archive), features, keep=["close"], catalog=catalog))
+    """The close and the features of every traded bar, checkpointed in their chunks, where they are then labelled."""
+    table = compute_features(traded_bars(archive), features, keep=["close", "_chunk"], catalog=catalog)
+    return materialize_in_place(table)
 
 
 def correlate_features(

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.sources.files import SharedPath
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+_adaptive_lock = threading.Lock()
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -35,6 +38,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_in_place(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but later steps still know how the rows are partitioned.
+
+    An adaptive plan does not tell its checkpoint that, so the session goes without for this one job.
+    """
+    conf = rows.sparkSession.conf
+    with _adaptive_lock:
+        adaptive = conf.get(_ADAPTIVE)
+        conf.set(_ADAPTIVE, False)
+        try:
+            return materialize(rows)
+        finally:
+            conf.set(_ADAPTIVE, adaptive)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty shared folder that lasts until the application ends."""
     return SharedPath(spark, checkpoint_folder(spark)).new_temporary_folder(purpose)
