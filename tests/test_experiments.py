@@ -10,8 +10,9 @@ import pytest
 
 from tests import by_hand
 from tests.odd_rows import bars_from, experiment_specs
+from wickline.functions.series import formula, trailing_mean
 from wickline.models.linear import LeastSquares
-from wickline.operators.features import CORE_FEATURES
+from wickline.operators.features import BUILT_IN, CORE_FEATURES
 from wickline.plans.experiments import Experiment, learner_for, run_experiment, run_suite
 from wickline.queries import models
 from wickline.queries.datasets_sql import labeled_bars
@@ -110,6 +111,14 @@ def test_a_suite_writes_everything_and_redoes_only_what_is_unfinished_or_changed
     assert set(summary) == {experiment.name for experiment in experiments}
 
 
+def test_a_suite_runs_an_experiment_again_when_a_feature_is_redefined(spark, tmp_path):
+    bars, experiment = bars_from(spark, [5 + t * t % 7 for t in range(40)]), replace(QUICK, features=("mine",))
+    catalogs = [BUILT_IN.extended({"mine": trailing_mean(formula(sql, "close"), 2)}) for sql in ("{} * 2", "{} % 3")]
+    first, second = (run_suite(bars, [experiment], str(tmp_path), catalog).first() for catalog in catalogs)
+    fresh = run_experiment(bars, experiment, str(tmp_path / "fresh"), binned=False, catalog=catalogs[1])
+    assert first.train_mse != second.train_mse == pytest.approx(fresh.metrics.first().train_mse)
+
+
 @pytest.mark.parametrize("purge, n_train", [(False, 6), (True, 4)])
 def test_purging_drops_the_train_rows_whose_label_lies_in_the_test_period(spark, tmp_path, purge, n_train):
     experiment = replace(QUICK, horizon=2, purge=purge)

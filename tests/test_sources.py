@@ -6,7 +6,7 @@ import json
 import os
 import random
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -18,7 +18,7 @@ from wickline.plans import ingest, reports, training
 from wickline.queries.datasets_sql import labeled_bars
 from wickline.queries.ingest_sql import FILE_BARS
 from wickline.schemas import SUMMARY_METRICS, TABLE_SCHEMAS
-from wickline.sources.bar_files import read_lines
+from wickline.sources.bar_files import parse_folder
 from wickline.sources.klines import audit_pages, parse_pages
 from wickline.sources.tables import load_table, small_table
 from wickline.sources.training_files import read_training_files
@@ -109,8 +109,62 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
     (tmp_path / "big.csv").write_text("".join(f"{number}\n" for number in range(1, 3001)))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
-    lines = read_lines(session, str(tmp_path / "big.csv")).collect()
-    assert sorted((row.line_no, int(row.line)) for row in lines) == [(number, number) for number in range(1, 3001)]
+    lines = parse_folder(session, str(tmp_path / "big.csv")).collect()
+    assert sorted((row.line_no, int(row.raw)) for row in lines) == [(number, number) for number in range(1, 3001)]
+
+
+def test_files_of_one_name_keep_their_own_headers_and_every_file_is_counted(spark, tmp_path):
+    reordered = "date_time,volume,close,low,high,open"
+    files = {
+        "a/AAA_2024-01-01.csv": f"{HEADER}\n2024-01-01 00:00:00,10,12,9,11,500\n2024-01-01 00:01:00,1,1,1,1,1",
+        "b/AAA_2024-01-01.csv": f"{reordered}\n2024-01-01 00:01:00,700,21,19,22,20\n",
+        "b/AAA_2024-01-02.csv": "",
+        "b/_AAA_2024-01-03.csv": f"{HEADER}\n2024-01-03 00:00:00,1,1,1,1,1\n",
+        "_SUCCESS": "",
+    }
+    for name, text in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text(text)
+    bars = ingest.load_bar_folder(spark, str(tmp_path / "in"), str(tmp_path)).orderBy("date_time")
+    assert [row[2:7] for row in bars.collect()] == [(10, 12, 9, 11, 500), (20, 22, 19, 21, 700)]
+    rejects = {row.file_name: row.reason for row in spark.read.parquet(str(tmp_path / "rejects")).collect()}
+    assert rejects == {"AAA_2024-01-02.csv": "empty_file", "_AAA_2024-01-03.csv": "hidden_file"}
+    report = json.loads((tmp_path / "report.json").read_text())
+    assert (report["files_read"], report["files_skipped"], report["bars"]) == (2, 2, 2)
+
+
+def test_downloading_one_symbol_keeps_the_rejects_of_another(spark, tmp_path):
+    for symbol in ("AAA", "BBB"):
+        ingest.pages_to_daily_files(pages_of(spark, (symbol, [kline(START, "oops")])), str(tmp_path), symbol)
+    assert sorted(row.symbol for row in spark.read.parquet(str(tmp_path / "rejects")).collect()) == ["AAA", "BBB"]
+
+
+def test_local_days_keep_both_bars_of_a_repeated_hour_and_only_the_last_180_days(awkward_spark, tmp_path):
+    times = ["05-07T23:59", "05-08T00:00", "11-03T05:30", "11-03T05:45", "11-03T06:30", "11-03T23:59", "11-04T00:00"]
+    page = [kline(datetime.fromisoformat(f"2024-{time}"), close) for close, time in enumerate(times)]
+    pages = pages_of(awkward_spark, ("AAA", page[::-1]))
+    assert ingest.recent_pages_to_local_days(pages, str(tmp_path), date(2024, 11, 4), "America/New_York").count() == 5
+    written = {
+        folder[-5:]: [(line[11:16], float(line.split(",")[4])) for line in lines[1:]]
+        for folder, lines in csv_lines(tmp_path / "bars").items()
+    }
+    assert written == {"05-07": [("20:00", 1)], "11-03": [("01:30", 2), ("01:45", 3), ("01:30", 4), ("18:59", 5)]}
+
+
+def test_a_forced_export_that_stops_between_its_writes_does_not_count_as_finished(spark, tmp_path, monkeypatch):
+    def export(n_bars: int, force: bool = False):
+        bars = bars_from(spark, range(1, n_bars + 1))
+        return training.export_training_sets(bars, str(tmp_path), ["log_volume"], force=force)
+
+    def stop(*_):
+        raise InterruptedError
+
+    export(101)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(training, "write_table", stop)
+        export(11, force=True)
+    train = export(11).where("split = 'train'").first()
+    assert (train.n_rows, train.last_time - train.first_time) == (6, 50 * MINUTE)
 
 
 def test_training_sets_hold_label_and_features_in_time_order(awkward_spark, odd_tables, tmp_path):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickline.sources.files import is_finished
 from wickline.sources.stores import restore_blanks
@@ -33,9 +34,15 @@ def write_training_files(
     return True
 
 
-def read_training_files(spark: SparkSession, path: str, width: int, apart_by: Sequence[str] = ("split",)) -> DataFrame:
-    """The ``apart_by`` columns, ``label`` and ``inputs`` of every line. A line of another width is an error."""
-    inputs = [f"input_{place}" for place in range(width)]
-    schema = [f"{name} DOUBLE" for name in ["label", *inputs]] + [f"{name} STRING" for name in apart_by]
+def read_training_files(
+    spark: SparkSession, path: str, width: int, apart_by: Sequence[str] = ("split",), n_labels: int = 1
+) -> DataFrame:
+    """The ``apart_by`` columns, ``label`` and ``inputs`` of every line. A line of another width is an error.
+
+    Several labels come as one array.
+    """
+    labels, inputs = [f"label_{place}" for place in range(n_labels)], [f"input_{place}" for place in range(width)]
+    schema = [f"{name} DOUBLE" for name in labels + inputs] + [f"{name} STRING" for name in apart_by]
     fields = spark.read.schema(", ".join(schema)).csv(path, header=False, mode="FAILFAST")
-    return restore_blanks(fields, apart_by).selectExpr(*apart_by, "label", f"array({', '.join(inputs)}) AS inputs")
+    label = F.array(*labels) if n_labels > 1 else F.col(labels[0])
+    return restore_blanks(fields, apart_by).select(*apart_by, label.alias("label"), F.array(*inputs).alias("inputs"))
