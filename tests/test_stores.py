@@ -14,7 +14,7 @@ from wickline.operators.features import compute_features
 from wickline.plans.bar_store import DailyBars, MergedBars
 from wickline.plans.feature_store import FeatureStore
 from wickline.schemas import TABLE_SCHEMAS
-from wickline.sources.stores import DatedTable, Snapshot
+from wickline.sources.stores import DatedTable, Minutes, Snapshot
 from wickline.sources.tables import small_table
 
 
@@ -114,11 +114,29 @@ def test_a_late_change_rewrites_only_what_it_bears_on(spark, tmp_path, features,
     store.merge(versions(spark, HISTORY))
     before = files_by_partition(tmp_path)
     store.merge(versions(spark, [BROKEN_ON_30_MARCH]))
-    assert rewritten(before, files_by_partition(tmp_path)) == [f"period=2024-0{month}-01/symbol=A" for month in months]
+    bucket = spark.read.parquet(str(tmp_path / "data")).where("symbol = 'A'").first().bucket
+    assert rewritten(before, files_by_partition(tmp_path)) == [f"period=2024-0{n}-01/bucket={bucket}" for n in months]
     store.merge(versions(spark, [HISTORY[179]]))
     assert_same(store.read(), compute_features(traded_bars(versions(spark, [*HISTORY, BROKEN_ON_30_MARCH])), features))
 
 
+def test_many_symbols_share_a_file_and_those_without_news_keep_their_rows(spark, tmp_path):
+    history = [bar for number in range(30) for bar in random_walk(f"S{number}", HALF_YEAR[:40], 50)]
+    late, store = history.pop(20), FeatureStore(spark, str(tmp_path), ["1m_price_chg"], buckets=2)
+    store.merge(versions(spark, history))
+    store.merge(versions(spark, [late]))
+    assert [len(files) for files in files_by_partition(tmp_path).values()] == [1] * 6
+    assert_same(store.read(), compute_features(traded_bars(versions(spark, [*history, late])), ["1m_price_chg"]))
+
+
+def test_a_few_ranges_cover_scattered_minutes_and_leave_out_the_widest_gaps(spark):
+    times = [datetime(2024, 1, 1) + step * step * 10 * MINUTE for step in range(40)]
+    covered = Minutes.of(small_table(spark, [(time,) for time in times], "time TIMESTAMP_NTZ"), "time")
+    numbers = [(time - datetime(1, 1, 1)) // MINUTE for time in times]
+    assert covered.ranges == [(numbers[0], numbers[8]), *((number, number) for number in numbers[9:])]
+    assert covered.days == sorted({str(time.date()) for time in times})
+
+
 def test_changes_far_apart_and_a_wholly_broken_period_are_merged_right(spark, tmp_path):
     store = FeatureStore(spark, str(tmp_path), ["15m_price_chg"])
     broken = [(*row[:6], 0.0, row[7] + MINUTE) for row in HISTORY[20:70]]
@@ -130,7 +148,7 @@ def test_changes_far_apart_and_a_wholly_broken_period_are_merged_right(spark, tm
 
 def test_the_next_merge_finishes_one_that_was_stopped(spark, tmp_path, monkeypatch):
     FeatureStore(spark, str(tmp_path), ["obv"]).merge(versions(spark, HISTORY[:100]))
-    stop_after_deleting(monkeypatch, tmp_path / "data" / "period=2024-02-19" / "symbol=A")
+    stop_after_deleting(monkeypatch, next(tmp_path.glob("data/period=2024-02-19/bucket=*")))
     with pytest.raises(Stopped):
         FeatureStore(spark, str(tmp_path), ["obv"]).merge(versions(spark, HISTORY[100:250]))
     store = FeatureStore(spark, str(tmp_path), ["obv"])

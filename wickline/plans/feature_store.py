@@ -21,15 +21,18 @@ from wickline.sources.stores import DatedTable, Snapshot
 from wickline.workspace import materialize
 
 _VERSION_COLUMNS = [*BAR_COLUMNS, "loaded_at"]
-_PARTITION = ["period", "symbol"]
-_PERIODS = ("week", "month", "quarter", "year")
+_STRETCH = ["period", "symbol"]
+_PARTITION = ["period", "bucket"]
+_PERIODS = ("day", "week", "month", "quarter", "year")
 
 
 class FeatureStore:
-    """Each bar's latest version with its features, partitioned by calendar period and symbol.
+    """Each bar's latest version with its features, partitioned by calendar period and a hash bucket of the symbol.
 
-    A merge rewrites only the partitions whose features can change, and reads only enough earlier
-    ones to fill the windows; a small table of bar counts per partition says which those are.
+    A merge computes anew only the stretches, of one symbol and period, whose features can change, and
+    uses only enough earlier ones to fill the windows; a small table of bar counts says which those are.
+    Other symbols in a rewritten partition keep their rows as they are. Choose ``period`` and ``buckets``
+    so that a partition fills a file or a few: that is the least that a merge reads and writes.
     Features that remember all history resume from the running state stored with each row.
 
     A bar whose latest version is broken stays stored, so that an older version cannot bring it
@@ -43,21 +46,24 @@ class FeatureStore:
         features: Sequence[str],
         period: str = "week",
         catalog: FeatureCatalog = BUILT_IN,
+        buckets: int = 4,
     ):
         if period not in _PERIODS:
             raise ValueError(f"the period must be one of {', '.join(_PERIODS)}; got {period!r}")
         self._with_period = ["*", f"trunc(date(date_time), '{period}') AS period"]
+        self._bucket = f"int(pmod(xxhash64(symbol), {buckets})) AS bucket"
         self._features = catalog.resolve(features)
         self._columns = {name: column(name) for name in [*BAR_VALUES, "loaded_at"]} | self._features
         self._continuation = Continuation(self._columns.values())
 
-        types = dict.fromkeys(self._features, "DOUBLE") | {"period": "DATE"}
+        types = dict.fromkeys(self._features, "DOUBLE") | {"period": "DATE", "bucket": "INT"}
         if self._continuation.remembers_everything:
             types |= self._continuation.state_types
         schema = ", ".join([TABLE_SCHEMAS["minute_bars"], *(f"{quoted(name)} {kind}" for name, kind in types.items())])
         self._table = DatedTable(spark, folder, schema, _PARTITION)
         self._counts = Snapshot(spark, f"{folder}/counts", "period DATE, symbol STRING, n_traded BIGINT")
-        definition = {"period": period, "features": {name: series.sql for name, series in self._features.items()}}
+        formulas = {name: series.sql for name, series in self._features.items()}
+        definition = {"period": period, "buckets": buckets, "features": formulas}
         SharedPath(spark, f"{folder}/definition.json").claim(json.dumps(definition))
 
     def read(self) -> DataFrame:
@@ -70,37 +76,41 @@ class FeatureStore:
         self._publish()
         arrived = versions.select(*_VERSION_COLUMNS)
         roles = materialize(self._roles(arrived.selectExpr(*self._with_period)))
-        stored = attach(self._table.read(self._table.dates_of(roles)), roles, _PARTITION)
+        buckets = [row.bucket for row in roles.selectExpr(self._bucket).distinct().collect()]
+        nearby = self._table.read(self._table.dates_of(roles)).where(F.col("bucket").isin(buckets))
+        stored = attach(nearby, roles, _STRETCH, "left")
 
         candidates = stored.where("role = 'rewrite'").select(*_VERSION_COLUMNS).unionByName(arrived)
         bars = materialize(latest(candidates, BAR_KEY, ["loaded_at"]))
         computed = self._compute(bars.where(IS_TRADED), stored.where(f"role = 'context' AND {IS_TRADED}"))
         rows = bars.where(f"NOT {IS_TRADED}").unionByName(computed, allowMissingColumns=True)
-        self._table.stage(rows.selectExpr(*self._with_period))
+        rewritten = roles.where("role = 'rewrite'").selectExpr("period", self._bucket).distinct()
+        neighbours = attach(stored.where("NOT role <=> 'rewrite'").drop("role"), rewritten, _PARTITION)
+        self._table.stage(neighbours.unionByName(rows.selectExpr(*self._with_period, self._bucket)))
         self._publish()
 
     def _roles(self, arrived: DataFrame) -> DataFrame:
-        """The partitions to ``rewrite``, and those to read as ``context`` for their windows.
+        """The stretches to ``rewrite``, and those to read as ``context`` for their windows.
 
-        A partition that receives rows may lose any of its bars, so it counts as empty here.
+        A stretch that receives rows may lose any of its bars, so it counts as empty here.
         """
-        touched = arrived.selectExpr(*_PARTITION, "0L AS n_traded", "true AS touched")
+        touched = arrived.selectExpr(*_STRETCH, "0L AS n_traded", "true AS touched")
         known = self._counts.read().selectExpr("*", "false AS touched")
-        partitions = (
+        stretches = (
             known.unionByName(touched)
-            .groupBy(*_PARTITION)
+            .groupBy(*_STRETCH)
             .agg(F.expr("min(n_traded) AS size"), F.expr("bool_or(touched) AS touched"))
             .selectExpr("*", "sum(size) OVER (PARTITION BY symbol ORDER BY period) AS passed")
         )
-        distances = partitions.selectExpr(
-            *_PARTITION,
+        distances = stretches.selectExpr(
+            *_STRETCH,
             "passed - size - max(IF(touched, passed, NULL)) OVER (PARTITION BY symbol ORDER BY period) AS since_touch",
             "min(IF(touched, passed, NULL)) OVER (PARTITION BY symbol ORDER BY period DESC) - passed AS until_touch",
         )
         window = self._continuation.bars_needed
         affected = "since_touch IS NOT NULL" if self._continuation.remembers_everything else f"since_touch < {window}"
         role = f"CASE WHEN {affected} THEN 'rewrite' WHEN until_touch < {window} THEN 'context' END AS role"
-        return distances.selectExpr(*_PARTITION, role).where("role IS NOT NULL")
+        return distances.selectExpr(*_STRETCH, role).where("role IS NOT NULL")
 
     def _compute(self, bars: DataFrame, context: DataFrame) -> DataFrame:
         if self._continuation.remembers_everything:
@@ -116,7 +126,7 @@ class FeatureStore:
         staged = self._table.staged()
         if staged is None:
             return
-        fresh = staged.groupBy(*_PARTITION).agg(F.expr(f"count_if({IS_TRADED}) AS n_traded"))
+        fresh = staged.groupBy(*_STRETCH).agg(F.expr(f"count_if({IS_TRADED}) AS n_traded"))
         both = self._counts.read().selectExpr("*", "0 AS version").unionByName(fresh.selectExpr("*", "1 AS version"))
-        self._counts.replace(latest(both, _PARTITION, ["version"]).drop("version"))
+        self._counts.replace(latest(both, _STRETCH, ["version"]).drop("version"))
         self._table.recover()

@@ -5,17 +5,25 @@ Each table has one writer at a time.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
+from datetime import date
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickline.functions.numeric import quoted
+from wickline.functions.times import MINUTES_PER_DAY, period_number
 from wickline.operators.ranking import latest
 from wickline.sources.files import SharedPath
 from wickline.sources.tables import empty_table
 
 _STAGED, _PUBLISHED = "staged", "published"
+_MOST_RANGES = 32
+_FILES_BEFORE_COMPACTION = 16
 
 
 def one_task_each(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,10 +78,14 @@ class DatedTable:
         if "symbol" in self.partition_by:
             rows = one_task_each(rows, self.partition_by)
         else:
-            rows = rows.hint("rebalance", self.partition_by[0])
+            rows = self._arranged(rows)
         writer = rows.write.partitionBy(*self.partition_by).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self._data.location)
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Each partition's rows in as few tasks as their size allows, so that files follow size."""
+        return rows.hint("rebalance", *self.partition_by)
+
     def upsert(self, rows: DataFrame, keys: Sequence[str], version: str, dates: Iterable[str]) -> None:
         """Merge in rows that lie on these dates. Per key the greatest ``version`` wins, so repeating is harmless."""
         self.recover()
@@ -105,6 +117,70 @@ class DatedTable:
             self._status.write_text(_PUBLISHED)
 
 
+class Minutes(NamedTuple):
+    """The days on which some rows lie, and a few ranges of minute numbers that cover them."""
+
+    days: list[str]
+    ranges: list[tuple[int, int]]
+
+    @classmethod
+    def of(cls, rows: DataFrame, time: str) -> Minutes:
+        """One range is collected per ten minutes with rows, and all but the widest gaps are then bridged."""
+        numbered = rows.selectExpr(f"{period_number(time, 1)} AS minute")
+        cells = numbered.groupBy(F.expr("minute DIV 10")).agg(F.min("minute"), F.max("minute"))
+        spans = sorted(cell[1:] for cell in cells.collect())
+        if not spans:
+            return cls([], [])
+        gaps = sorted(((end, start) for (_, end), (start, _) in pairwise(spans)), key=lambda gap: gap[0] - gap[1])
+        edges = sorted([spans[0][0], spans[-1][1], *(edge for gap in gaps[: _MOST_RANGES - 1] for edge in gap)])
+        days = {date.fromordinal(start // MINUTES_PER_DAY + 1).isoformat() for start, _ in spans}
+        return cls(sorted(days), list(zip(edges[::2], edges[1::2])))
+
+
+class DatedLog(DatedTable):
+    """A table by day that a stream appends to, so that a batch writes only its own rows.
+
+    Of the rows with one key, that with the greatest ``version`` counts, so appending a batch twice is
+    harmless. Files are sorted by minute, and their statistics let :meth:`during` skip the rest of a
+    day. A day that has gathered many files is compacted once the stream has moved on from it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, time: str, keys: Sequence[str], version: str):
+        super().__init__(spark, folder, f"{schema}, _minute BIGINT, day DATE", ["day"])
+        self._stamps = [f"{period_number(time, 1)} AS _minute", f"date({time}) AS day"]
+        self._keys, self._version = keys, version
+        self._appends = SharedPath(spark, f"{folder}/appends.json")
+
+    def append(self, rows: DataFrame, minutes: Minutes) -> None:
+        """Add rows that lie in these minutes."""
+        self.recover()
+        stamped = self._arranged(rows.selectExpr("*", *self._stamps).selectExpr(*self._columns))
+        stamped.write.partitionBy("day").mode("append").parquet(self._data.location)
+
+        appends = json.loads(self._appends.read_text() or "{}")
+        appends |= {day: appends.get(day, 0) + 1 for day in minutes.days}
+        due = {day for day, count in appends.items() if count >= _FILES_BEFORE_COMPACTION}.difference(minutes.days)
+        if due:
+            self.update(latest(self.read(due), self._keys, [self._version]))
+        self._appends.write_text(json.dumps({day: count for day, count in appends.items() if day not in due}))
+
+    def current(self) -> DataFrame:
+        """The row that counts for each key."""
+        return self._counting(self.read())
+
+    def during(self, minutes: Minutes) -> DataFrame:
+        """The part of :meth:`current` that lies in these ranges."""
+        self.recover()
+        in_range = " OR ".join(["false", *(f"_minute BETWEEN {start} AND {end}" for start, end in minutes.ranges)])
+        return self._counting(self.read(minutes.days).where(in_range))
+
+    def _counting(self, rows: DataFrame) -> DataFrame:
+        return latest(rows.drop("_minute", "day"), self._keys, [self._version])
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return super()._arranged(rows).sortWithinPartitions("day", "_minute")
+
+
 class Snapshot:
     """A table that is replaced whole and at once, usually by one computed from it.
 

@@ -13,15 +13,12 @@ from wickline.operators.lookup import attach
 from wickline.plans.feature_store import FeatureStore
 from wickline.schemas import BAR_KEY, BAR_SCHEMA
 from wickline.sources.klines import decoded_bars, parse_pages, rejected_klines
-from wickline.sources.stores import DatedTable
+from wickline.sources.stores import DatedLog, Minutes
 from wickline.sources.tables import write_table
 from wickline.streaming.base import StreamJob
 from wickline.workspace import materialize
 
-_LEDGER_SCHEMA = (
-    "trade_id BIGINT, symbol STRING, traded_at TIMESTAMP_NTZ, price DOUBLE, quantity DOUBLE, "
-    "date_time TIMESTAMP_NTZ, bar_date DATE, batch BIGINT"
-)
+_LEDGER_SCHEMA = "trade_id BIGINT, symbol STRING, traded_at TIMESTAMP_NTZ, price DOUBLE, quantity DOUBLE"
 
 
 class KlineIngest(StreamJob):
@@ -35,16 +32,15 @@ class KlineIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._bars = DatedTable(spark, f"{output}/bars", f"{BAR_SCHEMA}, page_id BIGINT, bar_date DATE", ["bar_date"])
+        self._bars = DatedLog(spark, f"{output}/bars", f"{BAR_SCHEMA}, page_id BIGINT", "date_time", BAR_KEY, "page_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         klines = materialize(parse_pages(batch))
         write_table(rejected_klines(klines), f"{self.output}/rejects/batch={batch_id}")
-        bars = decoded_bars(klines).selectExpr("*", "date(date_time) AS bar_date")
-        self._bars.upsert(bars, BAR_KEY, "page_id", self._bars.dates_of(bars))
+        self._bars.append(decoded_bars(klines), Minutes.of(klines.where("problem IS NULL"), "date_time"))
 
     def result(self) -> DataFrame:
-        return self._bars.read().drop("bar_date")
+        return self._bars.current()
 
 
 class TicksToBars(StreamJob):
@@ -59,21 +55,21 @@ class TicksToBars(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._ledger = DatedTable(spark, f"{output}/trades", _LEDGER_SCHEMA, ["bar_date", "batch"])
-        bar_schema = f"{BAR_SCHEMA}, n_trades BIGINT, batch BIGINT, bar_date DATE"
-        self._bars = DatedTable(spark, f"{output}/bars", bar_schema, ["bar_date"])
+        self._ledger = DatedLog(spark, f"{output}/trades", _LEDGER_SCHEMA, "traded_at", ["trade_id"], "traded_at")
+        bar_schema = f"{BAR_SCHEMA}, n_trades BIGINT"
+        # A minute only ever gains trades, so their number tells which version of its bar is the latest.
+        self._bars = DatedLog(spark, f"{output}/bars", bar_schema, "date_time", BAR_KEY, "n_trades")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        stamps = ["date(date_time) AS bar_date", f"{batch_id}L AS batch"]
-        by_minute = valid_trades(batch).selectExpr("*", f"{interval_start('traded_at', 1)} AS date_time")
-        trades = materialize(by_minute.selectExpr("*", *stamps))
-        self._ledger.overwrite(trades)
-        days = self._ledger.dates_of(trades)
-        touched = attach(self._ledger.read(days), trades.select(*BAR_KEY).distinct(), BAR_KEY)
-        self._bars.upsert(resample_trades(valid_trades(touched)).selectExpr("*", *stamps), BAR_KEY, "batch", days)
+        trades = materialize(valid_trades(batch))
+        minutes, minute = Minutes.of(trades, "traded_at"), f"{interval_start('traded_at', 1)} AS date_time"
+        self._ledger.append(trades, minutes)
+        stored = self._ledger.during(minutes).selectExpr("*", minute)
+        touched = attach(stored, trades.selectExpr("symbol", minute).distinct(), BAR_KEY)
+        self._bars.append(resample_trades(touched.drop("date_time")), minutes)
 
     def result(self) -> DataFrame:
-        return self._bars.read().drop("batch", "bar_date")
+        return self._bars.current()
 
 
 class RollingFeatures(StreamJob):

@@ -7,32 +7,32 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.functions.times import interval_start
 from wickline.models.affine import AffineModel
 from wickline.models.scoring import answer_requests
-from wickline.operators.evaluation import prediction_pairs, regression_metrics
-from wickline.operators.ranking import latest
-from wickline.sources.stores import DatedTable
+from wickline.operators.evaluation import TALLY_SCHEMA, merge_tallies, metric_tallies, prediction_pairs
+from wickline.sources.stores import DatedLog, DatedTable, Minutes
 from wickline.streaming.base import StreamJob
 from wickline.workspace import materialize
 
 _ANSWER_SCHEMA = (
-    "request_id BIGINT, experiment STRING, symbol STRING, sent_at TIMESTAMP_NTZ, status STRING, prediction DOUBLE, "
-    "sent_date DATE, batch BIGINT"
+    "request_id BIGINT, experiment STRING, symbol STRING, sent_at TIMESTAMP_NTZ, status STRING, prediction DOUBLE"
 )
 _PAIR_SCHEMA = (
-    "experiment STRING, row_id BIGINT, scored_at TIMESTAMP_NTZ, label DOUBLE, prediction DOUBLE, bar_date DATE, "
-    "month DATE, batch BIGINT"
+    "experiment STRING, row_id BIGINT, scored_at TIMESTAMP_NTZ, date_time TIMESTAMP_NTZ, label DOUBLE, "
+    "prediction DOUBLE"
 )
+_MINUTE_SCHEMA = f"experiment STRING, minute TIMESTAMP_NTZ, {TALLY_SCHEMA}, batch BIGINT, bar_date DATE"
 _METRIC_SCHEMA = (
     "experiment STRING, bar_date DATE, n_rows BIGINT, n_complete BIGINT, sign_accuracy DOUBLE, correlation DOUBLE, "
-    "mse DOUBLE, month DATE"
+    "mse DOUBLE, batch BIGINT, month DATE"
 )
 
 
 class RequestScorer(StreamJob):
     """Answers each request once, with the saved network that it names or with the reason why not.
 
-    A retry has the ``sent_at`` of the original, so only that day's answers are searched for it.
+    A retry has the ``sent_at`` of the original, so only the answers of that minute are searched for it.
     """
 
     input_table = "score_requests"
@@ -41,23 +41,21 @@ class RequestScorer(StreamJob):
     def __init__(self, spark: SparkSession, output: str, networks: Mapping[str, AffineModel]):
         super().__init__(spark, output)
         self._networks = networks
-        self._answers = DatedTable(spark, f"{output}/answers", _ANSWER_SCHEMA, ["sent_date", "batch"])
+        self._answers = DatedLog(spark, f"{output}/answers", _ANSWER_SCHEMA, "sent_at", ["request_id"], "sent_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        requests = batch.selectExpr("*", "date(sent_at) AS sent_date", f"{batch_id}L AS batch")
-        answered = self._answers.read(self._answers.dates_of(requests)).where(f"batch < {batch_id}")
-        answers = answer_requests(requests, self._networks).distinct()
-        self._answers.overwrite(answers.join(answered, "request_id", "anti"))
+        minutes, answers = Minutes.of(batch, "sent_at"), answer_requests(batch, self._networks).distinct()
+        self._answers.append(answers.join(self._answers.during(minutes), "request_id", "anti"), minutes)
 
     def result(self) -> DataFrame:
-        return self._answers.read().drop("sent_date", "batch")
+        return self._answers.current()
 
 
 class PredictionMonitor(StreamJob):
     """Keeps each experiment's metrics per day of the labelled rows current.
 
-    Pairs are appended to a ledger by month, and the months that a batch touches are measured
-    again from it. A row that is scored again thereby replaces its earlier share exactly.
+    Pairs are appended to a ledger. The minutes that a batch touches are tallied again from it, so a
+    row that is scored again replaces its earlier share exactly. A day is merged from its tallies.
     """
 
     input_table = "stored_predictions"
@@ -66,18 +64,24 @@ class PredictionMonitor(StreamJob):
     def __init__(self, spark: SparkSession, output: str, labeled: DataFrame):
         super().__init__(spark, output)
         self._labeled = labeled
-        self._ledger = DatedTable(spark, f"{output}/pairs", _PAIR_SCHEMA, ["month", "batch"])
+        pair_key = ["experiment", "row_id"]
+        self._ledger = DatedLog(spark, f"{output}/pairs", _PAIR_SCHEMA, "date_time", pair_key, "scored_at")
+        self._tallies = DatedTable(spark, f"{output}/tallies", _MINUTE_SCHEMA, ["bar_date"])
         self._metrics = DatedTable(spark, f"{output}/metrics", _METRIC_SCHEMA, ["month"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        stamps = ["date(date_time) AS bar_date", "trunc(date(date_time), 'month') AS month", f"{batch_id}L AS batch"]
         # The range reaches the scan, which skips most of the labelled rows where ids follow time.
         labeled = self._labeled.where(F.col("row_id").between(*batch.selectExpr("min(row_id)", "max(row_id)").first()))
-        pairs = materialize(prediction_pairs(batch, labeled).selectExpr("*", *stamps))
-        self._ledger.overwrite(pairs)
-        touched = self._ledger.read(self._ledger.dates_of(pairs)).drop("batch")
-        current = latest(touched, ["experiment", "row_id"], ["scored_at"])
-        self._metrics.overwrite(regression_metrics(current, ["experiment", "bar_date", "month"]))
+        pairs = materialize(prediction_pairs(batch, labeled))
+        minutes, version = Minutes.of(pairs, "date_time"), f"{batch_id}L AS batch"
+        self._ledger.append(pairs, minutes)
+
+        touched = self._ledger.during(minutes).selectExpr("*", f"{interval_start('date_time', 1)} AS minute")
+        tallies = metric_tallies(touched, ["experiment", "minute"]).selectExpr("*", version, "date(minute) AS bar_date")
+        self._tallies.upsert(tallies, ["experiment", "minute"], "batch", minutes.days)
+        metrics = merge_tallies(self._tallies.read(minutes.days), ["experiment", "bar_date"])
+        metrics = metrics.selectExpr("*", version, "trunc(bar_date, 'month') AS month")
+        self._metrics.upsert(metrics, ["experiment", "bar_date"], "batch", {f"{day[:7]}-01" for day in minutes.days})
 
     def result(self) -> DataFrame:
-        return self._metrics.read().drop("month")
+        return self._metrics.read().drop("batch", "month")
