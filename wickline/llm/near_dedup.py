@@ -83,7 +83,7 @@ def drop_near_duplicates(
     rows = carry(docs, key=_row_key(fingerprint(F.col("text"))))
     other_columns = [place for place, name in zip(carried_names(docs), docs.columns) if name.lower() != "text"]
     turn = F.row_number().over(Window.partitionBy("key").orderBy(F.struct(*other_columns).cast("string")))
-    return restore(rows.withColumn("turn", turn).where("turn = 1").join(kept, "key", "semi"), docs)
+    return restore(rows.withColumn("turn", turn).where("turn = 1").join(kept, "key"), docs)
 
 
 def _row_key(node: Column) -> Column:

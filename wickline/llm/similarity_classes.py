@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.components import connected_components
-from wickline.operators.lookup import attach
+from wickline.operators.lookup import attach, fits_broadcast
 from wickline.workspace import materialize
 
 _LINKS_PER_BATCH = 10_000
@@ -79,8 +79,9 @@ def _settle(postings: DataFrame, texts: DataFrame, size: CellSize) -> DataFrame:
     lists = postings.groupBy("key").agg(F.expr("min(node) AS leader"), F.expr("count(*) AS n")).where("n > 1")
     listed = attach(postings, lists, ["key"], counts="n")
     homes = materialize(listed.groupBy("node").agg(F.expr("min(leader) AS leader"), F.expr("collect_list(key) AS keys")))
-    members = attach(texts, homes.select("node"), ["node"]).dropDuplicates(["node"]).join(homes, "node")
-    members = materialize(members.withColumn("bytes", F.octet_length("text")))
+    if fits_broadcast(homes.select("node")):
+        texts = texts.join(F.broadcast(homes.select("node")), "node", "semi")
+    members = materialize(texts.dropDuplicates(["node"]).join(homes, "node").withColumn("bytes", F.octet_length("text")))
     crowds = members.groupBy("leader").agg(size.parts_needed().alias("parts"), F.expr("count(*) AS n"))
     members = attach(members, crowds.where("parts > 1"), ["leader"], "left", counts="n")
     cell = "struct(leader, pmod(xxhash64(node), coalesce(parts, 1)) AS part) AS cell"
