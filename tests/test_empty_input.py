@@ -18,6 +18,11 @@ ROWS_WITHOUT_INPUT = {
     models.train_network_from_files: 0,
     models.score_with_reloaded_models: 0,
     models.walk_forward_evaluation: 4,
+    models.boosting_learning_curve: 0,
+    models.multi_output_network: 0,
+    models.follow_up_experiments: 0,
+    models.study_from_daily_files: 0,
+    ingest.ingest_recent_local_days: 0,
     evaluation.align_predictions: 0,
     evaluation.evaluate_and_save_summary: 0,
     streams.stream_crossover_alerts: 0,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -82,28 +83,39 @@ def test_walking_forward_tests_each_block_on_all_earlier_ones(tables):
         assert row.asDict() == pytest.approx({**sizes, **expected, "baseline_mse": baseline}, rel=1e-8)
 
 
-def test_gradients_agree_with_finite_differences():
-    rng, sizes = np.random.default_rng(0), [3, 4, 2, 1]
-    parameters = descent.initial_state(sizes, seed=1)[:1]
-    batch, shares = rng.normal(size=(1, 5, 4)), np.full((1, 5, 1), 0.2)
-    masks = [rng.integers(0, 2, (1, 5, width)) / 0.5 for width in sizes[1:-1]]
+@pytest.mark.parametrize("n_outputs", [1, 3])
+def test_gradients_agree_with_finite_differences(n_outputs):
+    rng, sizes = np.random.default_rng(0), [3, 4, 2, n_outputs]
+    parameters, batch = descent.initial_state(sizes, seed=1)[0], rng.normal(size=(5, 3 + n_outputs))
+    masks = [rng.integers(0, 2, (5, width)) / 0.5 for width in sizes[1:-1]]
     gradient = np.empty_like(parameters)
 
     def loss(at: np.ndarray) -> float:
-        layers, gradients = descent.layer_views(at, sizes), descent.layer_views(gradient, sizes)
-        return np.mean(descent.backpropagate(layers, gradients, masks, batch, shares) ** 2)
+        return descent.backpropagate(descent.layer_views(at, sizes), descent.layer_views(gradient, sizes), masks, batch)
 
     slopes = [(loss(parameters + nudge) - loss(parameters - nudge)) / 2e-6 for nudge in np.eye(parameters.size) * 1e-6]
     loss(parameters)
-    assert gradient[0] == pytest.approx(slopes, abs=1e-7)
+    assert gradient == pytest.approx(slopes, abs=1e-7)
 
 
-def test_many_shards_and_lanes_recover_a_planted_model(spark):
+def test_mini_batches_do_not_depend_on_how_the_rows_arrive():
+    rows = np.arange(46.0).reshape(23, 2)
+    batches = list(descent.mini_batches(np.split(rows, [1, 3, 15]), 5))
+    assert [len(batch) for batch in batches] == [5, 5, 5, 5, 3] and (np.concatenate(batches) == rows).all()
+
+
+def test_averaged_copies_recover_a_planted_model(spark):
     model = DenseNetwork(epochs=5, dropout=0).fit(planted(spark, 300_000))
     assert [model.intercept, *model.weights] == pytest.approx([0.5, 2, -0.003], rel=1e-3)
     assert len(model.losses) == 5 and model.losses[-1] < 1e-4 < model.losses[0]
 
 
+def test_neither_one_more_row_nor_the_number_of_copies_changes_the_pace_of_learning(spark):
+    runs = [(32_767, 8), (32_768, 8), (32_768, 1)]
+    losses = [DenseNetwork(epochs=1, copies=copies).fit(planted(spark, count)).losses[0] for count, copies in runs]
+    assert losses[0] == pytest.approx(losses[1], rel=0.03) and losses[1] == pytest.approx(losses[2], rel=0.25)
+
+
 def test_identical_rows_are_dealt_out_evenly_and_none_is_lost(spark):
     rows = spark.range(3000).selectExpr("IF(id < 2000, -1, id) AS value")
     shards = deal_into_shards(rows, 7, seed=1)
@@ -113,25 +125,28 @@ def test_identical_rows_are_dealt_out_evenly_and_none_is_lost(spark):
 
 
 def test_training_goes_on_after_a_stop_as_if_there_had_been_none(spark, tmp_path, monkeypatch):
-    rows, learner, run = planted(spark, 400), DenseNetwork(epochs=4), DenseNetwork._train_and_average
+    rows, learner, run = planted(spark, 400), DenseNetwork(epochs=100, copies=2), DenseNetwork._train_and_average
     started = []
 
-    def stop_once_in_the_third_epoch(*arguments):
-        started.append(arguments[-1].start)
-        if started == [0, 1, 2]:
+    def stop_once_in_epoch_37(*arguments):
+        started.append(arguments[-1] + 1)
+        if len(started) == 37:
             raise InterruptedError
         return run(*arguments)
 
-    unbroken = learner.fit(rows.repartition(3))
-    monkeypatch.setattr(DenseNetwork, "_train_and_average", stop_once_in_the_third_epoch)
+    shorter = replace(learner, epochs=38)
+    unbroken = shorter.fit(rows.repartition(3))
+    monkeypatch.setattr(DenseNetwork, "_train_and_average", stop_once_in_epoch_37)
     with pytest.raises(InterruptedError):
         learner.fit(rows, str(tmp_path))
-    resumed = learner.fit(rows, str(tmp_path))
-    assert started == [0, 1, 2, 2, 3]
+    resumed = shorter.fit(rows, str(tmp_path))
+    assert started == [*range(1, 38), 37, 38]
     assert (resumed.weights, resumed.losses) == (unbroken.weights, unbroken.losses)
 
-    learner.fit(planted(spark, 401), str(tmp_path))
-    assert started[5:] == [0, 1, 2, 3]
+    started.clear()
+    with pytest.raises(InterruptedError):
+        learner.fit(planted(spark, 401), str(tmp_path))
+    assert started[0] == 1
 
 
 @pytest.mark.parametrize("scale, most_error", [("sf0.01", 1.2), ("sf0.1", 1.1)])
@@ -171,12 +186,64 @@ def test_trees_hold_up_against_least_squares_on_unseen_rows(spark, data_dir, sca
     assert by_hand.mse(test.prediction, test.label) <= most_error * by_hand.mse(linear, test.label)
 
 
+def test_the_learning_curve_falls_gradually_and_ends_ten_trees_after_the_best(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    curve = models.boosting_learning_curve(spark, folder).toPandas().sort_values("round_no")
+    best = curve.held_out_mse.argmin()
+    assert list(curve.status) == ["kept"] * (best + 1) + ["discarded"] * 10 + ["not_run"] * (190 - best)
+    assert curve.fitted_mse[0] - curve.fitted_mse[1] < (curve.fitted_mse[0] - curve.fitted_mse[10]) / 2
+
+    train = by_hand.frame(USABLE_ROWS, folder).query("split == 'train'")
+    is_held_out = by_hand.is_last_fifth_of_train(train, ["date_time", "row_id"])
+    fitted, held_out = train[~is_held_out], train[is_held_out]
+    assert (curve.n_fitted[0], curve.n_held_out[0]) == (len(fitted), len(held_out))
+    assert curve.held_out_mse[0] == pytest.approx(by_hand.mse(fitted.label.mean(), held_out.label))
+    linear = by_hand.design(held_out) @ by_hand.least_squares(fitted)
+    assert curve.held_out_mse[best] <= 1.02 * by_hand.mse(linear, held_out.label)
+
+
 def test_boosting_goes_on_while_it_helps_and_stops_when_it_does_not(spark):
     rows, learner = planted(spark, 3000), BoostedTrees(most_trees=15)
     assert learner.fit(rows).n_trees == 15
     assert learner.fit(rows.withColumn("label", F.randn(3))).n_trees < 5
 
 
+def steps(spark, *groups: tuple[int, float, list[float], bool]):
+    """So many copies each of a label, its inputs and whether it is held out."""
+    rows = [row for copies, *row in groups for _ in range(copies)]
+    return small_table(spark, rows, "label DOUBLE, inputs ARRAY<DOUBLE>, held_out BOOLEAN")
+
+
+def test_without_held_out_rows_all_trees_are_kept_and_each_is_shrunk(spark):
+    rows = steps(spark, (10, 100.0, [0.0], False), (10, 300.0, [1.0], False))
+    model = BoostedTrees(row_share=1, most_trees=12).fit(rows)
+    assert [row[3:] for row in model.curve] == [("kept", pytest.approx(1e4 * 0.64**step), None) for step in range(13)]
+    predictions = sorted({row.prediction for row in model.transform(rows).collect()})
+    assert predictions == pytest.approx([100 + 100 * 0.8**12, 300 - 100 * 0.8**12])
+
+
+@pytest.mark.parametrize("n_other_rows", [20, 2000])
+def test_a_split_needs_the_same_gain_at_any_depth_and_size(spark, n_other_rows):
+    # Ten rows on each side of a step of d gain 5 d²: 4.05 for the first pair and 3.96 for the second.
+    pairs = [(10, 0.0, [0.0]), (10, 0.9, [1.0]), (10, 50.0, [2.0]), (10, 50.89, [3.0]), (n_other_rows, 900.0, [4.0])]
+    rows = steps(spark, *((*group, False) for group in pairs))
+    model = BoostedTrees(rate=1, row_share=1, most_trees=1).fit(rows)
+    predictions = sorted({row.prediction for row in model.transform(rows).collect()})
+    assert predictions == pytest.approx([0, 0.9, 50.445, 900], abs=1e-9)
+
+
+def test_patience_carries_boosting_over_trees_that_do_not_help(spark):
+    # The first stumps learn the large effect of the first input, which the held-out rows lack.
+    corners = [(a, b) for a in (-1.0, 1.0) for b in (-1.0, 1.0)]
+    fitted = [(10, 19 * a + 10 * b, [a, b], False) for a, b in corners]
+    rows = steps(spark, *fitted, *((1, 50 * b, [a, b], True) for a, b in corners))
+    learner = BoostedTrees(depth=1, row_share=1, most_trees=4, least_trees=0)
+    patient, hasty = learner.fit(rows), replace(learner, patience=3).fit(rows)
+    errors = [row[-1] for row in patient.curve]
+    assert errors[4] < errors[0] < errors[1] < errors[2] < errors[3] and patient.n_trees == 4
+    assert [row[3] for row in hasty.curve] == ["kept", *["discarded"] * 3, "not_run"] and hasty.n_trees == 0
+
+
 def test_reloaded_models_score_like_the_originals(tables):
     rows = by_hand.frame(USABLE_ROWS, tables[1]).sort_values("row_id")
     test = rows[rows.split == "test"]
@@ -208,6 +275,17 @@ def test_a_network_from_files_is_saved_with_its_losses(spark, tmp_path):
     assert sorted(row.epoch for row in spark.read.parquet(f"{tmp_path}/model/losses").collect()) == [1, 2]
 
 
+def test_a_plain_train_file_with_two_labels_gives_a_network_with_two_outputs(spark, tmp_path):
+    inputs = np.random.default_rng(0).normal(size=(4000, 2))
+    labels = inputs @ [[1, -3], [2, 0.5]] + [0, 7]
+    np.savetxt(tmp_path / "train.csv", np.hstack([labels, inputs]), delimiter=",")
+    network = DenseNetwork((4,), epochs=6, rate=0.003, batch_size=8, dropout=0)
+    model = training.train_from_files(spark, str(tmp_path), f"{tmp_path}/model", 2, network, n_labels=2)
+    assert model.sizes() == {"layer_sizes": [2, 4, 2]}
+    scored = model.transform(small_table(spark, [([1.0, 1.0],)], "inputs ARRAY<DOUBLE>"))
+    assert scored.first().prediction == pytest.approx([3, 4.5], abs=1e-3)
+
+
 @pytest.mark.parametrize("settings", [{"hidden": ()}, {"hidden": (4, 0)}, {"epochs": 0}, {"dropout": 1}])
 def test_senseless_networks_are_refused(settings):
     with pytest.raises(ValueError):

@@ -30,6 +30,7 @@ STATED_IN_SQL = {
     ingest.decode_kline_payloads: ingest_sql.DECODED_KLINES,
     ingest.audit_kline_pages: ingest_sql.PAGE_AUDIT,
     ingest.ingest_klines_to_daily_files: ingest_sql.DAILY_FILES,
+    ingest.ingest_recent_local_days: ingest_sql.RECENT_NEW_YORK_LINES,
     ingest.load_daily_bar_files: ingest_sql.FILE_BARS,
     ingest.bar_file_manifest: ingest_sql.FILE_MANIFEST,
     ingest.upsert_downloaded_bars: ingest_sql.MERGED_BARS,
@@ -97,6 +98,7 @@ STATED_IN_SQL = {
     evaluation.read_summary_documents: evaluation_sql.SUMMARY_RESULTS,
     evaluation.experiment_metric_table: evaluation_sql.METRIC_TABLE,
     evaluation.compare_with_benchmark: evaluation_sql.RESULTS_AGAINST_BENCHMARK,
+    evaluation.compare_with_strict_benchmark: evaluation_sql.RESULTS_AGAINST_STRICT_BENCHMARK,
     streams.stream_kline_ingest: ingest_sql.DECODED_KLINES,
     streams.stream_ticks_to_bars: ingest_sql.BARS_FROM_TICKS,
     streams.stream_rolling_features: streams_sql.ROLLING_FEATURE_TABLE,

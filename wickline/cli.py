@@ -6,23 +6,26 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from dataclasses import asdict, replace
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.models.affine import load_networks
 from wickline.models.network import DenseNetwork
 from wickline.models.scoring import load_model, saved_prediction_series
-from wickline.operators.datasets import TRAIN_RATIO
+from wickline.models.trees import CURVE_SCHEMA, BoostedTrees
+from wickline.operators.datasets import TRAIN_RATIO, usable_rows, with_held_out
 from wickline.operators.features import ALL_FEATURES, CORE_FEATURES, PRESETS
 from wickline.operators.signals import USUAL_HORIZONS, USUAL_SPANS, Spans
-from wickline.plans import analysis, ingest, predictions, reports, training
+from wickline.plans import analysis, follow_ups, ingest, predictions, reports, training
 from wickline.plans.bar_store import DailyBars, MergedBars
 from wickline.plans.experiments import Experiment, experiments_from, learner_for, run_experiment, run_suite
 from wickline.plans.feature_store import FeatureStore
+from wickline.plans.follow_ups import STUDY_HORIZONS
 from wickline.session import build_session
 from wickline.sources.klines import decode_pages
-from wickline.sources.tables import read_table, write_table
+from wickline.sources.tables import read_table, small_table, write_table
 from wickline.streaming.bars import KlineIngest, RollingFeatures, TicksToBars
 from wickline.streaming.base import StreamJob
 from wickline.streaming.live import CrossoverAlerts, LivePredictions
@@ -39,12 +42,24 @@ def _whole_numbers(text: str) -> tuple[int, ...]:
     return tuple(int(number) for number in text.split(",") if number)
 
 
+def _tree_settings(text: str) -> dict[str, float]:
+    defaults = asdict(BoostedTrees())
+    settings = dict(setting.split("=") for setting in text.split(","))
+    if unknown := settings.keys() - defaults.keys():
+        raise argparse.ArgumentTypeError(f"unknown tree settings: {', '.join(sorted(unknown))}")
+    return {name: type(defaults[name])(value) for name, value in settings.items()}
+
+
 # How each parameter of a job is read from the command line, and its help text.
 _OPTIONS = {
     "algorithm": (str, "network, trees or linear"),
+    "as_of": (date.fromisoformat, "day before which the default 180 days lie; by default today in UTC"),
     "bars": (str, "Parquet table of bars; with loaded_at, each bar's latest version counts"),
     "batch_size": (int, "rows per training step"),
-    "data": (str, "folder of headerless training files, in split=... subfolders"),
+    "busy_above": (float, "60m_z_volume above which a bar counts as busy"),
+    "copies": (int, "copies of the network that train side by side and are averaged after each epoch"),
+    "data": (str, "folder with a headerless train.csv, or with such files in split=... subfolders"),
+    "day_hours": (_whole_numbers, "first and last UTC hour of the day session, such as 6,17"),
     "end": (date.fromisoformat, "first day that is left out, YYYY-MM-DD"),
     "epochs": (int, "passes over the rows; for trees, the most trees"),
     "every": (str, "keep running at this interval, such as '1 minute'; without it, stop when up to date"),
@@ -54,8 +69,9 @@ _OPTIONS = {
     "force": (bool, "replace finished output"),
     "hidden": (_whole_numbers, "widths of the hidden layers, such as 8,6"),
     "horizon": (int, "bars that the label looks ahead"),
-    "horizons": (_whole_numbers, "bars ahead at which signals are judged, such as 1,10,60"),
+    "horizons": (_whole_numbers, "bars ahead at which to predict or judge, such as 1,10,60"),
     "keep_untraded": (bool, "keep bars without volume too"),
+    "labels": (int, "number of labels at the start of each line, and so of outputs"),
     "landing": (str, "folder in which Parquet files arrive"),
     "matrix": (str, "Parquet table of labelled rows"),
     "model": (str, "folder of the saved model"),
@@ -71,9 +87,12 @@ _OPTIONS = {
     "specs": (str, "Parquet table of experiment specifications"),
     "start": (date.fromisoformat, "first day, YYYY-MM-DD"),
     "store": (str, "folder of the stored table"),
+    "strict": (bool, "count only the rule's real signals as hits"),
     "symbol": (str, "only this symbol"),
+    "trees": (_tree_settings, f"settings such as depth=4,patience=20, from {', '.join(asdict(BoostedTrees()))}"),
     "units": (str, "Parquet table of saved networks' units"),
     "width": (int, "number of model inputs"),
+    "zone": (str, "time zone of the written times and days, such as America/New_York"),
 }
 
 
@@ -84,9 +103,10 @@ def job(function: Callable) -> Callable:
 
 
 @job
-def download(spark, pages, output, symbol=None, start=None, end=None):
-    """Turn landed kline pages into one CSV file per symbol and day."""
-    return ingest.pages_to_daily_files(read_table(spark, pages, "kline_pages"), output, symbol, start, end)
+def download(spark, pages, output, symbol=None, start=None, end=None, as_of=None, zone="UTC"):
+    """Turn landed kline pages into one CSV file per symbol and day, by default for the last 180 days."""
+    pages, as_of = read_table(spark, pages, "kline_pages"), as_of or end or datetime.now(UTC).date()
+    return ingest.recent_pages_to_local_days(pages, output, as_of, zone, symbol, start, end)
 
 
 @job
@@ -159,16 +179,48 @@ def export(spark, bars, output, features=CORE_FEATURES, horizon=1, ratio=TRAIN_R
 
 
 @job
-def train(spark, data, model, width=13, hidden=(8, 6), epochs=10, rate=0.001, batch_size=64, seed=1):
+def train(spark, data, model, width=13, labels=1, hidden=(8, 6), epochs=10, rate=0.001, batch_size=64, seed=1, copies=8):
     """Train the dense network on headerless CSV, or go on training it after a stop."""
-    training.train_from_files(spark, data, model, width, DenseNetwork(hidden, epochs, rate, batch_size, seed))
+    network = DenseNetwork(hidden, epochs, rate, batch_size, seed, copies=copies)
+    training.train_from_files(spark, data, model, width, network, labels)
 
 
 @job
-def experiment(spark, bars, output, algorithm="network", features=CORE_FEATURES, horizon=1, hidden=(8, 6), epochs=100):
+def boost(spark, matrix, model, width=13, trees=None):
+    """Fit boosted trees on a stored matrix, and show the fitted and held-out error after each tree."""
+    rows = with_held_out(usable_rows(read_table(spark, matrix, "labeled_rows"), width))
+    fitted = training.fit_and_save(rows, BoostedTrees(**trees or {}), model)
+    return small_table(spark, fitted.curve if fitted else [], CURVE_SCHEMA)
+
+
+@job
+def experiment(
+    spark, bars, output, algorithm="network", features=CORE_FEATURES, horizon=1, hidden=(8, 6), epochs=100, trees=None
+):
     """Go from bars to a saved model and its train and test metrics."""
-    chosen = Experiment(algorithm, learner_for(algorithm, hidden, epochs), features, horizon)
-    return run_experiment(spark.read.parquet(bars), chosen, output).metrics
+    if trees and algorithm != BoostedTrees.kind:
+        raise ValueError("tree settings need the algorithm trees")
+    learner = replace(learner_for(algorithm, hidden, epochs), **trees or {})
+    return run_experiment(spark.read.parquet(bars), Experiment(algorithm, learner, features, horizon), output).metrics
+
+
+@job
+def predict_horizons(spark, bars, output, features=CORE_FEATURES, horizons=STUDY_HORIZONS, hidden=(8, 6), epochs=100):
+    """Go from bars to one network that predicts several horizons at once."""
+    network = DenseNetwork(hidden, epochs)
+    return follow_ups.predict_horizons(spark.read.parquet(bars), output, network, features, horizons)
+
+
+@job
+def try_ideas(spark, bars, output, day_hours=(6, 17), busy_above=1.0):
+    """Test models for day and night, models by volume, and other symbols' moves against one plain model."""
+    return follow_ups.try_ideas(spark.read.parquet(bars), output, day_hours, busy_above)
+
+
+@job
+def study(spark, folder, output, horizons=STUDY_HORIZONS):
+    """Go from daily CSV files to each symbol's own models, set against the crossover rule."""
+    return write_table(follow_ups.study_folder(spark, folder, output, horizons), f"{output}/comparison")
 
 
 @job
@@ -198,10 +250,10 @@ def evaluate(spark, scores, matrix, output):
 
 
 @job
-def compare(spark, folder, specs, bars, output):
+def compare(spark, folder, specs, bars, output, strict=False):
     """Set the summary files under folder/symbol=... against the crossover rule."""
-    specs = read_table(spark, specs, "experiment_specs")
-    return write_table(reports.compare_summary_files(folder, specs, spark.read.parquet(bars)), f"{output}/comparison")
+    specs, archive = read_table(spark, specs, "experiment_specs"), spark.read.parquet(bars)
+    return write_table(reports.compare_summary_files(folder, specs, archive, strict), f"{output}/comparison")
 
 
 @job

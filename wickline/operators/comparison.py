@@ -25,11 +25,13 @@ def newest_runs(results: DataFrame) -> DataFrame:
     return aged.where("_age = 1").drop("_age")
 
 
-def against_benchmark(results: DataFrame, specs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def against_benchmark(results: DataFrame, specs: DataFrame, benchmark: DataFrame, strict: bool = False) -> DataFrame:
     """Each symbol's newest test results beside the rule's at the same horizon, ranked by accuracy.
 
     ``specs`` gives each experiment's horizon. Where it or the benchmark has none, the comparison is null.
+    With ``strict``, the rule's accuracy is its true hit rate, in which a silent bar is never a hit.
     """
+    accuracy = "strict_accuracy" if strict else "prediction_accuracy"
     best_first = "PARTITION BY symbol ORDER BY test_sign_accuracy DESC NULLS LAST"
     ranked = newest_runs(results).selectExpr(
         "*", f"IF(test_sign_accuracy IS NULL, NULL, rank() OVER ({best_first})) AS accuracy_rank"
@@ -46,7 +48,7 @@ def against_benchmark(results: DataFrame, specs: DataFrame, benchmark: DataFrame
         "test_correlation",
         "test_mse",
         "prediction_frequency AS benchmark_frequency",
-        "prediction_accuracy AS benchmark_accuracy",
-        "test_sign_accuracy > prediction_accuracy AS beats_benchmark",
+        f"{accuracy} AS {'benchmark_strict_accuracy' if strict else 'benchmark_accuracy'}",
+        f"test_sign_accuracy > {accuracy} AS beats_benchmark",
         "accuracy_rank",
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from wickline.operators.bars import priced_bars
 from wickline.operators.comparison import against_benchmark
 from wickline.operators.evaluation import prediction_pairs, train_test_metrics
+from wickline.operators.lookup import attach
 from wickline.operators.signals import crossover_metrics
 from wickline.schemas import SUMMARY_METRICS
 from wickline.sources.summaries import read_summary_files, summary_results, unreadable_documents, write_summary
@@ -26,11 +27,12 @@ def load_summaries(documents: DataFrame, output: str) -> DataFrame:
     return summary_results(documents)
 
 
-def compare_summaries(documents: DataFrame, specs: DataFrame, archive: DataFrame) -> DataFrame:
-    """Set each symbol's newest saved results against the crossover rule on that symbol's bars."""
-    return against_benchmark(summary_results(documents), specs, crossover_metrics(priced_bars(archive)))
+def compare_summaries(documents: DataFrame, specs: DataFrame, archive: DataFrame, strict: bool = False) -> DataFrame:
+    """Set each symbol's newest saved results against the crossover rule, which is scored for those symbols only."""
+    studied = attach(archive, documents.select("symbol").distinct(), ["symbol"])
+    return against_benchmark(summary_results(documents), specs, crossover_metrics(priced_bars(studied)), strict)
 
 
-def compare_summary_files(folder: str, specs: DataFrame, archive: DataFrame) -> DataFrame:
+def compare_summary_files(folder: str, specs: DataFrame, archive: DataFrame, strict: bool = False) -> DataFrame:
     """Run :func:`compare_summaries` on the JSON files under ``folder/symbol=...``."""
-    return compare_summaries(read_summary_files(archive.sparkSession, folder), specs, archive)
+    return compare_summaries(read_summary_files(archive.sparkSession, folder), specs, archive, strict)

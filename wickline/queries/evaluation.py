@@ -79,3 +79,9 @@ def compare_with_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each symbol's newest saved results against the crossover rule at the same horizon."""
     tables = (load_table(spark, sf_dir, name) for name in ("summary_documents", "experiment_specs", "minute_bars"))
     return reports.compare_summaries(*tables)
+
+
+def compare_with_strict_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each symbol's newest saved results against the rule's true hit rate, in which silent bars are never hits."""
+    tables = (load_table(spark, sf_dir, name) for name in ("summary_documents", "experiment_specs", "minute_bars"))
+    return reports.compare_summaries(*tables, strict=True)

@@ -104,3 +104,10 @@ SELECT symbol, experiment, run_id, horizon, test_sign_accuracy, test_correlation
 FROM newest this LEFT JOIN experiment_specs USING (experiment)
 LEFT JOIN ({CROSSOVER_BENCHMARK}) USING (symbol, horizon)
 """
+
+RESULTS_AGAINST_STRICT_BENCHMARK = f"""
+SELECT symbol, experiment, run_id, horizon, test_sign_accuracy, test_correlation, test_mse, benchmark_frequency,
+       strict_accuracy AS benchmark_strict_accuracy, test_sign_accuracy > strict_accuracy AS beats_benchmark,
+       accuracy_rank
+FROM ({RESULTS_AGAINST_BENCHMARK}) LEFT JOIN ({CROSSOVER_BENCHMARK}) USING (symbol, horizon)
+"""

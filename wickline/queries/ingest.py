@@ -33,6 +33,12 @@ def ingest_klines_to_daily_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ingest.pages_to_daily_files(load_table(spark, sf_dir, "kline_pages"), scratch_folder(spark, "download"))
 
 
+def ingest_recent_local_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the last 180 days of 2024 as daily files in New York time, and read their lines back."""
+    pages, output = load_table(spark, sf_dir, "kline_pages"), scratch_folder(spark, "download")
+    return ingest.recent_pages_to_local_days(pages, output, as_of=date(2025, 1, 1), zone="America/New_York")
+
+
 def load_daily_bar_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily CSV files as one numbered series of traded bars per symbol."""
     return ingest.load_bar_lines(load_table(spark, sf_dir, "bar_file_lines"), scratch_folder(spark, "load"))

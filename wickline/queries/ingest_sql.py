@@ -83,6 +83,15 @@ SELECT symbol, date_time::DATE AS bar_date, count(*) AS n_bars, min(date_time) A
 FROM ({DECODED_KLINES}) GROUP BY ALL
 """
 
+# From July to December 2024, New York's clocks changed once: from UTC-4 to UTC-5 on 3 November at 06:00 UTC.
+RECENT_NEW_YORK_LINES = f"""
+WITH local AS (
+    SELECT * REPLACE (date_time - INTERVAL 1 HOUR * IF(date_time < '2024-11-03 06:00:00', 4, 5) AS date_time)
+    FROM ({DECODED_KLINES}) bars WHERE bars.date_time >= '2024-07-05' AND bars.date_time < '2025-01-01'
+)
+SELECT symbol, date_time::DATE AS bar_date, date_time, {", ".join(BAR_VALUES)} FROM local
+"""
+
 _SPLIT_LINES = r"SELECT *, string_split(regexp_replace(line, '\r$', ''), ',') AS fields FROM bar_file_lines"
 
 _FILES = rf"""

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.models import linear
 from wickline.models.linear import LeastSquares
 from wickline.models.network import LOSS_SCHEMA, DenseNetwork
-from wickline.models.trees import BoostedTrees
+from wickline.models.trees import CURVE_SCHEMA, BoostedTrees
 from wickline.operators.datasets import usable_rows, with_held_out
 from wickline.operators.evaluation import regression_metrics
-from wickline.plans import predictions, training
+from wickline.plans import follow_ups, ingest, predictions, training
 from wickline.plans.experiments import Experiment, experiments_from, run_experiment, run_suite
 from wickline.queries.datasets import MATRIX_WIDTH
 from wickline.sources.tables import load_table, small_table, write_table
@@ -59,6 +59,13 @@ def fit_boosted_trees(spark: SparkSession, sf_dir: str) -> DataFrame:
     return training.scored(rows, model).select("row_id", "split", "held_out", "label", "prediction")
 
 
+def boosting_learning_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fitted and held-out error after every tree on the stored matrix, and where patience runs out."""
+    rows = with_held_out(_usable_matrix(spark, sf_dir))
+    model = training.fit_and_save(rows, BoostedTrees(least_trees=0), scratch_folder(spark, "tree-model"))
+    return small_table(spark, model.curve if model else [], CURVE_SCHEMA)
+
+
 def train_network_from_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hand the stored matrix over as files, train the network on them, and score with the saved copy."""
     folder = scratch_folder(spark, "network")
@@ -126,3 +133,21 @@ def run_experiment_suite(spark: SparkSession, sf_dir: str) -> DataFrame:
     specs = load_table(spark, sf_dir, "experiment_specs")
     metrics = run_suite(_archive(spark, sf_dir), experiments_from(specs), scratch_folder(spark, "suite"))
     return specs.select("experiment", "algorithm", "horizon").join(metrics, "experiment")
+
+
+def multi_output_network(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """From bars to one network that predicts the price change 1, 5 and 10 bars ahead at once."""
+    output = scratch_folder(spark, "experiment")
+    return follow_ups.predict_horizons(_archive(spark, sf_dir), output, DenseNetwork(epochs=100))
+
+
+def follow_up_experiments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether models for day and night, models by volume, or other symbols' moves predict better than one model."""
+    return follow_ups.try_ideas(_archive(spark, sf_dir), scratch_folder(spark, "ideas"))
+
+
+def study_from_daily_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """From the daily files to each symbol's own models, set against the crossover rule on the same test bars."""
+    output = scratch_folder(spark, "study")
+    bars = ingest.load_bar_lines(load_table(spark, sf_dir, "bar_file_lines"), output, keep_untraded=True)
+    return follow_ups.study_symbols(bars, output)
