@@ -13,7 +13,7 @@ from wickline.llm.decontamination import drop_contaminated, split_items
 from wickline.llm.mixing import sample_mix
 from wickline.llm.near_dedup import drop_near_duplicates
 from wickline.llm.quality import drop_junk, fit_quality_model
-from wickline.llm.recipe import MIX_BUDGET, MIX_MAX_EPOCHS, N_SHARDS, NEAR_DUPLICATES, load_corpus_table, source_weights
+from wickline.llm.recipe import MIX_BUDGET, MIX_MAX_EPOCHS, N_SHARDS, load_corpus_table, source_weights
 from wickline.llm.sharding import shuffle_into_shards
 from wickline.workspace import scratch_folder
 
@@ -24,8 +24,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep one row: that with the least id. Texts without words form no group."""
-    return drop_near_duplicates(docs, NEAR_DUPLICATES)
+    """Of each group linked by 80% similarity, keep one row with the least id. Texts without words form no group."""
+    return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
