@@ -73,7 +73,7 @@ def test_planted_items_are_found_and_clean_documents_are_not(spark, index_bytes)
         "B an Jupiter": [],
     }
     cases = [(passage, lead) for passage in planted for lead in (0, 50, 63, 120)]
-    rows = [(n, f"{prose(n, lead)} {passage} {prose(1000 + n, n % 3 * 70)}", "a") for n, (passage, lead) in enumerate(cases)]
+    rows = [(n, f"{prose(n, lead)} {core} {prose(1000 + n, n % 3 * 70)}", "a") for n, (core, lead) in enumerate(cases)]
     found = find_leaks(documents(spark, rows), small_table(spark, BENCHMARK, ITEMS), index_bytes=index_bytes).collect()
     assert len(found) == len(rows)
     for row in found:
@@ -101,4 +101,5 @@ def test_the_last_sentence_of_an_item_is_its_answer(spark):
 def test_no_documents_or_no_usable_items(spark):
     assert find_leaks(documents(spark, []), small_table(spark, BENCHMARK, ITEMS)).count() == 0
     for items in ([], [(1, None, "")]):
-        assert drop_contaminated(documents(spark, odd_rows()), small_table(spark, items, ITEMS)).count() == len(odd_rows())
+        kept = drop_contaminated(documents(spark, odd_rows()), small_table(spark, items, ITEMS))
+        assert kept.count() == len(odd_rows())

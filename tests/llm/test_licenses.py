@@ -49,9 +49,9 @@ def test_damaged_notices_match_exactly_if_enough_shingles_are_left():
 
 
 def test_enough_bands_for_the_least_similar_match():
-    rule = MatchRule()
     # 16 of 20 shingles in a window of 64 give a similarity of 16 / 68.
-    assert (1 - (16 / 68) ** 2) ** rule.bands_needed(20, 64) <= 1e-6 < (1 - (16 / 68) ** 2) ** (rule.bands_needed(20, 64) - 1)
+    n_bands, band_misses = MatchRule().bands_needed(20, 64), 1 - (16 / 68) ** 2
+    assert band_misses**n_bands <= 1e-6 < band_misses ** (n_bands - 1)
 
 
 def test_odd_rows_and_a_notice_at_the_end_of_a_long_text(spark):

@@ -40,7 +40,8 @@ def groups_by_brute_force(texts: list[str | None], least_percent: int) -> Counte
 
 def related_texts() -> list[str | None]:
     """A crowd of edited copies, a chain, a pair just at and one just below 85%, shared boilerplate, and odd texts."""
-    rng, stem, chain, counted = random.Random(1), prose(1, 130).split(), prose(2, 300).split(), list(map(str, range(99)))
+    rng = random.Random(1)
+    stem, chain, counted = prose(1, 130).split(), prose(2, 300).split(), list(map(str, range(99)))
     texts = [" ".join("new" if rng.random() < 0.018 else word for word in stem) for _ in range(60)]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 120, 6)]
     texts += [" ".join(counted[start:end]) for start, end in [(0, 24), (0, 21), (50, 73), (50, 70)]]

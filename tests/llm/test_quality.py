@@ -27,7 +27,8 @@ def statistics_by_hand(text: str | None) -> tuple[int, ...]:
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
     repeated = {start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(3)}
-    among = [sum(map(text.count, chars)) for chars in ("#*$%&|<>", string.ascii_uppercase, string.punctuation + "\0\x1c")]
+    kinds = ["#*$%&|<>", string.ascii_uppercase, string.punctuation + "\0\x1c"]
+    among = [sum(map(text.count, characters)) for characters in kinds]
     return len(words), sum(map(len, words)), among[0], len(lines) - len(set(lines)), len(repeated), *among[1:]
 
 

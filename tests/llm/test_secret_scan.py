@@ -20,7 +20,8 @@ def made_up_documents(ids: range) -> list[tuple]:
     rows = []
     for n in ids:
         rng = random.Random(n)
-        mixed, hexadecimal = ("".join(rng.choices(chars, k=32)) for chars in (string.ascii_letters + "0123", "0123abcd"))
+        mixed = "".join(rng.choices(string.ascii_letters + "0123", k=32))
+        hexadecimal = "".join(rng.choices("0123abcd", k=32))
         secrets = [f'token = "{hexadecimal}"', f"password={mixed[:12]}", f"ghp_{mixed}", f"db://me:{mixed[:10]}@host"]
         decoys = [f"commit {hexadecimal}", "password=your_password_here", "DefaultRequestHandler", str(10**17 + n)]
         planted = rng.choice(secrets if n % 2 else decoys)

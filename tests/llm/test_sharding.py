@@ -35,7 +35,8 @@ def test_places_are_those_of_swapping_step_by_step(spark):
 
 
 def test_all_orders_are_about_equally_likely(spark):
-    orders = Counter(tuple(row.places) for row in fisher_yates(spark.range(2400).selectExpr("id AS bucket", "4L AS n"), 1).collect())
+    buckets = spark.range(2400).selectExpr("id AS bucket", "4L AS n")
+    orders = Counter(tuple(row.places) for row in fisher_yates(buckets, seed=1).collect())
     assert len(orders) == 24 and 60 < min(orders.values()) and max(orders.values()) < 140
 
 
@@ -55,7 +56,8 @@ def test_the_order_is_random_and_depends_on_the_seed_alone(spark, awkward_spark)
 def test_texts_are_shuffled_once_and_never_reach_python(spark, data_dir):
     sharded = shuffle_into_shards(spark.read.parquet(str(data_dir / "sf0.001" / "documents.parquet")), 4)
     plan = sharded._sc._jvm.PythonSQLUtils.explainString(sharded._jdf.queryExecution(), "formatted")
-    assert len(re.findall(r"\) Exchange\nInput .*\b(?:text|_1)#", plan)) == 1 and not re.search("Python|Pandas|Arrow", plan)
+    assert len(re.findall(r"\) Exchange\nInput .*\b(?:text|_1)#", plan)) == 1
+    assert not re.search("Python|Pandas|Arrow", plan)
 
 
 def test_odd_and_repeated_rows_come_back_from_the_files(spark, tmp_path):

@@ -45,7 +45,8 @@ def test_shingles_stay_within_their_texts(texts, width):
 @given(texts, st.integers(0, 6))
 def test_byte_grams_mark_both_ends_of_a_text(texts, depth):
     padded = [b"\xff" * depth + (text or "").encode() + b"\xff" for text in texts]
-    expected = [int.from_bytes(text[at : at + depth + 1], "little") for text in padded for at in range(len(text) - depth)]
+    grams = [text[at : at + depth + 1] for text in padded for at in range(len(text) - depth)]
+    expected = [int.from_bytes(gram, "little") for gram in grams]
     assert Chunk(pa.array(texts, pa.string())).byte_grams(depth).tolist() == expected
 
 

@@ -92,7 +92,7 @@ def split_items(benchmark: DataFrame) -> DataFrame:
 
 def _item_groups(items: DataFrame, most_bytes: int) -> Iterator[pa.Table]:
     """The distinct items in groups, each measured before it is fetched."""
-    items = materialize(items.select("item_id", F.col("question").cast("string"), F.col("answer").cast("string")).distinct())
+    items = materialize(items.selectExpr("item_id", "string(question)", "string(answer)").distinct())
     size = F.expr("sum(octet_length(concat_ws(' ', question, answer)) + 16) AS size")
     n_groups = 1
     while True:

@@ -50,4 +50,5 @@ def restore(carried: DataFrame, rows: DataFrame, *results: str) -> DataFrame:
     """Undo :func:`carry` and keep the result columns, which replace input columns of their names."""
     replaced = {name.lower() for name in results}
     names = zip(carried_names(rows), rows.columns)
-    return carried.select(*(F.col(place).alias(name) for place, name in names if name.lower() not in replaced), *results)
+    kept = [F.col(place).alias(name) for place, name in names if name.lower() not in replaced]
+    return carried.select(*kept, *results)

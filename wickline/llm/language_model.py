@@ -26,9 +26,7 @@ _END_TOKEN = 0
 _TABULATED_HALVES = 64
 
 
-def score_texts(
-    docs: DataFrame, held_out: Column, depth: int = 4, broadcast_keys: int = BROADCAST_KEYS
-) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, depth: int = 4, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
     """Learn from the documents (``doc_id``, ``text``) that are not held out, and score them all.
 
     A to Z count as lower case. The model is fixed while it scores. One row per input row has
@@ -104,8 +102,8 @@ def _levels_from_leaves(decisions: DataFrame, depth: int) -> list[DataFrame]:
     )
     levels = [materialize(leaves.withColumns({"log_weighted": log_own, "own_weight": F.lit(1.0)}))]
     for _ in range(depth):
-        parents = levels[-1].groupBy(F.expr("node >> 8 AS node"))
-        parents = parents.agg(*map(F.expr, ["sum(zeros) AS zeros", "sum(ones) AS ones", "sum(log_weighted) AS log_split"]))
+        sums = map(F.expr, ["sum(zeros) AS zeros", "sum(ones) AS ones", "sum(log_weighted) AS log_split"])
+        parents = levels[-1].groupBy(F.expr("node >> 8 AS node")).agg(*sums)
         parents = parents.withColumn("log_own", log_own).selectExpr(
             "node",
             "zeros",

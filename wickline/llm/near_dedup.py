@@ -100,9 +100,10 @@ def _grouped(docs: DataFrame, rule: NearDuplicateRule, cell_size: CellSize) -> D
         return struct_array(n_shingles=sizes, keys=keys)
 
     rows = docs.select("doc_id", "text", fingerprint(F.col("text")).alias("node"))
-    signed = rows.select("doc_id", "node", per_text(sign, "n_shingles long, keys array<long>", F.col("text")).alias("s"))
-    signed = signed.groupBy("node").agg(*map(F.expr, ["min(doc_id) AS least_id", "count(*) AS copies", "first(s) AS s"]))
-    signed = materialize(signed.selectExpr("node", "least_id", "copies", "s.*", "monotonically_increasing_id() AS serial"))
+    sketch = per_text(sign, "n_shingles long, keys array<long>", F.col("text")).alias("sketch")
+    of_copies = map(F.expr, ["min(doc_id) AS least_id", "count(*) AS copies", "first(sketch) AS sketch"])
+    signed = rows.select("doc_id", "node", sketch).groupBy("node").agg(*of_copies)
+    signed = materialize(signed.selectExpr("* EXCEPT (sketch)", "sketch.*", "monotonically_increasing_id() AS serial"))
 
     least_collisions = rule.least_collisions()
     make_join = partial(SignatureJoin, rule, least_collisions)

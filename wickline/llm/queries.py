@@ -10,17 +10,9 @@ from wickline.llm.language_model import score_texts
 from wickline.llm.licenses import scan_licenses
 from wickline.llm.line_dedup import dedup_lines
 from wickline.llm.mixing import mix_sources
-from wickline.llm.near_dedup import near_duplicate_groups
+from wickline.llm.near_dedup import NearDuplicateRule, near_duplicate_groups
 from wickline.llm.quality import fit_quality_model, judge_quality
-from wickline.llm.recipe import (
-    MIX_BUDGET,
-    MIX_MAX_EPOCHS,
-    N_SHARDS,
-    NEAR_DUPLICATES,
-    URL_RULES,
-    load_corpus_table,
-    source_weights,
-)
+from wickline.llm.recipe import MIX_BUDGET, MIX_MAX_EPOCHS, N_SHARDS, URL_RULES, load_corpus_table, source_weights
 from wickline.llm.sharding import shuffle_into_shards, write_shards
 from wickline.llm.url_filter import filter_urls
 from wickline.workspace import scratch_folder
@@ -84,5 +76,5 @@ def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's group of near duplicates, and whether it is the one that is kept."""
-    return near_duplicate_groups(load_corpus_table(spark, sf_dir, "documents"), NEAR_DUPLICATES)
+    """Each document's group of near duplicates at 85% similarity, and whether it is the one that is kept."""
+    return near_duplicate_groups(load_corpus_table(spark, sf_dir, "documents"), NearDuplicateRule(least_percent=85))

@@ -7,14 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.llm.near_dedup import NearDuplicateRule
 from wickline.llm.url_filter import ALLOW, BLOCK, UrlRule
 from wickline.operators.ranking import number_rows
 
 MIX_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 MIX_MAX_EPOCHS = 2.0
-NEAR_DUPLICATES = NearDuplicateRule(least_percent=85)
 N_SHARDS = 24
 URL_RULES = (
     UrlRule(BLOCK, "net", "/"),

@@ -24,11 +24,15 @@ from wickline.workspace import materialize
 CONTEXT_CHARS = 40
 
 # What comes right before a value that is assigned to a telling name, or that is the password in a URL.
-_NAME_LEAD = r"""(?i:pass(?:word|wd|phrase)?|pwd|secret|token|key|auth|credential)s?["']?[ \t]{0,4}[:=][ \t]{0,4}["']?"""
+_ASSIGNMENT = r"""["']?[ \t]{0,4}[:=]"""
+_NAME_LEAD = rf"""(?i:pass(?:word|wd|phrase)?|pwd|secret|token|key|auth|credential)s?{_ASSIGNMENT}[ \t]{{0,4}}["']?"""
 _URL_LEAD = r"://[^\s:/@]{1,64}:"
-# A long token that is neither a plain word nor part of one.
-_LONG_TOKEN = r"(?<![\w+/\x80-\x{FFFF}-])(?=[\w+/-]{16})(?![A-Za-z][a-z]*+(?![\w+/-]))[\w+/-]++={0,2}+"
-_CANDIDATE = rf"""{_NAME_LEAD}[^\s"']{{6,}}+|{_URL_LEAD}[^\s@/]{{4,}}+(?=@)|{_LONG_TOKEN}(?!["']?[ \t]{{0,4}}[:=])(?<!=(?=[\w"']))"""
+# A long token that is neither a plain word, nor part of one, nor the name in an assignment.
+_LONG_TOKEN = (
+    r"(?<![\w+/\x80-\x{FFFF}-])(?=[\w+/-]{16})(?![A-Za-z][a-z]*+(?![\w+/-]))[\w+/-]++={0,2}+"
+    rf"""(?!{_ASSIGNMENT})(?<!=(?=[\w"']))"""
+)
+_CANDIDATE = rf"""{_NAME_LEAD}[^\s"']{{6,}}+|{_URL_LEAD}[^\s@/]{{4,}}+(?=@)|{_LONG_TOKEN}"""
 _LEAD = rf"^(?:{_NAME_LEAD}|{_URL_LEAD})"
 
 # The published prefixes of common providers' keys.
@@ -121,8 +125,8 @@ def fit_secret_forest(
     marked = findings.select(columns).where("is_secret IS NOT NULL")
     sample = marked.orderBy(F.xxhash64(F.lit(seed), *columns)).limit(sample_rows)
     features = _features(dictionary)
-    sample = sample.select(*(value.alias(name) for name, value in features.items()), F.expr("double(is_secret) AS label"))
-    sample = materialize(sample)
+    named = [value.alias(name) for name, value in features.items()]
+    sample = materialize(sample.select(*named, F.expr("double(is_secret) AS label")))
     if sample.select("label").distinct().count() < 2:
         return SecretForest((1.0,), dictionary)
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(sample)

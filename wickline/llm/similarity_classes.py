@@ -28,6 +28,7 @@ from wickline.llm.components import connected_components
 from wickline.operators.lookup import attach, fits_broadcast
 from wickline.workspace import materialize
 
+_ROWS_AT_ONCE = 256
 _LINKS_PER_BATCH = 10_000
 
 
@@ -77,11 +78,12 @@ def similarity_classes(postings: DataFrame, texts: DataFrame, make_join: JoinMak
 def _settle(postings: DataFrame, texts: DataFrame, size: CellSize) -> DataFrame:
     """Give each listed text a ``cell``: the lowest node in its lists, and a part if many texts follow that node."""
     lists = postings.groupBy("key").agg(F.expr("min(node) AS leader"), F.expr("count(*) AS n")).where("n > 1")
-    listed = attach(postings, lists, ["key"], counts="n")
-    homes = materialize(listed.groupBy("node").agg(F.expr("min(leader) AS leader"), F.expr("collect_list(key) AS keys")))
+    listed = attach(postings, lists, ["key"], counts="n").groupBy("node")
+    homes = materialize(listed.agg(F.expr("min(leader) AS leader"), F.expr("collect_list(key) AS keys")))
     if fits_broadcast(homes.select("node")):
         texts = texts.join(F.broadcast(homes.select("node")), "node", "semi")
-    members = materialize(texts.dropDuplicates(["node"]).join(homes, "node").withColumn("bytes", F.octet_length("text")))
+    members = texts.dropDuplicates(["node"]).join(homes, "node")
+    members = materialize(members.withColumn("bytes", F.octet_length("text")))
     crowds = members.groupBy("leader").agg(size.parts_needed().alias("parts"), F.expr("count(*) AS n"))
     members = attach(members, crowds.where("parts > 1"), ["leader"], "left", counts="n")
     cell = "struct(leader, pmod(xxhash64(node), coalesce(parts, 1)) AS part) AS cell"
@@ -125,7 +127,8 @@ def _join_cells(
     visitors = visitors.join(members.drop("cell"), "node").withColumn("visits", F.lit(True))
 
     def link_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for at in range(0, len(batch), 256) for row in batch[at : at + 256].to_pylist())
+        pieces = (batch[at : at + _ROWS_AT_ONCE] for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
+        rows = (row for piece in pieces for row in piece.to_pylist())
         links = []
         for (_, number), tile in groupby(rows, itemgetter("cell", "tile")):
             links += _merging_links(list(tile), make_join, residents_probe=with_themselves and number == 0)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.llm.calibration import calibrate_threshold
@@ -77,7 +77,8 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a rule's verdict is {ALLOW} or {BLOCK}")
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
-    parts = pages.select("page_id", "url", F.translate(host, _CAPITALS, _CAPITALS.lower()).alias("host"), path.alias("path"))
+    host = F.translate(host, _CAPITALS, _CAPITALS.lower())
+    parts = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
     by_precedence = sorted(rules, key=lambda rule: (len(rule.name), rule.verdict == BLOCK), reverse=True)
     no_rule = F.lit(None).cast("struct<rule string, ruling string>")
     deciding = F.coalesce(*map(_if_it_fits, by_precedence), no_rule)
@@ -112,7 +113,7 @@ def likelihood_ratios(grams: DataFrame, order: int) -> DataFrame:
     return shorter.selectExpr("key", "occurrences", f"log2(p_{BLOCK} / p_{ALLOW}) AS bits")
 
 
-def _witten_bell(verdict: str, context) -> Column:
+def _witten_bell(verdict: str, context: WindowSpec) -> Column:
     count, backoff = F.col(verdict), F.col(f"p_{verdict}")
     seen, kinds = F.sum(count).over(context), F.count_if(count > 0).over(context)
     return F.coalesce(F.try_divide(count + kinds * backoff, seen + kinds), backoff)
