@@ -60,9 +60,10 @@ def test_each_idea_has_the_metrics_of_its_own_least_squares_fits(tables, tmp_pat
 
 
 def test_each_symbol_of_a_folder_is_studied_on_its_own(spark, tmp_path):
-    walks = {symbol: random_walk(symbol, minutes(count), 20) for symbol, count in [("LONG", 400), ("MID", 150), ("FEW", 9)]}
+    lengths = {"LONG": 400, "MID": 150, "FEW": 9}
+    walks = {symbol: random_walk(symbol, minutes(count), 20) for symbol, count in lengths.items()}
     odd_rows.write_tables(tmp_path, empty=True)
-    odd_rows.write_rows(tmp_path / "minute_bars.parquet", "minute_bars", [bar for walk in walks.values() for bar in walk])
+    odd_rows.write_rows(tmp_path / "minute_bars.parquet", "minute_bars", sum(walks.values(), []))
     (tmp_path / "daily").mkdir()
     for symbol, walk in walks.items():
         lines = [HEADER, *(",".join(map(str, bar[1:7])) for bar in walk)]

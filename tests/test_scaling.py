@@ -44,7 +44,7 @@ def test_all_features_stay_small_enough_for_the_jvm_to_compile(spark, odd_tables
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
-def test_labelling_takes_one_checkpoint_and_shuffles_only_the_edges_of_chunks(spark, odd_tables, final_plan, monkeypatch):
+def test_labelling_takes_one_checkpoint_and_shuffles_only_chunk_edges(spark, odd_tables, final_plan, monkeypatch):
     frame, stored = type(spark.range(0)), []
     checkpoint = frame.checkpoint
     monkeypatch.setattr(frame, "checkpoint", lambda rows: stored.append(rows) or checkpoint(rows))

@@ -231,7 +231,8 @@ def test_one_huge_close_leaves_every_mean_finite(spark, spike):
 
 def test_long_windows_borrow_across_many_chunks_and_from_history(awkward_spark):
     values = [float(t * t % 101) for t in range(700)]
-    bars = small_table(awkward_spark, [("A", START + t * t // 90 * MINUTE + t * MINUTE, x) for t, x in enumerate(values)], VALUES)
+    rows = [("A", START + (t + t * t // 90) * MINUTE, value) for t, value in enumerate(values)]
+    bars = small_table(awkward_spark, rows, VALUES)
     result = select_series(bars, {"sum": trailing_sum("x", 150), "later": following("x", 200)})
     assert in_time(result, "sum") == trailing_by_loop(values, 150, sum)
     assert in_time(result, "later") == values[200:] + [None] * 200

@@ -179,7 +179,9 @@ def export(spark, bars, output, features=CORE_FEATURES, horizon=1, ratio=TRAIN_R
 
 
 @job
-def train(spark, data, model, width=13, labels=1, hidden=(8, 6), epochs=10, rate=0.001, batch_size=64, seed=1, copies=8):
+def train(
+    spark, data, model, width=13, labels=1, hidden=(8, 6), epochs=10, rate=0.001, batch_size=64, seed=1, copies=8
+):
     """Train the dense network on headerless CSV, or go on training it after a stop."""
     network = DenseNetwork(hidden, epochs, rate, batch_size, seed, copies=copies)
     training.train_from_files(spark, data, model, width, network, labels)

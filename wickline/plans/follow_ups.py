@@ -58,7 +58,9 @@ def predict_horizons(
     return predictions
 
 
-def try_ideas(archive: DataFrame, output: str, day_hours: Sequence[int] = (6, 17), busy_above: float = 1.0) -> DataFrame:
+def try_ideas(
+    archive: DataFrame, output: str, day_hours: Sequence[int] = (6, 17), busy_above: float = 1.0
+) -> DataFrame:
     """Measure, per split, four ideas for predicting the next price change by least squares.
 
     ``base`` is one model. ``session`` has one for the UTC hours from the first to the last of
