@@ -7,6 +7,8 @@ those are called. No documents give no rows at any stage.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.llm.decontamination import drop_contaminated, split_items
@@ -15,6 +17,7 @@ from wickline.llm.near_dedup import drop_near_duplicates
 from wickline.llm.quality import drop_junk, fit_quality_model
 from wickline.llm.recipe import MIX_BUDGET, MIX_MAX_EPOCHS, N_SHARDS, load_corpus_table, source_weights
 from wickline.llm.sharding import shuffle_into_shards
+from wickline.session import build_session
 from wickline.workspace import scratch_folder
 
 
@@ -64,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         result.write.parquet(f"{output}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to shuffled training shards.")
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    options = parser.parse_args()
+    shards = run(build_session("corpus pipeline"), options.tables, options.output)
+    shards.groupBy("shard").count().orderBy("shard").show(N_SHARDS)
+
+
+if __name__ == "__main__":
+    main()
