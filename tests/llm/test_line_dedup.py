@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -19,6 +20,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
+from wickline.llm import shared_keys
 from wickline.llm.edit_distance import within_edits
 from wickline.llm.line_dedup import SubstringKeys, dedup_lines
 from wickline.llm.similarity_classes import CellSize
@@ -54,12 +56,24 @@ def test_the_longer_of_two_close_lines_probes_a_segment_of_the_shorter(max_edits
     for n in range(400):
         line = prose(n, 20)[: rng.randint(3 * max_edits + 1, 40)]
         pair = sorted([line, edited(line, max_edits, rng)], key=len)
-        shorter, longer = keys_of(pa.array(pair)).to_pylist()
+        shorter, longer = keys_of(pa.array(pair)).tolist()
         assert set(shorter[: max_edits + 1]) & set(longer) and within_edits(*pair, max_edits)
 
 
+def test_a_key_that_every_text_has_is_found_whole_and_unshared_keys_are_not(spark, monkeypatch):
+    def keys_of(texts):
+        return np.array([[0, int(text) + 1 << 50] for text in texts.to_pylist()], np.uint64)
+
+    monkeypatch.setattr(shared_keys, "_ENTRIES_AT_ONCE", 1000)
+    texts = spark.range(6000, numPartitions=4).selectExpr("string(id % 3000) AS text")
+    texts = texts.selectExpr("text", "rpad(binary(text), 12, X'00') AS node")
+    found = shared_keys.shared_keys(texts, keys_of, n_indexed=1, n_keys=12_000).collect()
+    assert sorted(map(tuple, found)) == sorted((0, str(n).encode().ljust(12, b"\0")) for n in range(3000))
+
+
 @pytest.mark.parametrize("max_edits, cell_size", [(2, CellSize()), (3, CellSize(rows=3))])
-def test_one_line_of_each_class_stays(spark, awkward_spark, max_edits, cell_size):
+def test_one_line_of_each_class_stays(spark, awkward_spark, monkeypatch, max_edits, cell_size):
+    monkeypatch.setattr(shared_keys, "_ENTRIES_AT_ONCE", 300)
     rng = random.Random(max_edits)
     stems = [prose(n, 9)[: 17 + 2 * n] for n in range(7)] + ["", " \r", "Home"]
     texts = [[edited(rng.choice(stems), rng.randint(0, 3), rng) for _ in range(5)] for _ in range(40)]

@@ -7,6 +7,7 @@ for this. The texts of the few lines that meet another are then fetched and veri
 
 from __future__ import annotations
 
+import string
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
@@ -17,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.edit_distance import own_segments, probes, within_edits
-from wickline.llm.frames import WORD, carry, fingerprint, once, per_text, restore
+from wickline.llm.frames import carry, fingerprint, once, restore
+from wickline.llm.shared_keys import shared_keys
 from wickline.llm.similarity_classes import CellSize, similarity_classes
-from wickline.llm.texts import CHUNK_BYTES, list_array, offsets, scramble, tagged
+from wickline.llm.texts import CHUNK_BYTES, offsets, scramble, tagged
 from wickline.operators.lookup import attach, salted_join
 from wickline.workspace import materialize
 
@@ -43,13 +45,16 @@ def dedup_lines(
     if max_edits < 0 or least_chars <= 2 * max_edits:
         raise ValueError("max_edits must not be negative, and least_chars must be more than twice as much")
     lines = docs.select(_document_key().alias("doc"), F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    lines = lines.where(F.col("text").rlike(WORD.removesuffix("+"))).withColumn("node", fingerprint(F.col("text")))
+    lines = lines.where(F.btrim("text", F.lit(string.whitespace)) != "").withColumn("node", fingerprint(F.col("text")))
+    places = materialize(lines.drop("text"))
+
     long_lines = lines.select("node", "text").where(F.substring("text", least_chars, 1) != "")
-    postings = _segment_postings(long_lines, max_edits)
+    keys_of = SubstringKeys(max_edits)
+    postings = shared_keys(long_lines, keys_of, max_edits + 1, places.count() * keys_of.per_line)
     classes = similarity_classes(postings, long_lines, partial(SegmentJoin, max_edits), cell_size)
 
     rows = carry(docs, doc=_document_key(), text=F.col("text"))
-    rows = attach(rows, _removals(lines.drop("text"), classes), ["doc"], "left")
+    rows = attach(rows, _removals(places, classes), ["doc"], "left")
     rows = rows.withColumn("removed", F.coalesce("removed", F.array()))
     rows = rows.select("*", once(F.split("text", "\n")).alias("lines"))
     staying = "transform(array_except(sequence(0, size(lines) - 1), removed.line_no), line_no -> lines[line_no])"
@@ -67,21 +72,9 @@ def _document_key() -> Column:
     return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), F.xxhash64("text").alias("content"))
 
 
-def _segment_postings(lines: DataFrame, max_edits: int) -> DataFrame:
-    """The lines under each key that is a segment of one line and is looked for by another."""
-    keyed = lines.select(
-        "node",
-        F.xxhash64("text").alias("content"),
-        per_text(SubstringKeys(max_edits), "array<long>", F.col("text")).alias("keys"),
-    ).selectExpr("node", "content", "posexplode_outer(keys) AS (place, key)")
-    is_met = f"min(content) < max(content) AND min(place) <= {max_edits} AS is_met"
-    met = keyed.groupBy("key").agg(F.expr(is_met), F.expr("count(*) AS n")).where("is_met").drop("is_met")
-    return attach(keyed.select("key", "node"), met, ["key"], counts="n").select("key", "node").distinct()
-
-
-def _removals(lines: DataFrame, classes: DataFrame) -> DataFrame:
+def _removals(places: DataFrame, classes: DataFrame) -> DataFrame:
     """Per document, the lines that are not the first of their class."""
-    lines = attach(materialize(lines), classes, ["node"], "left")
+    lines = attach(places, classes, ["node"], "left")
     lines = lines.selectExpr("coalesce(component, node) AS class", "struct(doc, line_no) AS place")
     firsts = lines.groupBy("class").agg(F.expr("min(place) AS kept"), F.expr("count(*) AS n")).where("n > 1")
     later = salted_join(lines, materialize(firsts), ["class"], counts="n").where("place > kept")
@@ -98,9 +91,10 @@ class SubstringKeys:
     def __init__(self, max_edits: int):
         self._max_edits = max_edits
         self._probes = list(dict.fromkeys(own_segments(max_edits) + probes(max_edits, range(max_edits + 1))))
+        self.per_line = len(self._probes)
         self._powers = self._inverse_powers = np.zeros(0, np.uint64)
 
-    def __call__(self, lines: pa.Array) -> pa.Array:
+    def __call__(self, lines: pa.Array) -> np.ndarray:
         points, first = _code_points(lines.to_pylist())
         if len(points) > len(self._powers):
             size = max(len(points), CHUNK_BYTES)
@@ -114,7 +108,7 @@ class SubstringKeys:
             start, end = first[:-1] + start, first[:-1] + end
             substring = (sums[end] - sums[start]) * self._inverse_powers[start]
             keys[:, column] = tagged(scramble(substring), length * (self._max_edits + 1) + probe.segment)
-        return list_array(keys.view(np.int64).ravel(), np.arange(len(lines) + 1) * len(self._probes))
+        return keys
 
 
 class SegmentJoin:
