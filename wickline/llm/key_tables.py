@@ -7,16 +7,17 @@ joined with the table. The sums are exact, and the join meets no hot key.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.frames import carry, per_text, restore
+from wickline.llm.frames import carried_names, per_text, restore
+from wickline.llm.key_index import KeyIndex
 from wickline.llm.texts import Chunk, chunk_slices, list_array, struct_array
 from wickline.workspace import materialize
 
@@ -51,19 +52,16 @@ def count_keys(docs: DataFrame, text: Column, keys_of: KeyMaker, **subsets: Colu
     member_bits = [F.when(inside, 1 << place).otherwise(0) for place, inside in enumerate(subsets.values())]
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n_held = [], 0
+        tallies = defaultdict(_Tally)
         for batch in batches:
-            for counted in _count_batch(batch, keys_of):
-                held.append(counted)
-                n_held += len(counted)
-                if n_held > 2 * _KEYS_HELD_BY_A_TASK:
-                    held = [_add_up(held)]
-                    n_held = len(held[0])
-                    if n_held > _KEYS_HELD_BY_A_TASK:
-                        yield from held.pop().to_batches(65_536)
-                        n_held = 0
-        if held:
-            yield from _add_up(held).to_batches(65_536)
+            memberships = batch["subsets"].to_numpy()
+            for part in chunk_slices(batch["text"]):
+                for membership in np.unique(memberships[part]):
+                    keys, _ = keys_of(Chunk(batch["text"][part].filter(memberships[part] == membership), lower=True))
+                    if tallies[membership].add(keys) > _KEYS_HELD_BY_A_TASK:
+                        yield from tallies.pop(membership).batches(membership)
+        for membership, tally in tallies.items():
+            yield from tally.batches(membership)
 
     tagged = docs.select(text.alias("text"), sum(member_bits, F.lit(0)).alias("subsets"))
     partial = tagged.mapInArrow(count_batches, "key long, subsets int, n long")
@@ -71,19 +69,25 @@ def count_keys(docs: DataFrame, text: Column, keys_of: KeyMaker, **subsets: Colu
     return partial.groupBy("key").agg(F.expr("sum(n) AS occurrences"), *sums)
 
 
-def _count_batch(batch: pa.RecordBatch, keys_of: KeyMaker) -> Iterator[pa.Table]:
-    memberships = batch["subsets"].to_numpy()
-    for subsets in np.unique(memberships):
-        texts = batch["text"].filter(memberships == subsets)
-        for part in chunk_slices(texts):
-            keys, _ = keys_of(Chunk(texts[part], lower=True))
-            distinct, counts = pa.array(keys.view(np.int64)).value_counts().flatten()
-            yield pa.table({"key": distinct, "subsets": np.full(len(distinct), subsets), "n": counts})
+class _Tally:
+    """The keys that a task has met, in order, and their counts."""
 
+    def __init__(self):
+        self._keys, self._counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-def _add_up(counts: list[pa.Table]) -> pa.Table:
-    sums = pa.concat_tables(counts).group_by(["key", "subsets"], use_threads=False).aggregate([("n", "sum")])
-    return pa.table({"key": sums["key"], "subsets": sums["subsets"], "n": sums["n_sum"]})
+    def add(self, keys: np.ndarray) -> int:
+        """Count these keys in, and return how many different ones are held."""
+        keys, counts = np.unique(keys.view(np.int64), return_counts=True)
+        places = np.searchsorted(self._keys, keys)
+        is_new = np.searchsorted(self._keys, keys, "right") == places
+        self._counts[places[~is_new]] += counts[~is_new]
+        self._keys = np.insert(self._keys, places[is_new], keys[is_new])
+        self._counts = np.insert(self._counts, places[is_new], counts[is_new])
+        return len(self._keys)
+
+    def batches(self, membership: np.int32) -> list[pa.RecordBatch]:
+        table = pa.table({"key": self._keys, "subsets": np.full(len(self._keys), membership), "n": self._counts})
+        return table.to_batches(65_536)
 
 
 def sum_over_keys(
@@ -102,7 +106,7 @@ def sum_over_keys(
 
     found_type = ", ".join(f"table_{place} {head.result_type}" for place, head in enumerate(heads))
     kept = docs.select(*keep)
-    rows = docs.select(*keep, per_text(look_up, found_type, text)).toDF(*carry(kept).columns, "found")
+    rows = docs.select(*keep, per_text(look_up, found_type, text)).toDF(*carried_names(kept), "found")
     if not all(head.is_whole for head in heads):
         # Ids may repeat, so rows are told apart by a serial number, which the checkpoint pins down.
         rows = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
@@ -123,21 +127,23 @@ class _FrequentKeys:
     """The rows of a table whose occurrences reach the lowest power of two that leaves few enough of them."""
 
     def __init__(self, table: KeyTable, most: int):
-        rows = table.rows.withColumn("octave", F.expr("floor(log2(occurrences))"))
+        rows = table.rows.withColumn("octave", F.expr("tinyint(log2(occurrences))"))
         octaves = sorted(rows.groupBy("octave").count().collect(), reverse=True)
         fitting = [row.octave for row, total in zip(octaves, np.cumsum([n for _, n in octaves])) if total <= most]
-        head = rows.where(F.col("octave").isin(fitting)).select("key", *table.values).toArrow()
+        head = rows.where(F.col("octave").isin(fitting)).select("key", "octave", *table.values).toArrow()
+        head = head.sort_by([("octave", "descending")])
         self.is_whole = len(fitting) == len(octaves)
         self.result_type = f"struct<n_keys long, missed array<long>, {', '.join(f'{v} double' for v in table.values)}>"
         self._keys_of = table.keys_of
-        self._keys = pd.Index(head["key"].to_numpy())
+        self._keys = KeyIndex(head["key"].to_numpy())
         # A key that is not found gets place -1, and so the appended zero.
         self._values = {name: np.append(head[name].to_numpy().astype(np.float64), 0.0) for name in table.values}
 
     def look_up(self, chunk: Chunk) -> pa.StructArray:
         keys, first = self._keys_of(chunk)
         keys = keys.view(np.int64)
-        places = self._keys.get_indexer(keys)
+        places = self._keys.places(keys)
         missed = np.flatnonzero(places < 0)
         sums = {name: np.add.reduceat(values[places], first[:-1]) for name, values in self._values.items()}
-        return struct_array(n_keys=np.diff(first), missed=list_array(keys[missed], np.searchsorted(missed, first)), **sums)
+        missed_keys = list_array(keys[missed], np.searchsorted(missed, first))
+        return struct_array(n_keys=np.diff(first), missed=missed_keys, **sums)
