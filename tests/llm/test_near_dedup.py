@@ -19,6 +19,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
+from wickline.llm import similarity_classes
 from wickline.llm.components import connected_components
 from wickline.llm.near_dedup import NearDuplicateRule, drop_near_duplicates, near_duplicate_groups
 from wickline.llm.similarity_classes import CellSize
@@ -71,6 +72,22 @@ def test_groups_are_those_of_all_exact_links(spark, awkward_spark, least_percent
     assert bag(groups) == groups_by_brute_force(texts, least_percent)
 
 
+def test_a_crowd_linked_only_through_its_original_travels_about_once(spark, monkeypatch):
+    rng, original, join_cells, n_visits = random.Random(2), prose(5, 140).split(), similarity_classes._join_cells, []
+    edits = [[], *(rng.sample(range(140), 2) for _ in range(1999))]
+    texts = [" ".join(f"x{n}" if at in own else w for at, w in enumerate(original)) for n, own in enumerate(edits)]
+
+    def counted(members, visits, *arguments, **options):
+        n_visits.append(visits.count())
+        return join_cells(members, visits, *arguments, **options)
+
+    monkeypatch.setattr(similarity_classes, "_join_cells", counted)
+    docs = documents(spark, [(n, text, "a") for n, text in enumerate(texts)])
+    groups = near_duplicate_groups(docs, NearDuplicateRule(85), CellSize(rows=50))
+    assert bag(groups, "component_id") == {(0,): 2000}
+    assert sum(n_visits) < 1.5 * 2000, n_visits
+
+
 def test_components_of_long_paths_and_stars(spark):
     rng = random.Random(0)
     nodes = rng.sample(range(1000), 150)
@@ -82,6 +99,11 @@ def test_components_of_long_paths_and_stars(spark):
     assert bag(found) == Counter((node, label) for node, label in enumerate(labels) if node != label)
 
 
+def test_planning_stays_fast_over_the_many_passes_that_a_long_path_takes(spark):
+    found = connected_components(spark.range(40_000).selectExpr("id AS a", "id + 1 AS b"))
+    assert bag(found, "component") == {(0,): 40_000}
+
+
 def test_of_odd_rows_one_of_each_group_stays(spark):
     rows = odd_rows(200_000)
     copies = [(9100, f"{rows[5][1]} and more", None), (None, prose(9009, 60), "a"), (9101, "ONE", "a"), (9102, "", "a")]

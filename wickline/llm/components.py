@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.workspace import materialize
+from wickline.sources.tables import write_table
+from wickline.workspace import materialize, scratch_folder
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,7 +21,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         lowest = materialize(edges.groupBy("node").agg(F.min("parent").alias("lowest")))
         grandparents = lowest.selectExpr("node AS parent", "lowest AS grandparent")
-        seen = materialize(edges.distinct().join(lowest, "node").join(grandparents, "parent", "left"))
+        seen = edges.distinct().join(lowest, "node").join(grandparents, "parent", "left")
+        # A checkpoint would keep the plan's size estimate, which each pass cubes until planning takes minutes.
+        seen = write_table(seen, scratch_folder(links.sparkSession, "components"))
         if not seen.where("parent != lowest OR grandparent IS NOT NULL").count():
             return seen.selectExpr("node", "parent AS component")
         edges = _downwards(

@@ -4,9 +4,11 @@ Texts are settled in cells of bounded size near the texts that they share lists
 inside one task, which reports only the links that merge two classes. Then:
 
 1. Each cell is joined with itself, and each text visits the first cell that any of its lists reaches.
-   That connects a huge group of near copies at a cost that is linear in its size.
-2. Each text visits the other cells in which its lists still hold a lower class. So no link is lost,
-   and texts that are already connected are never compared.
+   That cell holds the most central texts of a crowd, and so likely its original. A huge group of near
+   copies is thereby connected at a cost that is linear in its size.
+2. Each text visits the other cells in which its lists still hold a lower class: the first few of a
+   crowd, then many more, and at last all. So no link is lost, and a text stops travelling once it is
+   connected.
 
 The cost is quadratic only in texts that share a list and stay unconnected, and even that work is cut
 into tiles of bounded size.
@@ -28,6 +30,8 @@ from wickline.llm.components import connected_components
 from wickline.operators.lookup import attach, fits_broadcast
 from wickline.workspace import materialize
 
+_CENTRAL_TEXTS = 16
+_REACH_GROWTH = 8
 _ROWS_AT_ONCE = 256
 _LINKS_PER_BATCH = 10_000
 
@@ -63,31 +67,46 @@ def similarity_classes(postings: DataFrame, texts: DataFrame, make_join: JoinMak
     gives every ``node`` its ``text``, any number of times. Nodes should be hashes: the largest class
     in a list is then likely the lowest, and it is the members of the small ones that travel.
     """
-    members = _settle(materialize(postings), texts, size)
-    first_visits = _first_visits(members)
-    classes = connected_components(_join_cells(members, first_visits, make_join, size, with_themselves=True))
-
-    members = materialize(_relabelled(members, classes))
-    visits = materialize(_open_visits(members).join(first_visits, ["node", "cell"], "anti"))
-    if visits.isEmpty():
-        return classes
-    merged = connected_components(_join_cells(members, visits, make_join, size, with_themselves=False))
-    return _relabelled(classes, merged).unionByName(merged)
-
-
-def _settle(postings: DataFrame, texts: DataFrame, size: CellSize) -> DataFrame:
-    """Give each listed text a ``cell``: the lowest node in its lists, and a part if many texts follow that node."""
+    members, most_parts = _settle(materialize(postings), texts, size)
+    visited = _first_visits(members)
+    classes = connected_components(_join_cells(members, visited, make_join, size, with_themselves=True))
+    reach = _REACH_GROWTH
+    while True:
+        labelled = materialize(_relabelled(members, classes))
+        visits = materialize(_open_visits(labelled, reach).join(visited, ["node", "cell"], "anti"))
+        if not visits.isEmpty():
+            merged = connected_components(_join_cells(labelled, visits, make_join, size, with_themselves=False))
+            classes, visited = _relabelled(classes, merged).unionByName(merged), visited.unionByName(visits)
+        if reach >= most_parts:
+            return classes
+        reach *= _REACH_GROWTH
+
+
+def _settle(postings: DataFrame, texts: DataFrame, size: CellSize) -> tuple[DataFrame, int]:
+    """Give each listed text a ``cell``: the lowest node in its lists, and a part if a crowd follows that node.
+
+    Also returns the most parts that a crowd has.
+    """
     lists = postings.groupBy("key").agg(F.expr("min(node) AS leader"), F.expr("count(*) AS n")).where("n > 1")
-    listed = attach(postings, lists, ["key"], counts="n").groupBy("node")
-    homes = materialize(listed.agg(F.expr("min(leader) AS leader"), F.expr("collect_list(key) AS keys")))
+    of_lists = map(F.expr, ["min(leader) AS leader", "collect_list(key) AS keys", "sum(n) AS centrality"])
+    homes = materialize(attach(postings, lists, ["key"], counts="n").groupBy("node").agg(*of_lists))
     if fits_broadcast(homes.select("node")):
         texts = texts.join(F.broadcast(homes.select("node")), "node", "semi")
     members = texts.dropDuplicates(["node"]).join(homes, "node")
     members = materialize(members.withColumn("bytes", F.octet_length("text")))
+
     crowds = members.groupBy("leader").agg(size.parts_needed().alias("parts"), F.expr("count(*) AS n"))
-    members = attach(members, crowds.where("parts > 1"), ["leader"], "left", counts="n")
-    cell = "struct(leader, pmod(xxhash64(node), coalesce(parts, 1)) AS part) AS cell"
-    return members.selectExpr("node", "node AS component", cell, "keys", "text", "bytes")
+    crowds = materialize(crowds.where("parts > 1"))
+    most_parts = crowds.selectExpr("coalesce(max(parts), 1)").first()[0]
+    part = "0L"
+    if most_parts > 1:
+        rank = "row_number() OVER (PARTITION BY leader ORDER BY centrality DESC, node) AS rank"
+        central = members.selectExpr("leader", "node", rank).where(f"rank <= {_CENTRAL_TEXTS}")
+        central = central.groupBy("leader").agg(F.expr("collect_list(node) AS central"))
+        members = attach(members, crowds.join(central, "leader"), ["leader"], "left", counts="n")
+        part = "IF(NOT array_contains(central, node), pmod(xxhash64(node), parts), 0L)"
+    cell = f"struct(leader, {part} AS part) AS cell"
+    return members.selectExpr("node", "node AS component", cell, "keys", "text", "bytes"), most_parts
 
 
 def _list_entries(members: DataFrame) -> DataFrame:
@@ -101,12 +120,14 @@ def _first_visits(members: DataFrame) -> DataFrame:
     return materialize(away.groupBy("node", "bytes").agg(F.expr("min(host) AS cell")))
 
 
-def _open_visits(members: DataFrame) -> DataFrame:
+def _open_visits(members: DataFrame, reach: int) -> DataFrame:
+    """The visits that could still merge classes, to the first ``reach`` parts of each crowd."""
     entries = _list_entries(members)
     is_open = "min(cell) < max(cell) AND min(component) < max(component) AS is_open"
     lists = entries.groupBy("key").agg(*map(F.expr, ["min(component) AS lowest", is_open, "count(*) AS n"]))
     entries = attach(entries, lists.where("is_open"), ["key"], counts="n")
     hosts = entries.groupBy("key", F.col("cell").alias("host")).agg(F.expr("min(component) AS hosted"))
+    hosts = hosts.where(f"host.part < {reach}")
     visits = entries.where("component > lowest").join(hosts, "key").where("component > hosted AND cell != host")
     return visits.selectExpr("node", "bytes", "host AS cell").distinct()
 
