@@ -36,19 +36,27 @@ _LAST_SENTENCE = r"(?s)^(.*[.?!\n])\s+(\S.*)$"
 class LeakRule:
     """When an item counts as leaked. Words are runs of letters and digits, A to Z counting as lower case.
 
-    A passage retrieves the items that reach ``least_score``, as a share of their own BM25 score. The
-    overlap of a question or answer is the share of its words that lie in runs of ``run_words`` shared
-    with the text; a shorter one must occur whole. The parts with ``least_overlap`` or more must
+    A passage retrieves the items that reach ``least_score``, as a share of their own BM25 score. An
+    index term is a run of ``term_words`` words. Single words would do, but nearly every item has the
+    common ones, and a query would then cost in proportion to the size of the benchmark.
+
+    The overlap of a question or answer is the share of its words that lie in runs of ``run_words``
+    shared with the text; a shorter one must occur whole. The parts with ``least_overlap`` or more must
     together share ``least_words`` words, or all words of a shorter item. So a short answer never
     counts alone, and a short question only with its answer.
     """
 
     passage_words: int = 128
-    least_score: float = 0.35
+    term_words: int = 2
+    least_score: float = 0.25
     run_words: int = 5
     least_overlap: float = 0.5
     least_words: int = 13
 
+    def __post_init__(self):
+        if not 1 <= self.term_words <= self.run_words <= min(self.least_words, self.stride // 2):
+            raise ValueError("a term must fit into a run, and a run into least_words and a quarter of a passage")
+
     @property
     def stride(self) -> int:
         return self.passage_words // 2
@@ -120,7 +128,7 @@ class LeakFinder:
         entries = [(item, piece) for item, parts in enumerate(self._parts) for piece in self._pieces(parts)]
         entries.sort(key=lambda entry: len(entry[1]))
         self._items_of_entries = [item for item, _ in entries]
-        self._index = Bm25Index([piece for _, piece in entries]) if entries else None
+        self._index = Bm25Index([sliding_hashes(piece, rule.term_words) for _, piece in entries]) if entries else None
 
     def _pieces(self, parts: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
         """Pieces of each part that could count as a leak by itself, or else of the whole item."""
@@ -157,8 +165,9 @@ class LeakFinder:
         n_passages = np.maximum((words.counts() - 1) // stride, 1)
         texts, numbers = expand(n_passages)
         starts = words.first[texts] + numbers * stride
-        ends = np.minimum(starts + 2 * stride, words.first[texts + 1])
-        terms = self._index.term_numbers(hashes)
+        overhang = self._rule.term_words - 1
+        ends = np.maximum(np.minimum(starts + 2 * stride, words.first[texts + 1]) - overhang, starts)
+        terms = self._index.term_numbers(sliding_hashes(np.pad(hashes, (0, overhang)), self._rule.term_words))
         known_before = offsets(terms >= 0)
         passages, place = expand(known_before[ends] - known_before[starts])
         terms = terms[terms >= 0][known_before[starts][passages] + place]
