@@ -37,6 +37,16 @@ def per_text(kernel: Callable[[pa.Array], pa.Array], result_type: str, text: Col
     return once(F.arrow_udf(over_chunks, result_type)(text))
 
 
+def seeded_sample(rows: DataFrame, most_rows: int, seed: int) -> DataFrame:
+    """At most so many of the distinct stored rows, in one partition, chosen by a hash of their content.
+
+    A plain top-k would send that many rows from every task to one, so the rows are thinned first.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(2**52))
+    thinned = rows.where(draw < 2**52 * (2 * most_rows + 100) / max(rows.count(), 1))
+    return thinned.distinct().orderBy(draw).limit(most_rows)
+
+
 def carried_names(rows: DataFrame) -> list[str]:
     return [f"_{place}" for place in range(len(rows.columns))]
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.calibration import calibrate_threshold
-from wickline.llm.frames import carry, per_text, restore
+from wickline.llm.frames import carry, per_text, restore, seeded_sample
 from wickline.llm.isolation import IsolationForest
 from wickline.llm.texts import Chunk, Spans, sliding_hashes, struct_array, sum_runs, tagged
 from wickline.operators.lookup import fits_broadcast
@@ -73,8 +73,7 @@ def fit_quality_model(
     """
     labelled = _labelled_statistics(docs, labels)
     labelled = materialize(labelled.where(~rules.failed(F.col("statistics"))))
-    sample = labelled.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "statistics").limit(sample_rows)
-    sample = sample.select("statistics.*", "is_junk").toArrow()
+    sample = seeded_sample(labelled, sample_rows, seed).select("statistics.*", "is_junk").toArrow()
     points = _telling_rates(_rates(sample), np.asarray(sample["is_junk"], bool), rows_per_tree, seed)
     forest = IsolationForest.grow(points, n_trees, rows_per_tree, seed)
 

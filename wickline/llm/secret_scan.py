@@ -7,6 +7,7 @@ as one SQL expression. Scanning is one pass over the texts, without a shuffle.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -17,23 +18,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.fence import computed_once
-from wickline.llm.frames import carry, once, restore
+from wickline.llm.frames import carry, once, restore, seeded_sample
 from wickline.models.tree_nodes import Tree, read_trees, sum_of_trees
 from wickline.workspace import materialize
 
 CONTEXT_CHARS = 40
 
-# What comes right before a value that is assigned to a telling name, or that is the password in a URL.
+# The patterns are tried at every character of the corpus, so each starts with a test that fails at once.
+# Java checks a class of listed characters much faster than one of ranges.
+_TOKEN_CHAR = f"[{string.ascii_letters}{string.digits}_+/-]"
 _ASSIGNMENT = r"""["']?[ \t]{0,4}[:=]"""
-_NAME_LEAD = rf"""(?i:pass(?:word|wd|phrase)?|pwd|secret|token|key|auth|credential)s?{_ASSIGNMENT}[ \t]{{0,4}}["']?"""
-_URL_LEAD = r"://[^\s:/@]{1,64}:"
+_TELLING_NAME = "(?i:pass(?:word|wd|phrase)?|pwd|secret|token|key|auth|credential)s?"
+_ASSIGNED_LEAD = r"""[ \t]{0,4}["']?"""
+_URL_LEAD = r"//[^\s:/@]{1,64}:"
+# A value that is assigned to a telling name, or the password in a URL.
+_NAMED_VALUE = (
+    rf"""[:=](?:{_URL_LEAD}[^\s@/]{{4,}}+(?=@)|(?<={_TELLING_NAME}{_ASSIGNMENT}){_ASSIGNED_LEAD}[^\s"']{{6,}}+)"""
+)
 # A long token that is neither a plain word, nor part of one, nor the name in an assignment.
 _LONG_TOKEN = (
-    r"(?<![\w+/\x80-\x{FFFF}-])(?=[\w+/-]{16})(?![A-Za-z][a-z]*+(?![\w+/-]))[\w+/-]++={0,2}+"
+    rf"(?={_TOKEN_CHAR}{{16}})(?<![\w+/\x80-\uffff-])(?![A-Za-z][a-z]*+(?!{_TOKEN_CHAR})){_TOKEN_CHAR}++={{0,2}}+"
     rf"""(?!{_ASSIGNMENT})(?<!=(?=[\w"']))"""
 )
-_CANDIDATE = rf"""{_NAME_LEAD}[^\s"']{{6,}}+|{_URL_LEAD}[^\s@/]{{4,}}+(?=@)|{_LONG_TOKEN}"""
-_LEAD = rf"^(?:{_NAME_LEAD}|{_URL_LEAD})"
+_CANDIDATE = f"{_NAMED_VALUE}|{_LONG_TOKEN}"
+_LEAD = f"^[:=](?:{_URL_LEAD}|{_ASSIGNED_LEAD})"
 
 # The published prefixes of common providers' keys.
 _PROVIDER_PREFIX = r"^(?:A[KS]IA[0-9A-Z]|gh[opsu]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|sk-|AIza|eyJ)"
@@ -121,9 +129,8 @@ def fit_secret_forest(
     there are both true and false ones, nothing can be learnt and the forest keeps every candidate.
     """
     dictionary = tuple(sorted({word.lower() for word in dictionary if word}))
-    columns = ["value", "before", "after", "path", "is_secret"]
-    marked = findings.select(columns).where("is_secret IS NOT NULL")
-    sample = marked.orderBy(F.xxhash64(F.lit(seed), *columns)).limit(sample_rows)
+    marked = findings.select("value", "before", "after", "path", "is_secret").where("is_secret IS NOT NULL")
+    sample = seeded_sample(materialize(marked), sample_rows, seed)
     features = _features(dictionary)
     named = [value.alias(name) for name, value in features.items()]
     sample = materialize(sample.select(*named, F.expr("double(is_secret) AS label")))
