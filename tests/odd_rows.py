@@ -108,6 +108,8 @@ def kline_pages() -> list[tuple]:
     ]
     rows = [(page, "AAA", START - page * MINUTE, payload) for page, payload in enumerate(payloads)]
     rows += [(100 + page, symbol, START, good) for page, symbol in enumerate(["", "007", "a b/ü=%", "NEW"])]
+    as_clocks_go_back = minutes(8, datetime(2024, 11, 3, 3, 30), 30 * MINUTE)
+    rows.append((200, "NEW", START, json.dumps([kline(time) for time in as_clocks_go_back])))
     same_as_stored = [[millis, *random_walk("ONE", minutes(1), 9)[0][2:7]]]
     return [*rows, rows[0], rows[0], rows[3], rows[5], (-7, "ONE", START, json.dumps(same_as_stored))]
 

@@ -52,7 +52,8 @@ def test_a_network_from_the_suite_predicts_on_raw_bars_as_it_did_in_training(spa
 
 
 def test_tree_settings_reach_the_model(spark, odd_tables, tmp_path, capsys):
-    run(f"boost --matrix {odd_tables}/labeled_rows.parquet --model @ --trees most_trees=2,depth=1,rate=0.5", tmp_path)
+    settings = "least_trees=2,most_trees=2,depth=1,rate=0.5"
+    run(f"boost --matrix {odd_tables}/labeled_rows.parquet --model @ --trees {settings}", tmp_path)
     trees = json.loads((tmp_path / "trees.json").read_text())["trees"]
     assert len(trees) == 2 and all(isinstance(leaf, float) for tree in trees for leaf in tree[2:])
     with pytest.raises(SystemExit):
