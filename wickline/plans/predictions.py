@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from wickline.functions.fence import computed_once
 from wickline.functions.indicators import forward_direction
 from wickline.functions.numeric import finite_or_null
 from wickline.models.affine import load_networks
 from wickline.models.scoring import saved_prediction_series, score_with_each
 from wickline.operators.bars import priced_bars, traded_bars
 from wickline.operators.lookup import attach
+from wickline.operators.ranking import latest
 from wickline.operators.series import select_series
 from wickline.operators.signals import rule_against_model
 from wickline.sources.tables import write_table
@@ -20,13 +21,16 @@ from wickline.workspace import materialize
 def predict_bars(archive: DataFrame, experiment: str, specs: DataFrame, units: DataFrame, output: str) -> DataFrame:
     """Predict with an experiment's saved network for every traded bar that has all its features.
 
-    The keyed predictions go to ``output/predictions``; ``is_latest`` marks each symbol's last one.
+    The keyed predictions go to ``output/predictions``, and each symbol's last one also to
+    ``output/latest``. All are returned, with ``is_latest`` marking those.
     """
     columns = {"close": "close", "prediction": saved_prediction_series(experiment, specs, units)}
-    predicted = materialize(select_series(traded_bars(archive), columns)).where("prediction IS NOT NULL")
-    newest = predicted.groupBy("symbol").agg(F.expr("max(date_time) AS newest"))
-    marked = attach(predicted, newest, ["symbol"]).selectExpr("* EXCEPT (newest)", "date_time = newest AS is_latest")
-    return write_table(marked, f"{output}/predictions")
+    scored = select_series(traded_bars(archive), columns)
+    scored = scored.selectExpr("* EXCEPT (prediction)", computed_once({"prediction": "prediction"}))
+    predicted = write_table(scored.where("prediction IS NOT NULL"), f"{output}/predictions")
+    last = write_table(latest(predicted, ["symbol"], ["date_time"]), f"{output}/latest")
+    marked = attach(predicted, last.selectExpr("symbol", "date_time AS newest"), ["symbol"])
+    return marked.selectExpr("* EXCEPT (newest)", "date_time = newest AS is_latest")
 
 
 def score_matrix(matrix: DataFrame, units: DataFrame, width: int, output: str) -> DataFrame:
