@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import (
     assert_carried,
+    bag,
     classes_by_brute_force,
     documents,
     odd_rows,
@@ -22,6 +23,7 @@ from tests.llm.corpus import (
 )
 from wickline.llm import shared_keys
 from wickline.llm.edit_distance import within_edits
+from wickline.llm.frames import fingerprint
 from wickline.llm.line_dedup import SubstringKeys, dedup_lines
 from wickline.llm.similarity_classes import CellSize
 
@@ -71,6 +73,19 @@ def test_a_key_that_every_text_has_is_found_whole_and_unshared_keys_are_not(spar
     assert sorted(map(tuple, found)) == sorted((0, str(n).encode().ljust(12, b"\0")) for n in range(3000))
 
 
+def test_a_retried_task_sends_the_same_packets_whatever_the_order_of_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(shared_keys, "_ENTRIES_AT_ONCE", 300)
+    session, rng = spark.newSession(), random.Random(1)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
+    rows = [(n, edited(prose(n // 2, 9), 1, rng), "a") for n in range(200)]
+
+    def packets() -> Counter:
+        lines = documents(session, rng.sample(rows, len(rows))).coalesce(1)
+        return bag(shared_keys._pack(lines.withColumn("node", fingerprint(lines.text)), SubstringKeys(2), 3, 7))
+
+    assert packets() == packets()
+
+
 @pytest.mark.parametrize("max_edits, cell_size", [(2, CellSize()), (3, CellSize(rows=3))])
 def test_one_line_of_each_class_stays(spark, awkward_spark, monkeypatch, max_edits, cell_size):
     monkeypatch.setattr(shared_keys, "_ENTRIES_AT_ONCE", 300)

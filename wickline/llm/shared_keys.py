@@ -30,7 +30,16 @@ def shared_keys(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], n_i
     the ``n_indexed`` that it is indexed under, then those that it probes. Every key is found that one text
     is indexed under and another has. ``n_keys``, roughly their total number, sizes the shards.
     """
-    n_shards = max(math.ceil(n_keys / _ENTRIES_AT_ONCE), 1)
+    packets = _pack(texts, keys_of, n_indexed, n_shards=max(math.ceil(n_keys / _ENTRIES_AT_ONCE), 1))
+    return packets.groupBy("shard").applyInArrow(_meetings, "key long, node binary").distinct()
+
+
+def _pack(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], n_indexed: int, n_shards: int) -> DataFrame:
+    """The ``entries`` for each ``shard``.
+
+    Where an entry goes depends on the texts that are packed with it. Each task therefore sorts its
+    texts: run again after some shards have read it, it sends the others just what they still lack.
+    """
 
     def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -47,8 +56,8 @@ def shared_keys(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], n_i
         if held:
             yield _packets(np.concatenate(held), n_shards)
 
-    packets = texts.select("node", "text").mapInArrow(pack_batches, "shard long, entries binary")
-    return packets.groupBy("shard").applyInArrow(_meetings, "key long, node binary").distinct()
+    in_order = texts.select("node", "text").sortWithinPartitions("node")
+    return in_order.mapInArrow(pack_batches, "shard long, entries binary")
 
 
 def _packets(entries: np.ndarray, n_shards: int) -> pa.RecordBatch:
