@@ -26,6 +26,7 @@ from wickline.llm.edit_distance import within_edits
 from wickline.llm.frames import fingerprint
 from wickline.llm.line_dedup import SubstringKeys, dedup_lines
 from wickline.llm.similarity_classes import CellSize
+from wickline.settings import BROADCAST_BYTES
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -111,10 +112,12 @@ def test_one_line_of_each_class_stays(spark, awkward_spark, monkeypatch, max_edi
         assert row.text == "\n".join(line for at, line in enumerate(texts[row.doc_id]) if at not in removed)
 
 
-def test_odd_rows_and_a_long_line_edited_at_both_ends(spark):
-    rows = odd_rows(200_000)
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES.default, 128])
+def test_odd_rows_and_a_long_line_edited_at_both_ends(spark, broadcast_bytes):
+    session, rows = spark.newSession(), odd_rows(200_000)
+    session.conf.set(BROADCAST_BYTES.key, broadcast_bytes)
     copies = [(9100, f"#{rows[5][1][1:-1]}", None), (None, f"new\n\n{prose(9008, 60)}\nnew", None)]
-    result = dedup_lines(with_clashing_columns(documents(spark, rows + copies), "removed")).collect()
+    result = dedup_lines(with_clashing_columns(documents(session, rows + copies), "removed")).collect()
     assert_carried(result)
     expected = [*rows, (9100, "", None), (None, "new\n", None)]
     assert Counter((row.doc_id, row.text, row.source) for row in result) == Counter(expected)

@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.llm.bloom import attach_where_found
 from wickline.llm.edit_distance import own_segments, probes, within_edits
 from wickline.llm.frames import carry, fingerprint, once, restore
 from wickline.llm.shared_keys import shared_keys
 from wickline.llm.similarity_classes import CellSize, similarity_classes
 from wickline.llm.texts import CHUNK_BYTES, offsets, scramble, tagged
-from wickline.operators.lookup import attach, salted_join
+from wickline.operators.lookup import salted_join
 from wickline.workspace import materialize
 
 _BASE = 0x2545F4914F6CDD1D
@@ -54,7 +55,7 @@ def dedup_lines(
     classes = similarity_classes(postings, long_lines, partial(SegmentJoin, max_edits), cell_size)
 
     rows = carry(docs, doc=_document_key(), text=F.col("text"))
-    rows = attach(rows, _removals(places, classes), ["doc"], "left")
+    rows = attach_where_found(rows, _removals(places, classes), "doc")
     rows = rows.withColumn("removed", F.coalesce("removed", F.array()))
     rows = rows.select("*", once(F.split("text", "\n")).alias("lines"))
     staying = "transform(array_except(sequence(0, size(lines) - 1), removed.line_no), line_no -> lines[line_no])"
@@ -74,7 +75,7 @@ def _document_key() -> Column:
 
 def _removals(places: DataFrame, classes: DataFrame) -> DataFrame:
     """Per document, the lines that are not the first of their class."""
-    lines = attach(places, classes, ["node"], "left")
+    lines = attach_where_found(places, classes, "node")
     lines = lines.selectExpr("coalesce(component, node) AS class", "struct(doc, line_no) AS place")
     firsts = lines.groupBy("class").agg(F.expr("min(place) AS kept"), F.expr("count(*) AS n")).where("n > 1")
     later = salted_join(lines, materialize(firsts), ["class"], counts="n").where("place > kept")

@@ -26,8 +26,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.llm.bloom import split_by_keys
 from wickline.llm.components import connected_components
-from wickline.operators.lookup import attach, fits_broadcast
+from wickline.operators.lookup import attach
 from wickline.workspace import materialize
 
 _CENTRAL_TEXTS = 16
@@ -90,9 +91,8 @@ def _settle(postings: DataFrame, texts: DataFrame, size: CellSize) -> tuple[Data
     lists = postings.groupBy("key").agg(F.expr("min(node) AS leader"), F.expr("count(*) AS n")).where("n > 1")
     of_lists = map(F.expr, ["min(leader) AS leader", "collect_list(key) AS keys", "sum(n) AS centrality"])
     homes = materialize(attach(postings, lists, ["key"], counts="n").groupBy("node").agg(*of_lists))
-    if fits_broadcast(homes.select("node")):
-        texts = texts.join(F.broadcast(homes.select("node")), "node", "semi")
-    members = texts.dropDuplicates(["node"]).join(homes, "node")
+    likely, _ = split_by_keys(texts, homes, "node")
+    members = likely.dropDuplicates(["node"]).join(homes, "node")
     members = materialize(members.withColumn("bytes", F.octet_length("text")))
 
     crowds = members.groupBy("leader").agg(size.parts_needed().alias("parts"), F.expr("count(*) AS n"))
