@@ -14,8 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickline.functions.fence import computed_once
 from wickline.functions.numeric import quoted
 from wickline.functions.times import period_number
+from wickline.operators.sizing import stored_rows, tasks_for
 from wickline.settings import CHUNK_MINUTES
 
 CHUNK_KEY = ["symbol", "_chunk"]
@@ -25,13 +27,21 @@ _MOST_EDGE_BARS_PER_SYMBOL_ROW = 128
 
 
 def by_chunk(rows: DataFrame, time: str = "date_time") -> DataFrame:
-    """Add ``_chunk`` and bring each chunk's rows together. Rows that have it are together already."""
+    """Add ``_chunk`` and bring each chunk's rows together. Rows that have it are together already.
+
+    The number of tasks follows the size of the files behind the rows. Rows without files are counted first.
+    """
     if "_chunk" in rows.columns:
         return rows
     chunk = f"coalesce({period_number(time, CHUNK_MINUTES.get(rows.sparkSession))}, 0)"
+    tasks = tasks_for(rows.sparkSession, stored_rows(rows) or rows.count())
+    if tasks:
+        # A constant symbol would be folded out of later join keys, and the rows then shuffled into fewer tasks.
+        rows = rows.selectExpr("* EXCEPT (symbol)", computed_once({"symbol": "symbol"}))
     # Joins would infer this filter for one of their sides only. Stated here, it leaves every
     # branch with the same plan below the shuffle, and Spark runs that shuffle once.
-    return rows.where("symbol IS NOT NULL").selectExpr("*", f"{chunk} AS _chunk").repartition(*CHUNK_KEY)
+    chunked = rows.where("symbol IS NOT NULL").selectExpr("*", f"{chunk} AS _chunk")
+    return chunked.repartition(tasks, *CHUNK_KEY) if tasks else chunked.repartition(*CHUNK_KEY)
 
 
 def join_to_chunks(chunked: DataFrame, per_chunk: DataFrame) -> DataFrame:

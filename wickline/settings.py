@@ -29,3 +29,6 @@ BROADCAST_BYTES = Setting("spark.wickline.broadcastBytes", 32 * 1024 * 1024)
 
 ROWS_PER_SALT = Setting("spark.wickline.rowsPerSalt", 200_000)
 """In a salted join, a key with more rows than this is split into parts of about this size."""
+
+ROWS_PER_TASK = Setting("spark.wickline.rowsPerTask", 250_000)
+"""About how many rows of a large table one task sorts, windows or groups."""

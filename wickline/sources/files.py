@@ -28,6 +28,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The length of this file in bytes."""
+        return self._fs.getFileStatus(self._path).getLen()
+
     def child_names(self) -> list[str]:
         """Names of the entries of this folder; none if it does not exist."""
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)] if self.exists() else []
