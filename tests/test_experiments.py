@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import weakref
 from dataclasses import replace
 
 import numpy as np
@@ -17,7 +18,9 @@ from wickline.plans.experiments import Experiment, learner_for, run_experiment,
 from wickline.queries import models
 from wickline.queries.datasets_sql import labeled_bars
 from wickline.schemas import SUMMARY_METRICS
+from wickline.settings import ROWS_PER_TASK
 from wickline.sources.tables import load_table
+from wickline.workspace import materialize
 
 QUICK = Experiment("quick", LeastSquares(), ("log_volume",))
 
@@ -111,6 +114,24 @@ def test_a_suite_writes_everything_and_redoes_only_what_is_unfinished_or_changed
     assert set(summary) == {experiment.name for experiment in experiments}
 
 
+def test_a_suite_on_many_bars_holds_one_set_of_labelled_rows_at_a_time(spark, tmp_path, monkeypatch):
+    session, stored, held = spark.newSession(), [], []
+    session.conf.set(ROWS_PER_TASK.key, 4)
+
+    def store(rows):
+        rows = materialize(rows)
+        stored.append(weakref.ref(rows))
+        return rows
+
+    def fit(self, train, folder=None):
+        held.append(sum(rows() is not None for rows in stored))
+
+    monkeypatch.setattr("wickline.plans.experiments.materialize", store)
+    monkeypatch.setattr(LeastSquares, "fit", fit)
+    run_suite(bars_from(session, range(1, 41)), [QUICK, replace(QUICK, name="later", horizon=2)], str(tmp_path))
+    assert held == [1, 1]
+
+
 def test_a_suite_runs_an_experiment_again_when_a_feature_is_redefined(spark, tmp_path):
     bars, experiment = bars_from(spark, [5 + t * t % 7 for t in range(40)]), replace(QUICK, features=("mine",))
     catalogs = [BUILT_IN.extended({"mine": trailing_mean(formula(sql, "close"), 2)}) for sql in ("{} * 2", "{} % 3")]
