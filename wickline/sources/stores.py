@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from wickline.functions.numeric import quoted
 from wickline.functions.times import MINUTES_PER_DAY, period_number
 from wickline.operators.ranking import latest
+from wickline.operators.sizing import spread
 from wickline.sources.files import SharedPath
 from wickline.sources.tables import empty_table
 
@@ -89,7 +90,7 @@ class DatedTable:
     def upsert(self, rows: DataFrame, keys: Sequence[str], version: str, dates: Iterable[str]) -> None:
         """Merge in rows that lie on these dates. Per key the greatest ``version`` wins, so repeating is harmless."""
         self.recover()
-        self.update(latest(self.read(dates).unionByName(rows), keys, [version]))
+        self.update(latest(spread(self.read(dates).unionByName(rows), keys), keys, [version]))
 
     def update(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``, which may be computed from those partitions."""
@@ -161,7 +162,7 @@ class DatedLog(DatedTable):
         appends |= {day: appends.get(day, 0) + 1 for day in minutes.days}
         due = {day for day, count in appends.items() if count >= _FILES_BEFORE_COMPACTION}.difference(minutes.days)
         if due:
-            self.update(latest(self.read(due), self._keys, [self._version]))
+            self.update(latest(spread(self.read(due), self._keys), self._keys, [self._version]))
         self._appends.write_text(json.dumps({day: count for day, count in appends.items() if day not in due}))
 
     def current(self) -> DataFrame:
@@ -175,7 +176,7 @@ class DatedLog(DatedTable):
         return self._counting(self.read(minutes.days).where(in_range))
 
     def _counting(self, rows: DataFrame) -> DataFrame:
-        return latest(rows.drop("_minute", "day"), self._keys, [self._version])
+        return latest(spread(rows.drop("_minute", "day"), self._keys), self._keys, [self._version])
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return super()._arranged(rows).sortWithinPartitions("day", "_minute")

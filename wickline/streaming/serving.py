@@ -11,6 +11,7 @@ from wickline.functions.times import interval_start
 from wickline.models.affine import AffineModel
 from wickline.models.scoring import answer_requests
 from wickline.operators.evaluation import TALLY_SCHEMA, merge_tallies, metric_tallies, prediction_pairs
+from wickline.operators.sizing import spread
 from wickline.sources.stores import DatedLog, DatedTable, Minutes
 from wickline.streaming.base import StreamJob
 from wickline.workspace import materialize
@@ -70,16 +71,19 @@ class PredictionMonitor(StreamJob):
         self._metrics = DatedTable(spark, f"{output}/metrics", _METRIC_SCHEMA, ["month"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        n_rows, *id_range = batch.selectExpr("count(*)", "min(row_id)", "max(row_id)").first()
         # The range reaches the scan, which skips most of the labelled rows where ids follow time.
-        labeled = self._labeled.where(F.col("row_id").between(*batch.selectExpr("min(row_id)", "max(row_id)").first()))
-        pairs = materialize(prediction_pairs(batch, labeled))
+        labeled = self._labeled.where(F.col("row_id").between(*id_range))
+        pairs = materialize(prediction_pairs(spread(batch, ["row_id"], n_rows), labeled))
         minutes, version = Minutes.of(pairs, "date_time"), f"{batch_id}L AS batch"
         self._ledger.append(pairs, minutes)
 
         touched = self._ledger.during(minutes).selectExpr("*", f"{interval_start('date_time', 1)} AS minute")
+        touched = spread(touched, ["experiment", "minute"])
         tallies = metric_tallies(touched, ["experiment", "minute"]).selectExpr("*", version, "date(minute) AS bar_date")
         self._tallies.upsert(tallies, ["experiment", "minute"], "batch", minutes.days)
-        metrics = merge_tallies(self._tallies.read(minutes.days), ["experiment", "bar_date"])
+        per_day = ["experiment", "bar_date"]
+        metrics = merge_tallies(spread(self._tallies.read(minutes.days), per_day), per_day)
         metrics = metrics.selectExpr("*", version, "trunc(bar_date, 'month') AS month")
         self._metrics.upsert(metrics, ["experiment", "bar_date"], "batch", {f"{day[:7]}-01" for day in minutes.days})
 
