@@ -59,6 +59,14 @@ def test_each_idea_has_the_metrics_of_its_own_least_squares_fits(tables, tmp_pat
     assert len(list(tmp_path.glob("models/*/model.json"))) == 6
 
 
+def test_the_ideas_read_and_clean_the_archive_once(spark, odd_tables, tmp_path, monkeypatch):
+    frame, sources = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: sources.append(rows.inputFiles()) or checkpoint(rows))
+    assert try_ideas(load_table(spark, odd_tables, "minute_bars"), str(tmp_path)).count() == 8
+    assert sum(map(bool, sources)) == 1
+
+
 def test_each_symbol_of_a_folder_is_studied_on_its_own(spark, tmp_path):
     lengths = {"LONG": 400, "MID": 150, "FEW": 9}
     walks = {symbol: random_walk(symbol, minutes(count), 20) for symbol, count in lengths.items()}

@@ -13,12 +13,13 @@ from wickline.functions.numeric import double, finite_or_null
 from wickline.models.linear import LinearFit, fit_per_symbol, score_per_symbol
 from wickline.models.network import DenseNetwork
 from wickline.models.scoring import load_model
-from wickline.operators.bars import priced_bars, traded_bars
+from wickline.operators.bars import priced_bars
 from wickline.operators.datasets import labeled_vectors
 from wickline.operators.evaluation import regression_metrics, train_test_metrics
 from wickline.operators.features import CORE_FEATURES
 from wickline.operators.moments import Moments, moments
 from wickline.operators.series import select_series
+from wickline.operators.sizing import spread, stored_rows
 from wickline.operators.studies import peer_returns
 from wickline.plans.analysis import feature_rows
 from wickline.plans.ingest import load_bar_folder
@@ -70,8 +71,9 @@ def try_ideas(
     Writes ``models`` and ``summary.json``. Without train rows there is no result.
     """
     first_hour, last_hour = day_hours
-    labeled = labeled_vectors(feature_rows(archive, CORE_FEATURES), CORE_FEATURES)
-    rows = labeled.join(peer_returns(traded_bars(archive)), BAR_KEY).selectExpr(
+    table = feature_rows(archive, CORE_FEATURES)
+    labeled = spread(labeled_vectors(table, CORE_FEATURES), BAR_KEY, stored_rows(archive) or table.count())
+    rows = labeled.join(peer_returns(table).hint("shuffle_hash"), BAR_KEY).selectExpr(
         "split",
         "label",
         f"array_append(inputs, coalesce({finite_or_null('peer_price_chg')}, 0)) AS inputs",
@@ -92,8 +94,14 @@ def try_ideas(
         f"'volume', IF(is_busy, {by('busy')}, {by('quiet')}), 'peers', {by('peers')}) AS (idea, prediction)"
     )
     pairs = (rows if models else rows.limit(0)).selectExpr("split", "label", ideas)
-    write_summary(train_test_metrics(pairs, ["idea"]).withColumnRenamed("idea", "experiment"), f"{output}/summary.json")
-    return regression_metrics(pairs, ["idea", "split"]).drop("n_complete")
+    # The summary is built on the same aggregation, and finds it cached.
+    metrics = regression_metrics(pairs, ["idea", "split"]).persist()
+    try:
+        summary = train_test_metrics(pairs, ["idea"]).withColumnRenamed("idea", "experiment")
+        write_summary(summary, f"{output}/summary.json")
+        return materialize(metrics.drop("n_complete"))
+    finally:
+        metrics.unpersist()
 
 
 def _regime_models(cells: dict[tuple[bool, bool], Moments]) -> dict[str, LinearFit]:
