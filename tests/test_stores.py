@@ -160,3 +160,24 @@ def test_a_store_refuses_other_features_than_it_was_built_with(spark, tmp_path):
     FeatureStore(spark, str(tmp_path), ["obv"])
     with pytest.raises(ValueError, match="other settings"):
         FeatureStore(spark, str(tmp_path), ["obv", "macd"])
+
+
+def test_the_first_merge_writes_its_rows_once(spark, tmp_path):
+    store = FeatureStore(spark, str(tmp_path), ["obv"], period="year")
+    store.merge(versions(spark, HISTORY))
+    assert {file.relative_to(tmp_path).parts[0] for file in tmp_path.rglob("*.parquet")} == {"data", "counts"}
+    assert_same(store.read(), compute_features(traded_bars(versions(spark, HISTORY)), ["obv"]))
+
+
+@pytest.mark.parametrize("renamed", [False, True])
+def test_a_first_update_survives_a_stop_on_either_side_of_its_rename(spark, tmp_path, renamed):
+    table = DatedTable(spark, str(tmp_path), "id BIGINT, day DATE", ["day"])
+    rows = spark.range(4).selectExpr("id", "date_add(DATE '2024-01-01', int(id)) AS day")
+    table.stage(rows)
+    assert sorted(table.staged().collect()) == rows.collect()
+    if renamed:
+        (tmp_path / "journal").rename(tmp_path / "data")
+    table.recover()
+    with pytest.raises(Exception, match="stopped"):
+        table.update(rows.selectExpr("IF(id = 3, raise_error('stopped'), -id) AS id", "day"))
+    assert table.staged() is None and sorted(table.read().collect()) == rows.collect()

@@ -22,7 +22,7 @@ from wickline.operators.sizing import spread
 from wickline.sources.files import SharedPath
 from wickline.sources.tables import empty_table
 
-_STAGED, _PUBLISHED = "staged", "published"
+_STAGED, _LAID_OUT, _PUBLISHED = "staged", "laid out", "published"
 _MOST_RANGES = 32
 _FILES_BEFORE_COMPACTION = 16
 
@@ -45,7 +45,8 @@ class DatedTable:
 
     Spark replaces a partition by deleting it and then moving the new files in. Rows that were
     computed from the table itself would be lost by a stop between the two, so :meth:`update`
-    writes them to a journal first, and :meth:`recover` finishes what was left undone.
+    writes them to a journal first, and :meth:`recover` finishes what was left undone. The first
+    journal replaces nothing, so it is laid out like the table and becomes it by a rename.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, partition_by: Sequence[str]):
@@ -75,13 +76,16 @@ class DatedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``, which a rerun must be able to compute again."""
+        self._write_partitions(rows, self._data.location, "dynamic")
+
+    def _write_partitions(self, rows: DataFrame, folder: str, overwrite_mode: str) -> None:
         rows = rows.selectExpr(*self._columns)
         if "symbol" in self.partition_by:
             rows = one_task_each(rows, self.partition_by)
         else:
             rows = self._arranged(rows)
         writer = rows.write.partitionBy(*self.partition_by).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._data.location)
+        writer.option("partitionOverwriteMode", overwrite_mode).parquet(folder)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Each partition's rows in as few tasks as their size allows, so that files follow size."""
@@ -99,23 +103,37 @@ class DatedTable:
 
     def stage(self, rows: DataFrame) -> None:
         """Write the rows to the journal. From then on the update is certain to happen."""
-        if self._status.read_text() == _STAGED:
+        if self._is_unfinished():
             raise RuntimeError("an earlier update is unfinished; call recover() before reading the table")
-        rows.selectExpr(*self._columns).write.mode("overwrite").parquet(self._journal)
-        self._status.write_text(_STAGED)
+        if self._status.exists() or self._data.exists():
+            # After a stop just past the rename, the old status would vouch for a half-written journal.
+            self._status.write_text(_PUBLISHED)
+            rows.selectExpr(*self._columns).write.mode("overwrite").parquet(self._journal)
+            self._status.write_text(_STAGED)
+        else:
+            self._write_partitions(rows, self._journal, "static")
+            self._status.write_text(_LAID_OUT)
 
     def staged(self) -> DataFrame | None:
         """The rows of an update that has not fully reached the table, if there is one."""
-        if self._status.read_text() != _STAGED:
+        if not self._is_unfinished():
             return None
-        return self.spark.read.schema(self.schema).parquet(self._journal)
+        rows = self.spark.read.schema(self.schema).parquet(self._journal)
+        return restore_blanks(rows, self.partition_by).selectExpr(*self._columns)
 
     def recover(self) -> None:
         """Bring a staged update into the table; without one, do nothing."""
-        staged = self.staged()
-        if staged is not None:
-            self.overwrite(staged)
-            self._status.write_text(_PUBLISHED)
+        if not self._is_unfinished():
+            return
+        if self._status.read_text() == _LAID_OUT and not self._data.exists():
+            SharedPath(self.spark, self._journal).move_to(self._data.location)
+        else:
+            self.overwrite(self.staged())
+        self._status.write_text(_PUBLISHED)
+
+    def _is_unfinished(self) -> bool:
+        status = self._status.read_text()
+        return status == _STAGED or (status == _LAID_OUT and SharedPath(self.spark, self._journal).exists())
 
 
 class Minutes(NamedTuple):
