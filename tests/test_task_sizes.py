@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, run_sql
+from wickline.operators.bars import latest_bars
 from wickline.operators.series import with_row_index
 from wickline.queries import features, features_sql
+from wickline.schemas import BAR_VALUES
 from wickline.settings import CHUNK_MINUTES, ROWS_PER_TASK
 
 
@@ -37,6 +40,22 @@ def test_a_task_gets_no_more_bars_when_there_are_more(spark, tmp_path, from_file
         assert sum(sizes) == count and max(sizes) < 3500
 
 
+def test_a_task_picks_the_versions_of_no_more_bars_when_there_are_more(spark, tmp_path):
+    session = with_small_tasks(spark, 6000)
+    session.conf.set(CHUNK_MINUTES.key, 60)
+    for count in (8000, 32_000):
+        session.range(count).selectExpr(
+            "IF(id < 100, NULL, 'A') AS symbol",
+            "TIMESTAMP_NTZ '2020-01-01 00:00:00' + nullif(id DIV 2, 70) * INTERVAL '1' MINUTE AS date_time",
+            *(f"rand({100 * place}) AS {name}" for place, name in enumerate(BAR_VALUES)),
+            "id % 2 AS loaded_at",
+        ).write.parquet(folder := f"{tmp_path}/{count}")
+        archive = session.read.parquet(folder)
+        bars = latest_bars(archive)
+        assert max(row["count"] for row in bars.groupBy(F.spark_partition_id()).count().collect()) < 3000
+        assert Counter(bars.collect()) == Counter(archive.where("loaded_at = 1").drop("loaded_at").collect())
+
+
 @pytest.mark.parametrize(
     "query, sql",
     [

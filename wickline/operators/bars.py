@@ -14,6 +14,7 @@ from wickline.functions.numeric import finite_or_null, is_finite, is_positive
 from wickline.functions.parsing import parse_bar_time
 from wickline.functions.times import MINUTES_PER_DAY, interval_start, minute_of_day, time_of
 from wickline.operators.ranking import latest
+from wickline.operators.sizing import spread
 from wickline.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES, PRICES, require_columns
 
 IS_PRICED = is_positive(*PRICES)
@@ -42,12 +43,17 @@ def latest_bars(archive: DataFrame) -> DataFrame:
     """Each bar's most recently loaded version, whatever its values.
 
     A table without ``loaded_at`` is taken to hold one version of each bar already.
+
+    Nearly every row is a group of its own, so a task holds all the bars that it reads. A large archive is
+    therefore first dealt out to as many tasks as its size needs. Copies of a bar then travel to one task,
+    which folds them as they arrive.
     """
     require_columns(archive, BAR_COLUMNS)
     archive = with_parsed_time(archive)
     if "loaded_at" not in archive.columns:
         return archive.select(*BAR_COLUMNS)
-    return latest(archive.select(*BAR_COLUMNS, "loaded_at"), BAR_KEY, ["loaded_at"]).drop("loaded_at")
+    versions = spread(archive.select(*BAR_COLUMNS, "loaded_at"), BAR_KEY)
+    return latest(versions, BAR_KEY, ["loaded_at"]).drop("loaded_at")
 
 
 def priced_bars(archive: DataFrame) -> DataFrame:
